@@ -31,7 +31,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # A comma outside quotes: an even number of quotes follows it up to the line end.
 _SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-_BOM = "﻿"
+_BOM = "\ufeff"  # byte-order mark
 
 REASON_QUOTE = "unbalanced_or_misplaced_quote"
 REASON_FIELDS = "field_count"
@@ -71,7 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     def field(name: str) -> Column:
         pos = F.array_position(header, F.lit(name)).cast("int")
-        return F.when(pos > F.lit(0), F.element_at(F.col("__fields"), pos))
+        return F.when(pos > F.lit(0), F.try_element_at(F.col("__fields"), pos))
 
     staged = joined.select(
         "file_name",
