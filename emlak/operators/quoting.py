@@ -75,14 +75,18 @@ def request_status() -> Column:
     )
 
 
-def validate_requests(requests: DataFrame, clean: DataFrame, central: str = CENTRAL_DISTRICT) -> DataFrame:
+def validate_requests(
+    requests: DataFrame, clean: DataFrame, central: str = CENTRAL_DISTRICT, deduplicate: bool = True
+) -> DataFrame:
     """(request_id, m2, oda, il, ilce, status), one row per request id, normalised text kept for every status.
 
     The province and district vocabularies are aggregates of the clean table
     (a few hundred rows), joined by name; adaptive execution broadcasts them
-    at run time, so the request side is not shuffled for these joins.
+    at run time, so the request side is not shuffled for these joins. Pass
+    `deduplicate=False` when the requests are already one per id.
     """
-    reqs = normalize_request_text(parse_request_area(distinct_requests(requests)))
+    reqs = distinct_requests(requests) if deduplicate else requests
+    reqs = normalize_request_text(parse_request_area(reqs))
     reqs = reqs.withColumn("ilce", qualify_central("ilce", "il", central))
     provinces, districts = place_vocabulary(clean)
     joined = reqs.join(provinces, on="il", how="left").join(districts, on="ilce", how="left")

@@ -28,6 +28,10 @@ from emlak.operators.splits import HOLDOUT, TRAIN, with_keyed_side
 from emlak.plans import jobs
 from emlak.sources.csv_files import CLEAN_SCHEMA, read_csv, read_labelled_csv, write_csv
 from emlak.sources.models import load_model, save_model
+from emlak.streaming import exports as stream_exports
+from emlak.streaming import listings as stream_listings
+from emlak.streaming import metrics as stream_metrics
+from emlak.streaming import quotes as stream_quotes
 from emlak.sources.tables import (
     LISTING_CSV_LINES,
     LISTINGS_RAW,
@@ -36,6 +40,7 @@ from emlak.sources.tables import (
     dataset_folder,
     path_exists,
     read_table,
+    table_glob,
 )
 
 MODEL_CONFIG = ModelConfig()
@@ -471,3 +476,52 @@ def clean_listing_exports(spark, base_dir):
     out = dataset_folder(spark, base_dir, "clean_exports_job")
     return jobs.run_clean_job(spark, rows, out, keep=()).clean.select(*CLEAN_COLUMNS)
 
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each stream reads its table's file as a file source and runs until it has
+# caught up; its checkpoint lives in the work folder, so calling it again
+# resumes where the last run stopped and adds nothing for rows already seen.
+
+
+def _stream_dir(spark, base_dir, name):
+    return dataset_folder(spark, base_dir, "streams", name)
+
+
+def stream_clean_listings(spark, base_dir):
+    """The clean table kept current from the stream of raw captures."""
+    out = _stream_dir(spark, base_dir, "clean_listings")
+    return stream_listings.run_clean_listings(spark, table_glob(base_dir, LISTINGS_RAW), out)
+
+
+def stream_district_counts(spark, base_dir):
+    """Counts of clean listings per supported district, kept current from the raw stream."""
+    out = _stream_dir(spark, base_dir, "district_counts")
+    return stream_listings.run_district_counts(spark, table_glob(base_dir, LISTINGS_RAW), out)
+
+
+def stream_room_layout_counts(spark, base_dir):
+    """Counts per merged layout, kept current from the raw stream."""
+    out = _stream_dir(spark, base_dir, "room_layout_counts")
+    return stream_listings.run_room_layout_counts(spark, table_glob(base_dir, LISTINGS_RAW), out)
+
+
+def stream_ingest_listing_exports(spark, base_dir):
+    """Parsed rows of every export file that has landed, with malformed lines quarantined."""
+    out = _stream_dir(spark, base_dir, "ingest_listing_exports")
+    return stream_exports.run_ingest_exports(spark, table_glob(base_dir, LISTING_CSV_LINES), out)
+
+
+def stream_quote_requests(spark, base_dir):
+    """Quotes for every request that has arrived, each request id quoted once."""
+    model_path = train_outputs(spark, base_dir)[0]
+    out = _stream_dir(spark, base_dir, "quote_requests")
+    clean = clean_listings(spark, base_dir)
+    return stream_quotes.run_quote_stream(spark, table_glob(base_dir, QUOTE_REQUESTS), model_path, clean, out)
+
+
+def stream_model_metrics(spark, base_dir):
+    """Per-version error metrics kept current from the stream of logged scores."""
+    out = _stream_dir(spark, base_dir, "model_metrics")
+    return stream_metrics.run_model_metrics(spark, table_glob(base_dir, MODEL_SCORES), out)

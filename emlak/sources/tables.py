@@ -18,6 +18,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """The table's file and any later files landing beside it under the same name (`<name>*.parquet`).
+
+    Streaming file sources need a folder or a pattern; this pattern lets a
+    stream start from the table as stored and pick up new drops next to it.
+    """
+    return f"{base_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One input table stored as `<base_dir>/<name>.parquet`."""
     return spark.read.parquet(table_path(base_dir, name))
