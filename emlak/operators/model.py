@@ -91,9 +91,16 @@ def fit_price_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> Pi
 
     The transformed rows are persisted while the trees grow, because boosting
     scans them once per tree level; they are released when fitting ends.
+    Every tree level is one pass in which each partition builds histograms, so
+    the rows are spread over at least the session's default parallelism: a
+    small clean table read back from a few files would otherwise keep most
+    cores idle for every one of the trees. Larger inputs keep their partitions.
     """
     features = fit_features(train)
     rows = features.transform(train.select("m2", *CATEGORY_COLUMNS, "label")).select(FEATURES, "label")
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
     rows = rows.persist()
     try:
         trees = gbt_regressor(config).fit(rows)
