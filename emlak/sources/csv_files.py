@@ -16,8 +16,13 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
+# Writing an empty text as a quoted "" keeps it apart from a missing value, which
+# is written as nothing. Reading must not match "" against the null marker, so the
+# reader's marker is a NUL character, which the text never holds; a field written
+# as nothing still reads as null.
+_WRITE_ONLY = {"emptyValue": '""'}
+_READ_ONLY = {"nullValue": "\u0000"}
 
 CLEAN_SCHEMA = StructType(
     [
@@ -48,7 +53,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     rows are shuffled into one partition rather than coalesced.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**_CSV_OPTIONS, **_WRITE_ONLY).csv(path)
 
 
 def read_csv(
@@ -62,7 +67,7 @@ def read_csv(
     `multi_line` lets a quoted field hold a line break; it makes each file one
     task, so turn it off for large files known to have none.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true" if multi_line else "false")
+    reader = spark.read.options(**{**_CSV_OPTIONS, **_READ_ONLY}).option("multiLine", "true" if multi_line else "false")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.option("enforceSchema", "true").schema(schema).csv(path)
