@@ -72,18 +72,24 @@ def vocabularies(model: PipelineModel) -> dict[str, list[str]]:
     return dict(zip(CATEGORY_COLUMNS, indexer.labelsArray))
 
 
-def check_levels(model: PipelineModel) -> None:
+def check_levels(indexer) -> None:
     """One-hot encoding with the last level dropped needs at least two levels per column."""
-    for column, labels in vocabularies(model).items():
+    for column, labels in zip(CATEGORY_COLUMNS, indexer.labelsArray):
         if len(labels) < 2:
             raise ValueError(f"category column '{column}' has {len(labels)} level(s); at least two are needed")
 
 
 def fit_features(train: DataFrame) -> PipelineModel:
-    """Fit the five feature stages on the training rows and check their vocabularies."""
-    model = Pipeline(stages=feature_stages()).fit(train)
-    check_levels(model)
-    return model
+    """Fit the five feature stages on the training rows.
+
+    The indexer is fitted first and its vocabularies checked, so a column
+    with a single level fails with a message naming it.
+    """
+    indexer_stage, *rest = feature_stages()
+    indexer = indexer_stage.fit(train)
+    check_levels(indexer)
+    others = Pipeline(stages=rest).fit(indexer.transform(train))
+    return PipelineModel(stages=[indexer, *others.stages])
 
 
 def fit_price_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> PipelineModel:
