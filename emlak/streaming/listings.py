@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from emlak.config import CLEAN_COLUMNS, CleaningConfig
 from emlak.operators.cleaning import DEFAULT_CLEANING, filter_below, first_steps, group_counts, row_rules
-from emlak.operators.reports import district_report, room_counts
+from emlak.operators.reports import ranked, room_counts
 from emlak.streaming.common import (
     batch_path,
     file_stream,
@@ -99,7 +99,9 @@ class CleanListingsBatch:
 
     def previous_counts(self, batch_id: int) -> DataFrame | None:
         prev = latest_batch_below(self.spark, self.counts_dir, batch_id)
-        return None if prev is None else self.spark.read.parquet(batch_path(self.counts_dir, prev))
+        if prev is None:
+            return None
+        return self.spark.read.parquet(batch_path(self.counts_dir, prev)).select(self.key, "count")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, key, threshold = self.spark, self.key, self.config.min_support
@@ -169,4 +171,5 @@ def clean_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def district_report_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current district report of the streaming clean job, ranked as the batch report is."""
-    return district_report(spark.read.parquet(f"{out_dir}/district_report"))
+    counts = spark.read.parquet(f"{out_dir}/district_report")
+    return ranked(counts, F.col("sayi").desc(), F.col(counts.columns[0]).asc())
