@@ -470,6 +470,12 @@ def ingest_listing_csv(spark, base_dir):
     return jobs.run_ingest_job(spark, lines, dataset_folder(spark, base_dir, "ingest_job")).rows
 
 
+def quarantine_listing_exports(spark, base_dir):
+    """Malformed export lines set aside by the ingest job, with the first check each one failed."""
+    lines = read_table(spark, base_dir, LISTING_CSV_LINES)
+    return jobs.run_ingest_job(spark, lines, dataset_folder(spark, base_dir, "ingest_job")).quarantine
+
+
 def clean_listing_exports(spark, base_dir):
     """The clean table built from CSV export files instead of the scraped captures."""
     rows = ingest_listing_csv(spark, base_dir).drop("file_name", "line_no")

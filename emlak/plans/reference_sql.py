@@ -300,4 +300,9 @@ REFERENCE_SQL: dict[str, str] = {
     "validate_quote_requests": VALIDATE_QUOTE_REQUESTS,
     "quote_status_counts": QUOTE_STATUS_COUNTS,
     "unknown_request_places": UNKNOWN_REQUEST_PLACES,
+    # Streams end, once every row has arrived, equal to these batch results.
+    "stream_clean_listings": CLEAN_LISTINGS,
+    "stream_district_counts": DISTRICT_COUNTS,
+    "stream_room_layout_counts": ROOM_LAYOUT_COUNTS,
+    "stream_model_metrics": REGRESSION_METRICS_BY_VERSION,
 }
