@@ -114,7 +114,9 @@ def _placeholder_features(model: PipelineModel, ok: Column) -> dict[str, Column]
     """Features that the model can always score; used only for rows whose prediction is blanked."""
     vocab = vocabularies(model)
     layout = model_layout(model)
-    usable = ok & layout.isNotNull()
+    # A request can pass validation with a place the training side never saw; it stays unscored.
+    known_places = F.col("il").isin(*vocab["il"]) & F.col("ilce").isin(*vocab["ilce"])
+    usable = ok & layout.isNotNull() & F.coalesce(known_places, F.lit(False))
     return {
         "__usable": usable,
         "__m2": F.when(usable, F.col("m2")).otherwise(F.lit(0)),
