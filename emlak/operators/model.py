@@ -92,22 +92,31 @@ def fit_features(train: DataFrame) -> PipelineModel:
     return PipelineModel(stages=[indexer, *others.stages])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the session's default parallelism before heavy per-row work.
+
+    Fitting and applying 150 trees costs far more per row than reading it, so
+    a small table read back from one or two files would leave most cores idle.
+    The round-robin repartition is deterministic, so a retried task sees the
+    same rows. Inputs that already have enough partitions are left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def fit_price_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> PipelineModel:
     """Fit feature stages and trees on the training rows (m2, oda, il, ilce, label).
 
     The transformed rows are persisted while the trees grow, because boosting
     scans them once per tree level; they are released when fitting ends.
     Every tree level is one pass in which each partition builds histograms, so
-    the rows are spread over at least the session's default parallelism: a
-    small clean table read back from a few files would otherwise keep most
-    cores idle for every one of the trees. Larger inputs keep their partitions.
+    the rows are spread over every core first.
     """
     features = fit_features(train)
     rows = features.transform(train.select("m2", *CATEGORY_COLUMNS, "label")).select(FEATURES, "label")
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
-    rows = rows.persist()
+    rows = spread(rows).persist()
     try:
         trees = gbt_regressor(config).fit(rows)
     finally:
@@ -130,7 +139,7 @@ def known_categories(model: PipelineModel) -> Column:
 def score(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     """Apply every stage and return `keep` (default: the input columns) plus `prediction`."""
     cols = list(df.columns) if keep is None else list(keep)
-    return model.transform(df).select(*cols, "prediction")
+    return model.transform(spread(df)).select(*cols, "prediction")
 
 
 TREE_SCHEMA = StructType(

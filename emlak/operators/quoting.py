@@ -27,7 +27,7 @@ from emlak.config import (
 )
 from emlak.functions.numbers import format_quote, parse_int_any_script, truncate_price
 from emlak.functions.text import form_layout_valid, normalize_form_text, qualify_central
-from emlak.operators.model import vocabularies
+from emlak.operators.model import spread, vocabularies
 
 REQUEST_TEXT = ("oda", "il", "ilce")
 
@@ -136,7 +136,7 @@ def _score_masked(model: PipelineModel, validated: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"r_{c}") for c in ("m2", "oda", "il", "ilce")],
         *[F.col(f"__{c}").alias(c) for c in ("m2", "oda", "il", "ilce")],
     )
-    scored = model.transform(feats)
+    scored = model.transform(spread(feats))
     return scored.select(
         "request_id",
         F.col("r_m2").alias("m2"),

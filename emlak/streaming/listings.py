@@ -128,8 +128,9 @@ class CleanListingsBatch:
             crossing = supported_after.filter(F.col("before") < F.lit(threshold)).select(key)
 
             emitted = rows.join(supported_after.select(key), on=key, how="left_semi")
+            # Parked rows are read only in a batch where some district crosses the threshold.
             pending_before = latest_batch_below(spark, self.pending_dir, batch_id) is not None
-            if pending_before:
+            if pending_before and not crossing.isEmpty():
                 parked = spark.read.parquet(self.pending_dir).filter(F.col("batch_id") < F.lit(batch_id))
                 released = parked.join(crossing, on=key, how="left_semi").select(*CLEAN_COLUMNS)
                 emitted = emitted.select(*CLEAN_COLUMNS).unionByName(released)
