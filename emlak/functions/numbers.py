@@ -30,7 +30,8 @@ def _decimal_digit_table() -> tuple[str, str]:
     return "".join(source), "".join(target)
 
 
-_DIGITS_FROM, _DIGITS_TO = _decimal_digit_table()
+# Non-ASCII decimal digits and, position by position, their ASCII digit.
+NON_ASCII_DIGITS, ASCII_DIGIT_VALUES = _decimal_digit_table()
 
 # A whole integer: optional ASCII sign, then ASCII digits, nothing else.
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
@@ -40,7 +41,7 @@ _DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 def ascii_digits(c) -> Column:
     """Replace decimal digits of any script (full-width, Arabic-Indic, ...) by ASCII digits."""
-    return F.translate(_col(c), _DIGITS_FROM, _DIGITS_TO)
+    return F.translate(_col(c), NON_ASCII_DIGITS, ASCII_DIGIT_VALUES)
 
 
 def parse_int_strict(c) -> Column:

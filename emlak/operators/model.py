@@ -99,6 +99,8 @@ def spread(df: DataFrame) -> DataFrame:
     a small table read back from one or two files would leave most cores idle.
     The round-robin repartition is deterministic, so a retried task sees the
     same rows. Inputs that already have enough partitions are left alone.
+    Call it on a scanned table (possibly filtered or projected): counting the
+    partitions of a plan with shuffles would run those shuffles an extra time.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
@@ -139,7 +141,7 @@ def known_categories(model: PipelineModel) -> Column:
 def score(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     """Apply every stage and return `keep` (default: the input columns) plus `prediction`."""
     cols = list(df.columns) if keep is None else list(keep)
-    return model.transform(spread(df)).select(*cols, "prediction")
+    return model.transform(df).select(*cols, "prediction")
 
 
 TREE_SCHEMA = StructType(

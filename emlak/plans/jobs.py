@@ -25,7 +25,7 @@ from emlak.operators.cleaning import (
     row_rules,
 )
 from emlak.operators.metrics import regression_metrics
-from emlak.operators.model import fit_price_model, known_categories, score
+from emlak.operators.model import fit_price_model, known_categories, score, spread
 from emlak.operators.quoting import quote_requests, validate_requests
 from emlak.operators.reports import district_report, preview, profile, random_rows, room_report
 from emlak.operators.splits import HOLDOUT, TRAIN, with_draw, with_random_side
@@ -114,8 +114,12 @@ def split_clean(clean: DataFrame, seed: int = SPLIT_SEED, weights=SPLIT_WEIGHTS)
 
 
 def holdout_scores(model: PipelineModel, holdout: DataFrame) -> DataFrame:
-    """Holdout rows whose categories the model knows, scored; the others are counted apart."""
-    return score(model, holdout.filter(known_categories(model)), keep=("m2", *CATEGORY_COLUMNS, "label"))
+    """Holdout rows whose categories the model knows, scored; the others are counted apart.
+
+    `holdout` is a scan of the written split, so it can be spread over every core cheaply.
+    """
+    known = spread(holdout.filter(known_categories(model)))
+    return score(model, known, keep=("m2", *CATEGORY_COLUMNS, "label"))
 
 
 def run_train_job(
@@ -145,7 +149,7 @@ def run_train_job(
     save_model(model, f"{out_dir}/model")
 
     holdout = labelled(split.filter(F.col("side") == HOLDOUT).select(*CLEAN_COLUMNS))
-    scored = holdout_scores(model, holdout)
+    scored = _materialize(spark, holdout_scores(model, holdout), f"{out_dir}/holdout_scored")
     peek = _materialize(spark, preview(scored, 20), f"{out_dir}/holdout_preview")
 
     counts = split.agg(
@@ -174,12 +178,13 @@ def run_evaluate_job(
     """Load a saved model, score the holdout side of its own split and report four metrics.
 
     Holdout rows with a category the model never saw are counted in
-    rows_unseen and not scored. Two previews are written: the first 20 scored
-    rows and 30 drawn at random.
+    rows_unseen and not scored. The scored holdout is written once; the two
+    previews (the first 20 scored rows and 30 drawn at random) and the metrics
+    are read from it, so the trees run once per row.
     """
     model = load_model(model_path)
     holdout = labelled(split.filter(F.col("side") == HOLDOUT).select(*CLEAN_COLUMNS))
-    scored = holdout_scores(model, holdout)
+    scored = _materialize(spark, holdout_scores(model, holdout), f"{out_dir}/holdout_scored")
     peek = _materialize(spark, preview(scored, 20), f"{out_dir}/preview")
     peek_random = _materialize(spark, random_rows(scored, 30, seed), f"{out_dir}/random_preview")
     unseen = holdout.agg(F.count(F.when(~known_categories(model), 1)).alias("rows_unseen"))
@@ -193,7 +198,13 @@ def run_evaluate_job(
 def run_quote_job(
     spark: SparkSession, model_path: str, requests: DataFrame, clean: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Validate requests against the clean vocabulary, quote the valid ones and write the quotes table."""
+    """Validate requests against the clean vocabulary, quote the valid ones and write the quotes table.
+
+    The validated requests are written first: scoring is the heavy part, and a
+    scan of that table can be spread over every core without rerunning the
+    deduplication and the vocabulary joins.
+    """
     model = load_model(model_path)
-    quotes = quote_requests(model, validate_requests(requests, clean))
+    validated = _materialize(spark, validate_requests(requests, clean), f"{out_dir}/validated")
+    quotes = quote_requests(model, spread(validated))
     return _materialize(spark, quotes, f"{out_dir}/quotes")

@@ -23,7 +23,7 @@ from emlak.operators import features as FT
 from emlak.operators import quoting as Q
 from emlak.operators import reports as R
 from emlak.operators.metrics import regression_metrics
-from emlak.operators.model import fit_price_model, known_categories, score, tree_summary
+from emlak.operators.model import fit_price_model, known_categories, score, spread, tree_summary
 from emlak.operators.splits import HOLDOUT, TRAIN, with_keyed_side
 from emlak.plans import jobs
 from emlak.sources.csv_files import CLEAN_SCHEMA, read_csv, read_labelled_csv, write_csv
@@ -101,7 +101,7 @@ def keyed_model(spark: SparkSession, base_dir: str) -> PipelineModel:
 def _keyed_holdout_scored(spark: SparkSession, base_dir: str, model: PipelineModel) -> DataFrame:
     holdout = _keyed(spark, base_dir).filter(F.col("side") == HOLDOUT).withColumnRenamed("fiyat", "label")
     known = holdout.filter(known_categories(model)).select("_id", "m2", *CATEGORY_COLUMNS, "label")
-    return score(model, known)
+    return score(model, spread(known))
 
 
 # ---------------------------------------------------------------- raw listing steps
@@ -349,7 +349,7 @@ def score_clean_listings(spark, base_dir):
     """Every clean listing with known categories, scored by the saved model."""
     model = load_model(train_outputs(spark, base_dir)[0])
     lab = rename_price_to_label(spark, base_dir)
-    return score(model, lab.filter(known_categories(model)))
+    return score(model, spread(lab.filter(known_categories(model))))
 
 
 # ---------------------------------------------------------------- requests and quotes
@@ -398,7 +398,10 @@ def unknown_request_places(spark, base_dir):
 def predict_requests(spark, base_dir):
     """Predicted prices of the valid requests, from the saved model."""
     model = load_model(train_outputs(spark, base_dir)[0])
-    return Q.predict_requests(model, validate_quote_requests(spark, base_dir))
+    out = dataset_folder(spark, base_dir, "predict_job", MODEL_CONFIG.key())
+    validated = validate_quote_requests(spark, base_dir)
+    validated.write.mode("overwrite").parquet(f"{out}/validated")
+    return Q.predict_requests(model, spread(spark.read.parquet(f"{out}/validated")))
 
 
 def quote_requests(spark, base_dir):

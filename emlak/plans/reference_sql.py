@@ -13,7 +13,7 @@ also strips no-break spaces, so only U+0020 is named.
 from __future__ import annotations
 
 from emlak.config import FORM_LAYOUTS, ROOM_MERGE
-from emlak.functions.numbers import _DIGITS_FROM, _DIGITS_TO
+from emlak.functions.numbers import ASCII_DIGIT_VALUES, NON_ASCII_DIGITS
 
 
 def _lower(x: str) -> str:
@@ -42,7 +42,7 @@ def _area_number(x: str) -> str:
 
 
 def _int_any_script(x: str) -> str:
-    t = f"translate({x}, '{_DIGITS_FROM}', '{_DIGITS_TO}')"
+    t = f"translate({x}, '{NON_ASCII_DIGITS}', '{ASCII_DIGIT_VALUES}')"
     return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
 
 
