@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emlak.config import CATEGORY_COLUMNS, CLEAN_COLUMNS, ModelConfig
-from emlak.functions.numbers import format_quote as F_format_quote
-from emlak.functions.numbers import truncate_price as F_truncate_price
+from emlak.functions import numbers as N
 from emlak.functions.text import compound_key
 from emlak.operators import cleaning as C
 from emlak.operators import features as FT
@@ -28,10 +27,6 @@ from emlak.operators.splits import HOLDOUT, TRAIN, with_keyed_side
 from emlak.plans import jobs
 from emlak.sources.csv_files import CLEAN_SCHEMA, read_csv, read_labelled_csv, write_csv
 from emlak.sources.models import load_model, save_model
-from emlak.streaming import exports as stream_exports
-from emlak.streaming import listings as stream_listings
-from emlak.streaming import metrics as stream_metrics
-from emlak.streaming import quotes as stream_quotes
 from emlak.sources.tables import (
     LISTING_CSV_LINES,
     LISTINGS_RAW,
@@ -42,6 +37,10 @@ from emlak.sources.tables import (
     read_table,
     table_glob,
 )
+from emlak.streaming import exports as stream_exports
+from emlak.streaming import listings as stream_listings
+from emlak.streaming import metrics as stream_metrics
+from emlak.streaming import quotes as stream_quotes
 
 MODEL_CONFIG = ModelConfig()
 
@@ -420,13 +419,13 @@ def _scores(spark, base_dir):
 
 def truncate_price(spark, base_dir):
     """Logged predictions turned into whole-thousand prices."""
-    return _scores(spark, base_dir).select("score_id", "prediction", F_truncate_price("prediction").alias("price"))
+    return _scores(spark, base_dir).select("score_id", "prediction", N.truncate_price("prediction").alias("price"))
 
 
 def format_quote(spark, base_dir):
     """Whole-thousand prices rendered as quote text."""
     prices = truncate_price(spark, base_dir)
-    return prices.select("score_id", "price", F_format_quote("price").alias("quote"))
+    return prices.select("score_id", "price", N.format_quote("price").alias("quote"))
 
 
 def score_rmse(spark, base_dir):
