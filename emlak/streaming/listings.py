@@ -15,7 +15,9 @@ micro-batch therefore:
 3. emits the batch's rows of districts already supported before the batch,
    plus, for districts that cross the threshold in this batch, the batch's
    rows and every pending row from earlier batches;
-4. parks the rows of districts still below the threshold as pending.
+4. parks the rows of districts still below the threshold as pending, in
+   partitions by a hash bucket of the district, so releasing a district reads
+   only its bucket.
 
 All of it is joins of the batch against the small counts snapshot, so a hot
 district is never gathered into one task; every write goes to a
@@ -25,7 +27,7 @@ own outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emlak.config import CLEAN_COLUMNS, CleaningConfig
@@ -85,6 +87,15 @@ def run_district_counts(
     return spark.read.parquet(table)
 
 
+# Parked rows are spread over this many district-hash partitions.
+PENDING_BUCKETS = 64
+
+
+def district_bucket(key: str) -> Column:
+    """The hash bucket of a district, the partition column of parked rows."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(PENDING_BUCKETS)).cast("int")
+
+
 class CleanListingsBatch:
     """The foreachBatch step of the streaming clean job (see the module notes)."""
 
@@ -128,16 +139,22 @@ class CleanListingsBatch:
             crossing = supported_after.filter(F.col("before") < F.lit(threshold)).select(key)
 
             emitted = rows.join(supported_after.select(key), on=key, how="left_semi")
-            # Parked rows are read only in a batch where some district crosses the threshold.
+            # Parked rows are read only in a batch where some district crosses the threshold,
+            # and only from the hash buckets of those districts (partition pruning).
             pending_before = latest_batch_below(spark, self.pending_dir, batch_id) is not None
-            if pending_before and not crossing.isEmpty():
-                parked = spark.read.parquet(self.pending_dir).filter(F.col("batch_id") < F.lit(batch_id))
+            buckets = [r.bucket for r in crossing.select(district_bucket(key).alias("bucket")).distinct().collect()]
+            if pending_before and buckets:
+                parked = spark.read.parquet(self.pending_dir).filter(
+                    (F.col("batch_id") < F.lit(batch_id)) & F.col("bucket").isin(*buckets)
+                )
                 released = parked.join(crossing, on=key, how="left_semi").select(*CLEAN_COLUMNS)
                 emitted = emitted.select(*CLEAN_COLUMNS).unionByName(released)
             emitted.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(batch_path(self.clean_dir, batch_id))
 
             waiting = rows.join(supported_after.select(key), on=key, how="left_anti")
-            waiting.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(batch_path(self.pending_dir, batch_id))
+            waiting.select(*CLEAN_COLUMNS).withColumn("bucket", district_bucket(key)).write.mode(
+                "overwrite"
+            ).partitionBy("bucket").parquet(batch_path(self.pending_dir, batch_id))
 
             supported = supported_after.select(key, F.col("count").alias("sayi"))
             overwrite_table(supported, self.report_dir)
