@@ -90,9 +90,14 @@ class ModelConfig:
     seed: int = -131597770
     # Boosting cuts the lineage of its residuals every this many trees when a checkpoint folder is set.
     checkpoint_interval: int = 10
+    # Partitions of the training rows while boosting. Every partition ships one histogram set
+    # (features x bins x nodes) per tree level, so large runs should fix this to about one
+    # partition per million rows; None spreads small inputs over all cores and keeps larger ones.
+    boost_partitions: int | None = None
 
     def key(self) -> str:
         return (
             f"it{self.max_iter}-bins{self.max_bins}-d{self.max_depth}-"
             f"s{self.step_size}-sub{self.subsampling_rate}-seed{self.seed}"
+            + (f"-p{self.boost_partitions}" if self.boost_partitions else "")
         )

@@ -114,11 +114,14 @@ def fit_price_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> Pi
     The transformed rows are persisted while the trees grow, because boosting
     scans them once per tree level; they are released when fitting ends.
     Every tree level is one pass in which each partition builds histograms, so
-    the rows are spread over every core first.
+    the rows are spread over every core first, or set to
+    `config.boost_partitions` when given: the histogram shuffle of each level
+    grows with the number of partitions, not rows.
     """
     features = fit_features(train)
     rows = features.transform(train.select("m2", *CATEGORY_COLUMNS, "label")).select(FEATURES, "label")
-    rows = spread(rows).persist()
+    rows = rows.repartition(config.boost_partitions) if config.boost_partitions else spread(rows)
+    rows = rows.persist()
     try:
         trees = gbt_regressor(config).fit(rows)
     finally:

@@ -79,3 +79,10 @@ def test_feature_tables_follow_the_pipeline(keyed):
     for r in normalized_vectors(train).limit(200).collect():
         if len(r["values"]):
             assert math.fsum(v * v for v in r["values"]) == pytest.approx(1.0)
+
+
+def test_fixed_boost_partitions_fit_the_same_kind_of_model(keyed):
+    train = C.labelled(keyed.filter("side = 'train'").select(*CLEAN_COLUMNS))
+    model = fit_price_model(train, ModelConfig(max_iter=3, boost_partitions=2))
+    assert len(model.stages[-1].trees) == 3
+    assert ModelConfig(boost_partitions=2).key() != ModelConfig().key()
