@@ -46,7 +46,9 @@ def raw(spark, data_dir):
     return spark.read.parquet(os.path.join(data_dir, "sf0.01", "listings_raw.parquet"))
 
 
-def test_stream_clean_listings_equals_batch(spark, raw, scratch):
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_stream_clean_listings_equals_batch(spark, data_dir, sample, scratch):
+    raw = spark.read.parquet(os.path.join(data_dir, sample, "listings_raw.parquet"))
     files = staged_files(raw, os.path.join(scratch, "staged"), "scraped_at")
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     result = run_in_two_phases(
