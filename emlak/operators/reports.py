@@ -2,7 +2,8 @@
 
 Rankings are taken over aggregates whose size is the vocabulary of a category
 (layouts, districts, building ages), never over raw rows, so the one window
-without a partition key sorts a few hundred rows.
+without a partition key sorts one row per category value, however many
+listings there are.
 """
 
 from __future__ import annotations
