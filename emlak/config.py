@@ -91,8 +91,8 @@ class ModelConfig:
     # Boosting cuts the lineage of its residuals every this many trees when a checkpoint folder is set.
     checkpoint_interval: int = 10
     # Partitions of the training rows while boosting. Every partition ships one histogram set
-    # (features x bins x nodes) per tree level, so large runs should fix this to about one
-    # partition per million rows; None spreads small inputs over all cores and keeps larger ones.
+    # (features x bins x nodes) per tree level. None gives one partition per 16k rows, at most
+    # one per core; large runs may fix it, for example to one partition per million rows.
     boost_partitions: int | None = None
 
     def key(self) -> str:

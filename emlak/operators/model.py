@@ -14,6 +14,8 @@ reach the driver; rows stay on the executors.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Normalizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -108,20 +110,38 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Rows per boosting partition below which a partition's per-level task and histogram overhead
+# outweighs its share of the histogram work.
+MIN_ROWS_PER_BOOSTING_PARTITION = 16_000
+
+
+def boosting_partitions(rows: int, parallelism: int) -> int:
+    """Partitions for the boosting input: one per 16k rows, at least one, at most one per core.
+
+    Every partition builds one histogram set per tree level and ships it to
+    the reduce, so a few thousand rows do not pay for a partition of their
+    own, while more partitions than cores only add histograms to merge.
+    """
+    return max(1, min(parallelism, math.ceil(rows / MIN_ROWS_PER_BOOSTING_PARTITION)))
+
+
 def fit_price_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> PipelineModel:
     """Fit feature stages and trees on the training rows (m2, oda, il, ilce, label).
 
     The transformed rows are persisted while the trees grow, because boosting
     scans them once per tree level; they are released when fitting ends.
     Every tree level is one pass in which each partition builds histograms, so
-    the rows are spread over every core first, or set to
-    `config.boost_partitions` when given: the histogram shuffle of each level
-    grows with the number of partitions, not rows.
+    the rows are first laid out in `boosting_partitions` partitions (one count
+    of the training rows decides it), or in `config.boost_partitions` when
+    given: the histogram shuffle of each level grows with the number of
+    partitions, not rows.
     """
     features = fit_features(train)
     rows = features.transform(train.select("m2", *CATEGORY_COLUMNS, "label")).select(FEATURES, "label")
-    rows = rows.repartition(config.boost_partitions) if config.boost_partitions else spread(rows)
-    rows = rows.persist()
+    parts = config.boost_partitions or boosting_partitions(
+        train.count(), train.sparkSession.sparkContext.defaultParallelism
+    )
+    rows = rows.repartition(parts).persist()
     try:
         trees = gbt_regressor(config).fit(rows)
     finally:

@@ -86,3 +86,13 @@ def test_fixed_boost_partitions_fit_the_same_kind_of_model(keyed):
     model = fit_price_model(train, ModelConfig(max_iter=3, boost_partitions=2))
     assert len(model.stages[-1].trees) == 3
     assert ModelConfig(boost_partitions=2).key() != ModelConfig().key()
+
+
+def test_boosting_partitions_follow_rows_and_cores():
+    from emlak.operators.model import boosting_partitions
+
+    assert boosting_partitions(0, 8) == 1
+    assert boosting_partitions(9_474, 8) == 1
+    assert boosting_partitions(40_000, 8) == 3
+    assert boosting_partitions(137_000, 8) == 8
+    assert boosting_partitions(137_000_000, 8000) == 8000
