@@ -192,7 +192,7 @@ def apply_line_bitmaps(
     docs: DataFrame, bitmaps: DataFrame, out: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """`docs` with a column `out`: struct(text, n_lines, n_dropped), the text left and the counts behind it."""
-    doc, content, keep = (free_name(docs, c) for c in ("doc", "content", "keep"))
+    doc, content, keep = (free_name(docs, f"{out}_{c}") for c in ("doc", "content", "keep"))
     keyed = docs.withColumns({doc: document_id(docs, id_col), content: content_key(docs, text_col)})
     found = bitmaps.select(F.col("doc").alias(doc), F.col("content").alias(content), F.col("keep").alias(keep))
     joined = keyed.join(found.hint("shuffle_hash"), [doc, content], "left")

@@ -191,7 +191,7 @@ def with_mix(docs: DataFrame, out: str, weights: Sequence[float] = WEIGHTS, id_c
              source_col: str = "source", blocks: int = BLOCKS, shard_words: int = SHARD_WORDS, seed: int = SEED) -> DataFrame:
     """`docs` with a column `out`: struct(source_size, target, shards) of each document; see `plan_mix`."""
     plan = plan_mix(docs, weights, id_col, text_col, source_col, blocks, shard_words, seed)
-    key, block = free_name(docs, "source_key"), free_name(docs, "block")
+    key, block = (free_name(docs, f"{out}_{c}") for c in ("source", "block"))
     plan = plan.select(
         F.col("source_key").alias(key), F.col("block").alias(block), F.struct("source_size", "target", "shards").alias(out)
     )

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emlak.llm import exact_dedup, line_dedup, mixing, packing, simhash, token_counts
+from emlak.llm import exact_dedup, line_dedup, lm_scoring, mixing, neighbours, packing, pseudonyms, simhash, token_counts, toxicity
 from emlak.sources.tables import read_table
 
 TOKEN_LIMIT = 512
 
+#: The session setting that holds the secret key of pseudonyms.
+PSEUDONYM_KEY = "spark.emlak.pseudonym.key"
+
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents")
@@ -69,3 +72,44 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     hashes = docs.select("doc_id", F.sha2(exact_dedup.normalized_text(docs, "text"), 256).alias("text_sha256"))
     copies = exact_dedup.exact_copies(docs).drop("text_sha256").withColumnRenamed("doc", "doc_id")
     return copies.join(hashes, "doc_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def _taught(id_col: str = "doc_id") -> Column:
+    """Labelled rows that models may learn from; the other third is kept for checking them."""
+    return F.crc32(F.col(id_col).cast("string")) % 3 != 1
+
+
+def target_resemblance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how much more it resembles documents marked as good than the corpus as a whole."""
+    good = read_table(spark, base_dir, "labels").where((F.col("quality") == 1) & _taught())
+    marked = good.select("doc_id", F.lit(True).alias("good")).distinct()
+    docs = _documents(spark, base_dir).select("doc_id", "text")
+    tables = lm_scoring.train(docs.join(marked, "doc_id", "left"), F.col("good"))
+    return lm_scoring.with_losses(docs, tables, "losses").select("doc_id", "losses.*")
+
+
+def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its card and phone numbers, IP and e-mail addresses and dates replaced."""
+    key = spark.conf.get(PSEUDONYM_KEY, "no secret key was set")
+    docs = _documents(spark, base_dir).select("doc_id", "text")
+    return pseudonyms.with_pseudonyms(docs, key, "new").select("doc_id", "new.text", "new.n_replaced")
+
+
+def toxicity_model(docs: DataFrame, spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model that the labels teach, two thirds of them."""
+    return toxicity.fit_toxicity(docs, read_table(spark, base_dir, "labels").where(_taught()))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, and whether its label was kept from the model."""
+    docs = _documents(spark, base_dir).select("doc_id", "text")
+    score = toxicity.toxicity_score(F.col("text"), toxicity_model(docs, spark, base_dir))
+    return docs.select("doc_id", (~_taught()).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one, by inner product."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
