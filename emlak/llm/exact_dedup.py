@@ -40,14 +40,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         ),
         "outlines",
     )
-    by_length = outlines.groupBy("length").agg(F.count("*").alias("n")).where("n > 1").select("length")
-    by_prefix = (
-        outlines.join(by_length, "length", "left_semi")
-        .groupBy("length", "prefix")
-        .agg(F.count("*").alias("n"))
-        .where("n > 1")
-        .select("length", "prefix")
-    )
+    # Counted before they are grouped again, copies weigh no more than single texts.
+    counts = outlines.groupBy("length", "prefix").agg(F.count("*").alias("n"))
+    by_length = counts.groupBy("length").agg(F.sum("n").alias("same_length")).where("same_length > 1").select("length")
+    by_prefix = counts.join(by_length, "length", "left_semi").where("n > 1").select("length", "prefix")
     candidates = stored(outlines.join(by_prefix, ["length", "prefix"], "left_semi").select("doc").distinct(), "candidates")
     hashes = stored(
         docs.select(document_id(docs, id_col).alias("doc"), text.alias("text"))
