@@ -14,6 +14,7 @@ can be packed at the same time.
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -33,13 +34,13 @@ PART_BYTES = 16_000_000
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def _id_bytes(encoding) -> bytes:
-    return np.array(encoding.ids, dtype="<u4").tobytes()
+def _id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_ids(texts: list[str | None], json_text: str, end_id: int) -> Iterator[bytes]:
     """Each text's token ids and `end_id`, as little-endian unsigned 32-bit numbers."""
-    table, end = shared_pieces(json_text, _id_bytes), np.array([end_id], dtype="<u4").tobytes()
+    table, end = shared_pieces(json_text, _id_bytes), _id_bytes([end_id])
     for block in blocks(texts):
         split = [pre_tokens(t) for t in block]
         pieces = table.learn(split)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -10,12 +11,13 @@ from functools import lru_cache
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: Distinct pre-tokens that a worker process remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 900_000
 #: Characters of text split into pre-tokens at a time.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 
 _BESIDE_SPACE = re.compile(r" \s|\s ")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_WORD_AND_SIGNS = re.compile(r"([^\W\d_]+)([^\w\s]*)")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -51,11 +53,48 @@ def pre_tokens(text: str) -> list:
     return parts
 
 
+def _byte_signs() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else one from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(b if b in visible else next(others)) for b in range(256))
+
+
+def _is_plain_byte_level(json_text: str) -> bool:
+    """Whether a word of letters with a space before it goes to the vocabulary whole and as it is."""
+    parts = json.loads(json_text)
+    split = parts["pre_tokenizer"] or {}
+    return (
+        split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and parts["normalizer"] is None
+        and not any(t["content"].strip().isalpha() for t in parts["added_tokens"])
+    )
+
+
 class Pieces:
-    """What `value` makes of the ids of each pre-token, worked out once per distinct pre-token."""
+    """What `value` makes of the ids of each pre-token, worked out once per distinct pre-token.
+
+    Values of neighbouring parts must add up to the value of both.
+    """
 
-    def __init__(self, json_text: str, value: Callable):
+    def __init__(self, json_text: str, value: Callable[[list[int]], int | bytes]):
         self.tokenizer, self.value, self.known = _tokenizer(json_text), value, {}
+        self.pieces_of = self.tokenizer.model.tokenize
+        self.plain, self.signs = _is_plain_byte_level(json_text), _byte_signs()
+
+    def _word(self, word: str) -> int | bytes:
+        """The value of a space and a word of letters, straight from the vocabulary, which takes half the time."""
+        if word not in self.known:
+            signs = f"{self.signs[32]}{word}" if word.isascii() else f" {word}".encode().decode("latin-1").translate(self.signs)
+            self.known[word] = self.value([piece.id for piece in self.pieces_of(signs)])
+        return self.known[word]
+
+    def _signs(self, signs: str) -> int | bytes:
+        """The value of the signs behind a word."""
+        if (signs,) not in self.known:
+            self.known[signs,] = self.value(self.tokenizer.encode(signs, add_special_tokens=False).ids)
+        return self.known[signs,]
 
     def learn(self, texts: list[list]) -> dict:
         """The values of all pre-tokens of these texts."""
@@ -64,10 +103,18 @@ class Pieces:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = list(distinct)
-        found = self.tokenizer.encode_batch_fast(
-            [p[0] if isinstance(p, tuple) else f" {p}" for p in new], add_special_tokens=False
-        )
-        self.known.update(zip(new, map(self.value, found), strict=True))
+        rest = []
+        for p in new:
+            word = _WORD_AND_SIGNS.fullmatch(p) if self.plain and isinstance(p, str) else None
+            if not word or not word[1].isalpha():
+                rest.append(p)
+            elif word[2]:
+                self.known[p] = self._word(word[1]) + self._signs(word[2])
+            else:
+                self._word(p)
+        whole = [p[0] if isinstance(p, tuple) else f" {p}" for p in rest]
+        for p, found in zip(rest, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
+            self.known[p] = self.value(found.ids)
         return self.known
 
 
