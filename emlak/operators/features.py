@@ -2,15 +2,14 @@
 
 The vocabulary ranking is a grouped count plus a window over the (small)
 vocabulary. The slot-level tables come from the fitted `pyspark.ml` stages
-themselves: their vectors are turned into (size, indices, values) arrays with
-JVM-side expressions, so the tables show exactly what the trees are fed.
+themselves: their vectors are read as (size, indices, values) arrays, without
+the empty slots, so the tables show exactly what the trees are fed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,10 +40,14 @@ def category_index(train: DataFrame, cols: Iterable[str] = CATEGORY_COLUMNS) ->
 
 def sparse_parts(vector: Column) -> Column:
     """A vector as struct(size, indices, values), listing only non-zero slots in ascending order."""
-    arr = vector_to_array(vector)
-    idx = F.filter(F.sequence(F.lit(0), F.size(arr) - 1), lambda i: F.element_at(arr, i + 1) != F.lit(0.0))
-    vals = F.transform(idx, lambda i: F.element_at(arr, i + 1))
-    return F.struct(F.size(arr).cast("int").alias("size"), idx.cast("array<int>").alias("indices"), vals.alias("values"))
+    v = F.unwrap_udt(vector)  # struct(type, size, indices, values); a dense vector has values only
+    slot = lambda i, x: F.struct(i.cast("int").alias("index"), x.alias("value"))
+    slots = F.when(v["indices"].isNull(), F.transform(v["values"], lambda x, i: slot(i, x))).otherwise(
+        F.zip_with(v["indices"], v["values"], slot)
+    )
+    used = F.filter(slots, lambda s: s["value"] != F.lit(0.0))
+    size = F.coalesce(v["size"], F.size(v["values"])).cast("int")
+    return F.struct(size.alias("size"), used["index"].alias("indices"), used["value"].alias("values"))
 
 
 def _transformed(train: DataFrame, extra: Iterable[str] = ("_id",)) -> DataFrame:
@@ -58,10 +61,9 @@ def one_hot_slots(train: DataFrame) -> DataFrame:
     cols = ["_id", *CATEGORY_COLUMNS]
     slots, sizes = [], []
     for c, enc in zip(CATEGORY_COLUMNS, ENCODED_COLUMNS):
-        arr = vector_to_array(F.col(enc))
-        pos = F.array_position(arr, F.lit(1.0)).cast("int")
-        slots.append(F.when(pos > F.lit(0), pos - F.lit(1)).alias(f"{c}_slot"))
-        sizes.append(F.size(arr).cast("int").alias(f"{c}_size"))
+        block = sparse_parts(F.col(enc))
+        slots.append(F.get(block["indices"], F.lit(0)).alias(f"{c}_slot"))
+        sizes.append(block["size"].alias(f"{c}_size"))
     return t.select(*cols, *slots, *sizes)
 
 

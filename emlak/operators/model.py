@@ -110,19 +110,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-# Rows per boosting partition below which a partition's per-level task and histogram overhead
-# outweighs its share of the histogram work.
-MIN_ROWS_PER_BOOSTING_PARTITION = 16_000
+# Rows that one boosting partition holds at most: the tree learner keeps every feature of them in memory.
+ROWS_PER_BOOSTING_PARTITION = 18_000
 
 
-def boosting_partitions(rows: int, parallelism: int) -> int:
-    """Partitions for the boosting input: one per 16k rows, at least one, at most one per core.
+def boosting_partitions(rows: int) -> int:
+    """Partitions for the boosting input, so many that none holds more than ROWS_PER_BOOSTING_PARTITION rows.
 
-    Every partition builds one histogram set per tree level and ships it to
-    the reduce, so a few thousand rows do not pay for a partition of their
-    own, while more partitions than cores only add histograms to merge.
+    Every partition builds one histogram set per tree level and ships it to the
+    reduce, so a few thousand rows do not pay for a partition of their own.
     """
-    return max(1, min(parallelism, math.ceil(rows / MIN_ROWS_PER_BOOSTING_PARTITION)))
+    return max(1, math.ceil(rows / ROWS_PER_BOOSTING_PARTITION))
 
 
 def fit_price_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> PipelineModel:
@@ -138,9 +136,7 @@ def fit_price_model(train: DataFrame, config: ModelConfig = ModelConfig()) -> Pi
     """
     features = fit_features(train)
     rows = features.transform(train.select("m2", *CATEGORY_COLUMNS, "label")).select(FEATURES, "label")
-    parts = config.boost_partitions or boosting_partitions(
-        train.count(), train.sparkSession.sparkContext.defaultParallelism
-    )
+    parts = config.boost_partitions or boosting_partitions(train.count())
     rows = rows.repartition(parts).persist()
     try:
         trees = gbt_regressor(config).fit(rows)

@@ -5,10 +5,10 @@ so one pass over the input serves both sides.
 
 * The keyed split hashes the listing id: stable across runs, engines and
   partitionings, and all captures of one listing share a side.
-* The random split draws one uniform number per raw row right after the scan.
-  The scan's partitions and their row order are fixed by the files, so a rerun
-  (or a recomputed task after an executor loss) draws the same numbers; after a
-  shuffle that would not hold.
+* The random split draws one uniform number per raw row from the seed and the
+  row's place: its file's name and its number in that file. Whatever joins,
+  partitions and cores a run has, a row draws the same number. The draw rides
+  along through cleaning as a column.
 """
 
 from __future__ import annotations
@@ -44,8 +44,9 @@ def with_keyed_side(df: DataFrame, key: str = "_id", seed: int = SPLIT_SEED) ->
 
 
 def with_draw(raw: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """Attach the uniform draw of the random split; call it directly on the scanned table."""
-    return raw.withColumn(DRAW_COLUMN, F.rand(seed))
+    """Attach the uniform draw of the random split; `raw` must be a table as read from Parquet files."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return raw.withColumn(DRAW_COLUMN, F.pmod(place, F.lit(1 << 53)) / F.lit(float(1 << 53)))
 
 
 def random_side(weights=SPLIT_WEIGHTS, draw: str = DRAW_COLUMN) -> Column:

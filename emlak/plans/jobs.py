@@ -15,20 +15,20 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emlak.config import CATEGORY_COLUMNS, CLEAN_COLUMNS, SPLIT_SEED, SPLIT_WEIGHTS, CleaningConfig, ModelConfig
+from emlak.config import CATEGORY_COLUMNS, CLEAN_COLUMNS, SPLIT_WEIGHTS, CleaningConfig, ModelConfig
 from emlak.operators.cleaning import (
     DEFAULT_CLEANING,
     filter_below,
-    filter_min_support,
     labelled,
     project,
     row_rules,
+    supported_keys,
 )
 from emlak.operators.metrics import regression_metrics
 from emlak.operators.model import fit_price_model, known_categories, score, spread
 from emlak.operators.quoting import quote_requests, validate_requests
 from emlak.operators.reports import district_report, preview, profile, random_rows, room_report
-from emlak.operators.splits import HOLDOUT, TRAIN, with_draw, with_random_side
+from emlak.operators.splits import HOLDOUT, TRAIN, with_random_side
 from emlak.sources.csv_files import write_csv
 from emlak.sources.csv_lines import parse_lines, parsed_rows, quarantine
 from emlak.sources.models import load_model, save_model
@@ -39,7 +39,8 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str, partition_by: tu
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # With the schema given, a table without rows, which may have no file, reads back too.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @dataclass
@@ -56,8 +57,9 @@ def run_clean_job(
     out_dir: str,
     config: CleaningConfig = DEFAULT_CLEANING,
     keep: tuple[str, ...] = ("_id",),
+    export: bool = True,
 ) -> CleanOutputs:
-    """Clean raw listings; write the clean table, both reports and the one-file CSV export.
+    """Clean raw listings; write the clean table, both reports and, with `export`, the one-file CSV export.
 
     The raw table is scanned once: every per-row rule runs in that scan and
     its five-column result is written. The layout report, the district
@@ -68,13 +70,16 @@ def run_clean_job(
     staged = _materialize(spark, row_rules(raw, config, keep), f"{out_dir}/stage")
     layout = room_report(staged)
     priced = filter_below(staged, "fiyat", config.price_bound)
-    clean = _materialize(
-        spark, filter_min_support(priced, config.support_key, config.min_support), f"{out_dir}/clean"
+    # Read back, the counts have a known size, so Spark can broadcast them instead of shuffling all rows.
+    supported = _materialize(
+        spark, supported_keys(priced, config.support_key, config.min_support), f"{out_dir}/supported"
     )
+    clean = _materialize(spark, priced.join(supported, config.support_key, "left_semi").select(priced.columns), f"{out_dir}/clean")
     layout = _materialize(spark, layout, f"{out_dir}/layout_report")
     districts = _materialize(spark, district_report(clean, config.support_key), f"{out_dir}/district_report")
     csv_path = f"{out_dir}/clean_csv"
-    write_csv(project(clean, CLEAN_COLUMNS), csv_path)
+    if export:
+        write_csv(project(clean, CLEAN_COLUMNS), csv_path)
     return CleanOutputs(clean, layout, districts, csv_path)
 
 
@@ -108,9 +113,9 @@ class TrainOutputs:
     preview: DataFrame
 
 
-def split_clean(clean: DataFrame, seed: int = SPLIT_SEED, weights=SPLIT_WEIGHTS) -> DataFrame:
-    """Clean rows (with their id) tagged 'train' or 'holdout' by a seeded draw taken on the scan."""
-    return with_random_side(with_draw(clean, seed), weights)
+def split_clean(clean: DataFrame, weights=SPLIT_WEIGHTS) -> DataFrame:
+    """Clean rows tagged 'train' or 'holdout' by the draw they carry from the scan of the raw table."""
+    return with_random_side(clean, weights)
 
 
 def holdout_scores(model: PipelineModel, holdout: DataFrame) -> DataFrame:
@@ -127,14 +132,13 @@ def run_train_job(
     clean: DataFrame,
     out_dir: str,
     config: ModelConfig = ModelConfig(),
-    seed: int = SPLIT_SEED,
 ) -> TrainOutputs:
-    """Split the clean table, profile it, fit the model on the train side, save it and score the holdout.
+    """Split the clean table by the draw its rows carry, profile it, fit the model on the train side, save it and score the holdout.
 
     Report: rows_train, rows_holdout, rows_unseen (holdout rows with a
     category the training rows lack), and RMSE and R² on the scored holdout.
     """
-    tagged = split_clean(clean, seed)
+    tagged = split_clean(clean)
     split = _materialize(
         spark,
         tagged.select(*(c for c in ("_id",) if c in tagged.columns), *CLEAN_COLUMNS, "side"),

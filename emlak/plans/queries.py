@@ -3,9 +3,9 @@
 `base_dir` is a folder holding the input tables as `<name>.parquet`
 (listings_raw, listing_csv_lines, quote_requests, model_scores). Outputs that
 several reports share — the clean table, the fitted price models — are
-written once per session into the session's work folder and reused by later
-calls, the way the cleaning, training and scoring programs hand files to each
-other.
+written into the session's work folder and reused by later calls until the
+input files change, the way the cleaning, training and scoring programs hand
+files to each other. A result stays readable whatever runs after it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from emlak.operators import quoting as Q
 from emlak.operators import reports as R
 from emlak.operators.metrics import regression_metrics
 from emlak.operators.model import fit_price_model, known_categories, score, spread, tree_summary
-from emlak.operators.splits import HOLDOUT, TRAIN, with_keyed_side
+from emlak.operators.splits import DRAW_COLUMN, HOLDOUT, TRAIN, with_draw, with_keyed_side
 from emlak.plans import jobs
 from emlak.sources.csv_files import CLEAN_SCHEMA, read_csv, read_labelled_csv, write_csv
 from emlak.sources.models import load_model, save_model
@@ -33,7 +33,10 @@ from emlak.sources.tables import (
     MODEL_SCORES,
     QUOTE_REQUESTS,
     dataset_folder,
-    path_exists,
+    fresh_folder,
+    input_version,
+    is_complete,
+    mark_complete,
     read_table,
     table_glob,
 )
@@ -53,10 +56,11 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_outputs(spark: SparkSession, base_dir: str) -> jobs.CleanOutputs:
-    """The clean job's outputs for this input folder, running the job on first use."""
-    out = dataset_folder(spark, base_dir, "clean_job")
-    if not path_exists(spark, f"{out}/district_report/_SUCCESS"):
-        return jobs.run_clean_job(spark, _raw(spark, base_dir), out)
+    """The clean job's tables for this folder's listings, running the job when they are new or have changed."""
+    out = dataset_folder(spark, base_dir, "clean_job", input_version(spark, base_dir, LISTINGS_RAW))
+    if not is_complete(spark, out):
+        jobs.run_clean_job(spark, with_draw(_raw(spark, base_dir)), out, keep=("_id", DRAW_COLUMN), export=False)
+        mark_complete(spark, out)
     return jobs.CleanOutputs(
         spark.read.parquet(f"{out}/clean"),
         spark.read.parquet(f"{out}/layout_report"),
@@ -65,16 +69,34 @@ def clean_outputs(spark: SparkSession, base_dir: str) -> jobs.CleanOutputs:
     )
 
 
+def clean_export(spark: SparkSession, base_dir: str) -> str:
+    """The folder of the clean table's one-file CSV export, written when it isn't there yet."""
+    outputs = clean_outputs(spark, base_dir)
+    if not is_complete(spark, outputs.csv_path):
+        write_csv(outputs.clean.select(*CLEAN_COLUMNS), outputs.csv_path)
+        mark_complete(spark, outputs.csv_path)
+    return outputs.csv_path
+
+
+def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clean_outputs(spark, base_dir).clean.select(*CLEAN_COLUMNS)
+
+
 def _clean_with_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_outputs(spark, base_dir).clean.select("_id", *CLEAN_COLUMNS)
 
 
+def _clean_with_draw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clean_outputs(spark, base_dir).clean.select("_id", *CLEAN_COLUMNS, DRAW_COLUMN)
+
+
 def train_outputs(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame, DataFrame]:
-    """(model folder, report, split) of the price model trained on a seeded random split."""
-    out = dataset_folder(spark, base_dir, "train_job", MODEL_CONFIG.key())
-    if not path_exists(spark, f"{out}/report/_SUCCESS"):
-        result = jobs.run_train_job(spark, _clean_with_id(spark, base_dir), out, MODEL_CONFIG)
-        return f"{out}/model", result.report, result.split
+    """(model folder, report, split) of the price model trained on a seeded random split of the current listings."""
+    version = input_version(spark, base_dir, LISTINGS_RAW)
+    out = dataset_folder(spark, base_dir, "train_job", MODEL_CONFIG.key(), version)
+    if not is_complete(spark, out):
+        jobs.run_train_job(spark, _clean_with_draw(spark, base_dir), out, MODEL_CONFIG)
+        mark_complete(spark, out)
     return f"{out}/model", spark.read.parquet(f"{out}/report"), spark.read.parquet(f"{out}/split")
 
 
@@ -88,12 +110,14 @@ def _keyed_train(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keyed_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     """The price model fitted on the train side of the keyed split (fitted once per session)."""
-    path = dataset_folder(spark, base_dir, "keyed_model", MODEL_CONFIG.key())
-    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        return load_model(path)
+    version = input_version(spark, base_dir, LISTINGS_RAW)
+    out = dataset_folder(spark, base_dir, "keyed_model", MODEL_CONFIG.key(), version)
+    if is_complete(spark, out):
+        return load_model(f"{out}/model")
     train = C.labelled(_keyed_train(spark, base_dir).select(*CLEAN_COLUMNS))
     model = fit_price_model(train, MODEL_CONFIG)
-    save_model(model, path)
+    save_model(model, f"{out}/model")
+    mark_complete(spark, out)
     return model
 
 
@@ -214,7 +238,8 @@ def filter_area_below(spark, base_dir):
 
 def clean_listings(spark, base_dir):
     """The clean training table (runs the clean job with its reports and CSV export)."""
-    return clean_outputs(spark, base_dir).clean.select(*CLEAN_COLUMNS)
+    clean_export(spark, base_dir)
+    return _clean(spark, base_dir)
 
 
 def valid_district_support(spark, base_dir):
@@ -224,7 +249,7 @@ def valid_district_support(spark, base_dir):
 
 def district_counts(spark, base_dir):
     """Clean listings per district."""
-    return R.district_counts(clean_listings(spark, base_dir))
+    return R.district_counts(_clean(spark, base_dir))
 
 
 def room_layout_counts(spark, base_dir):
@@ -239,12 +264,12 @@ def room_layout_report(spark, base_dir):
 
 def category_cardinality(spark, base_dir):
     """Distinct layouts of the layout report and distinct districts of the clean table."""
-    return R.category_cardinality(_after_first_steps(spark, base_dir), clean_listings(spark, base_dir))
+    return R.category_cardinality(_after_first_steps(spark, base_dir), _clean(spark, base_dir))
 
 
 def rename_price_to_label(spark, base_dir):
     """The clean table as the labelled training table."""
-    return C.labelled(clean_listings(spark, base_dir))
+    return C.labelled(_clean(spark, base_dir))
 
 
 def profile_labelled_listings(spark, base_dir):
@@ -254,19 +279,19 @@ def profile_labelled_listings(spark, base_dir):
 
 def preview_clean_rows(spark, base_dir):
     """Twenty clean rows, in no particular order."""
-    return R.preview(clean_listings(spark, base_dir), 20)
+    return R.preview(_clean(spark, base_dir), 20)
 
 
 def write_clean_listings_csv(spark, base_dir):
     """Write the clean table as one headed CSV file and return what the file holds."""
-    folder = dataset_folder(spark, base_dir, "csv_export")
-    write_csv(clean_listings(spark, base_dir), folder)
+    folder = fresh_folder(spark, base_dir, "csv_export")
+    write_csv(_clean(spark, base_dir), folder)
     return read_csv(spark, folder, CLEAN_SCHEMA)
 
 
 def read_clean_listings_csv(spark, base_dir):
     """The clean job's CSV export read back as the labelled table, columns bound by position."""
-    return read_labelled_csv(spark, clean_outputs(spark, base_dir).csv_path)
+    return read_labelled_csv(spark, clean_export(spark, base_dir))
 
 
 # ---------------------------------------------------------------- splits and features
@@ -279,7 +304,7 @@ def keyed_holdout_split(spark, base_dir):
 
 def random_holdout_split(spark, base_dir):
     """Clean rows with their id, on a side drawn at random with seed 1234."""
-    return jobs.split_clean(_clean_with_id(spark, base_dir))
+    return jobs.split_clean(_clean_with_draw(spark, base_dir))
 
 
 def index_categories(spark, base_dir):
@@ -323,7 +348,7 @@ def fit_valuation_model(spark, base_dir):
 def save_and_load_model(spark, base_dir):
     """Predictions of the keyed model before saving and after loading it back."""
     model = keyed_model(spark, base_dir)
-    path = dataset_folder(spark, base_dir, "save_and_load", MODEL_CONFIG.key())
+    path = fresh_folder(spark, base_dir, "save_and_load")
     save_model(model, path)
     loaded = load_model(path)
     before = _keyed_holdout_scored(spark, base_dir, model)
@@ -340,7 +365,7 @@ def train_price_model(spark, base_dir):
 def evaluate_price_model(spark, base_dir):
     """Load the saved model and report RMSE, MSE, R² and MAE on its own holdout."""
     model_path, _, split = train_outputs(spark, base_dir)
-    out = dataset_folder(spark, base_dir, "evaluate_job", MODEL_CONFIG.key())
+    out = fresh_folder(spark, base_dir, "evaluate_job")
     return jobs.run_evaluate_job(spark, model_path, split, out).metrics
 
 
@@ -381,7 +406,7 @@ def check_room_domain(spark, base_dir):
 
 def validate_quote_requests(spark, base_dir):
     """Normalised requests with their validation status."""
-    return Q.validate_requests(_requests(spark, base_dir), clean_listings(spark, base_dir))
+    return Q.validate_requests(_requests(spark, base_dir), _clean(spark, base_dir))
 
 
 def quote_status_counts(spark, base_dir):
@@ -397,7 +422,7 @@ def unknown_request_places(spark, base_dir):
 def predict_requests(spark, base_dir):
     """Predicted prices of the valid requests, from the saved model."""
     model = load_model(train_outputs(spark, base_dir)[0])
-    out = dataset_folder(spark, base_dir, "predict_job", MODEL_CONFIG.key())
+    out = fresh_folder(spark, base_dir, "predict_job")
     validated = validate_quote_requests(spark, base_dir)
     validated.write.mode("overwrite").parquet(f"{out}/validated")
     return Q.predict_requests(model, spread(spark.read.parquet(f"{out}/validated")))
@@ -406,8 +431,8 @@ def predict_requests(spark, base_dir):
 def quote_requests(spark, base_dir):
     """Quotes for every request: status, prediction, whole-thousand price and quote text."""
     model_path = train_outputs(spark, base_dir)[0]
-    out = dataset_folder(spark, base_dir, "quote_job", MODEL_CONFIG.key())
-    return jobs.run_quote_job(spark, model_path, _requests(spark, base_dir), clean_listings(spark, base_dir), out)
+    out = fresh_folder(spark, base_dir, "quote_job")
+    return jobs.run_quote_job(spark, model_path, _requests(spark, base_dir), _clean(spark, base_dir), out)
 
 
 # ---------------------------------------------------------------- logged model scores
@@ -469,19 +494,19 @@ def random_scored_rows(spark, base_dir):
 def ingest_listing_csv(spark, base_dir):
     """Export lines parsed into typed raw listings; malformed lines go to a quarantine table."""
     lines = read_table(spark, base_dir, LISTING_CSV_LINES)
-    return jobs.run_ingest_job(spark, lines, dataset_folder(spark, base_dir, "ingest_job")).rows
+    return jobs.run_ingest_job(spark, lines, fresh_folder(spark, base_dir, "ingest_job")).rows
 
 
 def quarantine_listing_exports(spark, base_dir):
     """Malformed export lines set aside by the ingest job, with the first check each one failed."""
     lines = read_table(spark, base_dir, LISTING_CSV_LINES)
-    return jobs.run_ingest_job(spark, lines, dataset_folder(spark, base_dir, "ingest_job")).quarantine
+    return jobs.run_ingest_job(spark, lines, fresh_folder(spark, base_dir, "ingest_job")).quarantine
 
 
 def clean_listing_exports(spark, base_dir):
     """The clean table built from CSV export files instead of the scraped captures."""
     rows = ingest_listing_csv(spark, base_dir).drop("file_name", "line_no")
-    out = dataset_folder(spark, base_dir, "clean_exports_job")
+    out = fresh_folder(spark, base_dir, "clean_exports_job")
     return jobs.run_clean_job(spark, rows, out, keep=()).clean.select(*CLEAN_COLUMNS)
 
 
@@ -525,7 +550,7 @@ def stream_quote_requests(spark, base_dir):
     """Quotes for every request that has arrived, each request id quoted once."""
     model_path = train_outputs(spark, base_dir)[0]
     out = _stream_dir(spark, base_dir, "quote_requests")
-    clean = clean_listings(spark, base_dir)
+    clean = _clean(spark, base_dir)
     return stream_quotes.run_quote_stream(spark, table_glob(base_dir, QUOTE_REQUESTS), model_path, clean, out)
 
 

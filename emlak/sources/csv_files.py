@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from emlak.config import LABELLED_COLUMNS
@@ -45,15 +46,28 @@ LABELLED_SCHEMA = StructType(
 )
 
 
+def _written(name: str) -> Column:
+    """A field as the one-file export writes it: nothing for a missing value, quoted where reading needs it."""
+    text = F.col(f"`{name}`").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    # Commas, quotes, line breaks, white space at either end, and the empty text.
+    return F.coalesce(F.when(text.rlike(r'[",\r\n]|\A[\s\x{A0}]|[\s\x{A0}]\z|\A\z'), quoted).otherwise(text), F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Replace the folder's contents with the rows as headed CSV.
 
     With `single_file` the last stage runs as one task, which is what a
     one-file export needs; everything before it stays parallel because the
-    rows are shuffled into one partition rather than coalesced.
+    rows are shuffled into one partition rather than coalesced. Such a file
+    also has fields with outer white space in quotes.
     """
-    out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS, **_WRITE_ONLY).csv(path)
+    if not single_file:
+        df.write.mode("overwrite").options(**_CSV_OPTIONS, **_WRITE_ONLY).csv(path)
+        return
+    header = df.sparkSession.createDataFrame([(0, ",".join(df.columns))], "place int, line string")
+    lines = df.select(F.lit(1).alias("place"), F.concat_ws(",", *map(_written, df.columns)).alias("line"))
+    header.union(lines).repartition(1).sortWithinPartitions("place").select("line").write.mode("overwrite").text(path)
 
 
 def read_csv(

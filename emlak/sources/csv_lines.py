@@ -29,8 +29,6 @@ PARSED_FIELDS = ("_id", "m2", "oda", "il", "ilce", "fiyat", "binaYasi", "metreKa
 # Possessive quantifiers keep long pasted descriptions from deep regex backtracking.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-# A comma outside quotes: an even number of quotes follows it up to the line end.
-_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 _BOM = "\ufeff"  # byte-order mark
 
 REASON_QUOTE = "unbalanced_or_misplaced_quote"
@@ -40,7 +38,8 @@ REASON_HEADER = "missing_header"
 
 def split_fields(line) -> Column:
     """Fields of a well-formed line, unquoted, with doubled quotes undone; empty fields become null."""
-    parts = F.split(line, _SEPARATOR, -1)
+    # With a comma put first, every field is a comma and what follows it: one pass from left to right.
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), F.lit(1))
 
     def unquote(f: Column) -> Column:
         inner = F.regexp_replace(F.regexp_extract(f, r'(?s)\A"(.*)"\z', 1), '""', '"')

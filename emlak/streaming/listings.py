@@ -144,7 +144,9 @@ class CleanListingsBatch:
             pending_before = latest_batch_below(spark, self.pending_dir, batch_id) is not None
             buckets = [r.bucket for r in crossing.select(district_bucket(key).alias("bucket")).distinct().collect()]
             if pending_before and buckets:
-                parked = spark.read.parquet(self.pending_dir).filter(
+                # Declared, since batches that parked nothing leave no file to read a schema from.
+                schema = rows.select(*CLEAN_COLUMNS).schema.add("batch_id", "long").add("bucket", "integer")
+                parked = spark.read.schema(schema).parquet(self.pending_dir).filter(
                     (F.col("batch_id") < F.lit(batch_id)) & F.col("bucket").isin(*buckets)
                 )
                 released = parked.join(crossing, on=key, how="left_semi").select(*CLEAN_COLUMNS)

@@ -91,8 +91,8 @@ def test_fixed_boost_partitions_fit_the_same_kind_of_model(keyed):
 def test_boosting_partitions_follow_rows_and_cores():
     from emlak.operators.model import boosting_partitions
 
-    assert boosting_partitions(0, 8) == 1
-    assert boosting_partitions(9_474, 8) == 1
-    assert boosting_partitions(40_000, 8) == 3
-    assert boosting_partitions(137_000, 8) == 8
-    assert boosting_partitions(137_000_000, 8000) == 8000
+    assert boosting_partitions(0) == 1
+    assert boosting_partitions(9_474) == 1
+    assert boosting_partitions(40_000) == 3
+    assert boosting_partitions(137_000) == 8
+    assert boosting_partitions(13_700_000) == 762

@@ -7,7 +7,7 @@ import math
 import os
 
 from emlak.operators import cleaning as C
-from emlak.operators.splits import with_draw, with_keyed_side, with_random_side
+from emlak.operators.splits import DRAW_COLUMN, with_draw, with_keyed_side, with_random_side
 
 
 def python_side(key):
@@ -27,12 +27,21 @@ def test_keyed_side_matches_the_hash_rule(spark):
 
 def test_random_split_is_repeatable_and_near_its_weights(spark, data_dir):
     raw = spark.read.parquet(os.path.join(data_dir, "sf0.01", "listings_raw.parquet"))
-    clean = C.clean_listings(raw, keep=("_id",))
-    first = with_random_side(with_draw(clean))
-    again = with_random_side(with_draw(clean))
-    a = sorted(tuple(r) for r in first.collect())
-    b = sorted(tuple(r) for r in again.collect())
-    assert a == b
+
+
+    def split():
+        clean = C.clean_listings(with_draw(raw), keep=("_id", DRAW_COLUMN))
+        return sorted(tuple(r) for r in with_random_side(clean).collect())
+
+    a = split()
+    broadcast, size = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(broadcast, "-1")
+    spark.conf.set(size, "100k")
+    try:
+        assert split() == a
+    finally:
+        spark.conf.unset(broadcast)
+        spark.conf.unset(size)
     n = len(a)
     share = sum(1 for r in a if r[-1] == "holdout") / n
     assert abs(share - 0.1) <= 3 * math.sqrt(0.09 / n) + 1 / n
