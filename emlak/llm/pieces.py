@@ -11,7 +11,7 @@ from functools import lru_cache
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: Distinct pre-tokens that a worker process remembers before it starts anew.
-REMEMBERED = 900_000
+REMEMBERED = 800_000
 #: Characters of text split into pre-tokens at a time.
 BLOCK_CHARS = 2_000_000
 

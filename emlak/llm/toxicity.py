@@ -54,6 +54,8 @@ _MONEY = re.compile(r"\$(?=\w)")
 _AT = re.compile(r"@(?=\w)")
 
 SHORTEST_BEGINNING = 4
+#: Terms that a task counts before it hands them on.
+COUNTED_TERMS = 200_000
 LEAST_SUPPORT = 5
 LEAST_WEIGHT = 2.5
 
@@ -77,7 +79,7 @@ class ToxicityModel:
 
     lexicon: tuple[tuple[str, float], ...]
     exceptions: tuple[str, ...] = EXCEPTIONS
-    logistic: tuple[float, float, float] = (1.0, 1.0, -6.0)
+    logistic: tuple[float, float, float] = (1.0, 1.0, -4.0)
 
 
 @lru_cache(maxsize=4)
@@ -126,24 +128,23 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term, the toxic and the other texts of this partition that hold it."""
+    """For each term, the toxic and the other texts that hold it; a term may come again, to be added up."""
+
+    def taken(toxic: int, counts: Counter) -> pa.RecordBatch:
+        columns = [pa.array(list(counts), pa.string()), pa.array([toxic] * len(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())]
+        counts.clear()
+        return pa.RecordBatch.from_arrays(columns, names=["term", "toxic", "n"])
+
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
             words = {w for w in fold(text).split() if len(w) >= SHORTEST_BEGINNING}
             terms = {w[:k] for w in words for k in range(SHORTEST_BEGINNING, len(w) + 1)}
             counts[toxic].update(terms | {f"{w} " for w in words})
+            if len(counts[toxic]) > COUNTED_TERMS:
+                yield taken(toxic, counts[toxic])
     for toxic in (0, 1):
-        terms = list(counts[toxic])
-        for at in range(0, len(terms), 100_000):
-            block = terms[at : at + 100_000]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "term": pa.array(block, pa.string()),
-                    "toxic": pa.array([toxic] * len(block), pa.int32()),
-                    "n": pa.array([counts[toxic][t] for t in block], pa.int64()),
-                }
-            )
+        yield taken(toxic, counts[toxic])
 
 
 def choose_terms(counts: dict[str, tuple[float, int]]) -> dict[str, float]:
