@@ -19,6 +19,7 @@ from emlak.functions import numbers as N
 from emlak.functions.text import compound_key
 from emlak.operators import cleaning as C
 from emlak.operators import features as FT
+from emlak.operators import history as H
 from emlak.operators import quoting as Q
 from emlak.operators import reports as R
 from emlak.operators.metrics import regression_metrics
@@ -31,6 +32,7 @@ from emlak.sources.tables import (
     LISTING_CSV_LINES,
     LISTINGS_RAW,
     MODEL_SCORES,
+    QUOTE_LOG,
     QUOTE_REQUESTS,
     dataset_folder,
     fresh_folder,
@@ -376,6 +378,32 @@ def score_clean_listings(spark, base_dir):
     return score(model, spread(lab.filter(known_categories(model))))
 
 
+def holdout_preview(spark, base_dir):
+    """The trained model's holdout rows with label and prediction, ordered by place, layout, area and label."""
+    model_path, _, split = train_outputs(spark, base_dir)
+    holdout = C.labelled(split.filter(F.col("side") == HOLDOUT).select(*CLEAN_COLUMNS))
+    scored = jobs.holdout_scores(load_model(model_path), holdout)
+    return scored.orderBy("il", "ilce", "oda", "m2", "label")
+
+
+# ---------------------------------------------------------------- prices over time
+
+
+def latest_listing_captures(spark, base_dir):
+    """One row per listing id: its latest capture."""
+    return H.latest_captures(_raw(spark, base_dir))
+
+
+def monthly_district_prices(spark, base_dir):
+    """Listings and median prices by district and month of posting, each listing counted once."""
+    return H.monthly_prices(latest_listing_captures(spark, base_dir))
+
+
+def quote_price_changes(spark, base_dir):
+    """Prices that two model versions gave the same request, and their difference."""
+    return H.version_price_changes(read_table(spark, base_dir, QUOTE_LOG))
+
+
 # ---------------------------------------------------------------- requests and quotes
 
 

@@ -13,6 +13,7 @@ LISTINGS_RAW = "listings_raw"
 LISTING_CSV_LINES = "listing_csv_lines"
 QUOTE_REQUESTS = "quote_requests"
 MODEL_SCORES = "model_scores"
+QUOTE_LOG = "quote_log"
 
 
 def table_path(base_dir: str, name: str) -> str:
