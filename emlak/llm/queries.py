@@ -84,7 +84,8 @@ def target_resemblance(spark: SparkSession, base_dir: str) -> DataFrame:
     good = read_table(spark, base_dir, "labels").where((F.col("quality") == 1) & _taught())
     marked = good.select("doc_id", F.lit(True).alias("good")).distinct()
     docs = _documents(spark, base_dir).select("doc_id", "text")
-    tables = lm_scoring.train(docs.join(marked, "doc_id", "left"), F.col("good"))
+    # Labels grow with the corpus, so they are never broadcast.
+    tables = lm_scoring.train(docs.join(marked.hint("shuffle_hash"), "doc_id", "left"), F.col("good"))
     return lm_scoring.with_losses(docs, tables, "losses").select("doc_id", "losses.*")
 
 
