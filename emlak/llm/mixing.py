@@ -83,7 +83,8 @@ def _choose_blocks(target_of: dict[str, tuple[float, float]], seed: int):
             if words[i] <= rest:
                 extra[i] = 1
                 rest -= words[i]
-        return blocks[["source_key", "block"]].assign(copies=whole + extra)
+        # Blocks without words fit even a full target; they are repeated no more often than others.
+        return blocks[["source_key", "block"]].assign(copies=np.minimum(whole + extra, MOST_REPEATS))
 
     return run
 

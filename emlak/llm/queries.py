@@ -28,15 +28,11 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: the words that a mix of all sources at weights 5, 2, 1 takes from it."""
-    docs = _documents(spark, base_dir)
-    size = mixing.count_words(F.col("text"))
-    return mixing.with_mix(docs.select("doc_id", "text", "source"), "mix").select(
-        "doc_id",
-        size.alias("size"),
-        "mix.source_size",
-        "mix.target",
-        (size * F.size("mix.shards")).alias("taken"),
-        "source",
+    # Counted before the join with the mix, so that no text has to move for it.
+    size = mixing.count_words(F.col("text")).alias("size")
+    docs = _documents(spark, base_dir).select("doc_id", "text", "source", size)
+    return mixing.with_mix(docs, "mix").select(
+        "doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.size("mix.shards")).alias("taken"), "source"
     )
 
 
