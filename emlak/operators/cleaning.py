@@ -87,14 +87,13 @@ def group_counts(df: DataFrame, key: str, name: str = "count") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def attach_group_count(df: DataFrame, key: str = "ilce") -> DataFrame:
+def attach_group_count(df: DataFrame, key: str = "ilce", counts: DataFrame | None = None) -> DataFrame:
     """Append to each row the number of rows sharing its key; rows with a null key match nothing.
 
-    The counts are an aggregate with one row per key value, so the join's small
-    side is as large as the key's vocabulary; adaptive execution broadcasts it
-    when its measured size allows and the hot key never lands in one task.
+    `counts` is `group_counts(df, key)` as a written table: Spark then knows how
+    small it is and broadcasts it, so that rows of a frequent key stay where they are.
     """
-    counts = group_counts(df, key)
+    counts = group_counts(df, key) if counts is None else counts
     return df.join(counts, on=key, how="inner").select(*df.columns, "count")
 
 
@@ -104,10 +103,13 @@ def supported_keys(df: DataFrame, key: str = "ilce", min_count: int = DEFAULT_CL
 
 
 def filter_min_support(
-    df: DataFrame, key: str = "ilce", min_count: int = DEFAULT_CLEANING.min_support
+    df: DataFrame, key: str = "ilce", min_count: int = DEFAULT_CLEANING.min_support, keys: DataFrame | None = None
 ) -> DataFrame:
-    """Keep rows whose key value occurs in at least `min_count` rows (a semi-join on the counts)."""
-    keys = supported_keys(df, key, min_count).select(key)
+    """Keep rows whose key value occurs in at least `min_count` rows (a semi-join on the counts).
+
+    `keys` is `supported_keys(df, key, min_count)` as a written table; see `attach_group_count`.
+    """
+    keys = (supported_keys(df, key, min_count) if keys is None else keys).select(key)
     return df.join(keys, on=key, how="left_semi").select(*df.columns)
 
 

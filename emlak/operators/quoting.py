@@ -13,6 +13,8 @@ second scan and no join back by request id.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,11 +59,18 @@ def build_request_table(requests: DataFrame) -> DataFrame:
     return parse_request_area(distinct_requests(requests)).select("request_id", "m2", *REQUEST_TEXT)
 
 
-def place_vocabulary(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+class Places(NamedTuple):
+    """The known provinces (il, il_known) and districts (ilce, ilce_known)."""
+
+    provinces: DataFrame
+    districts: DataFrame
+
+
+def place_vocabulary(clean: DataFrame) -> Places:
     """Distinct provinces and districts of the clean table, each with a `known` flag."""
     provinces = clean.select("il").distinct().withColumn("il_known", F.lit(True))
     districts = clean.select("ilce").distinct().withColumn("ilce_known", F.lit(True))
-    return provinces, districts
+    return Places(provinces, districts)
 
 
 def request_status() -> Column:
@@ -76,19 +85,19 @@ def request_status() -> Column:
 
 
 def validate_requests(
-    requests: DataFrame, clean: DataFrame, central: str = CENTRAL_DISTRICT, deduplicate: bool = True
+    requests: DataFrame, known: DataFrame | Places, central: str = CENTRAL_DISTRICT, deduplicate: bool = True
 ) -> DataFrame:
     """(request_id, m2, oda, il, ilce, status), one row per request id, normalised text kept for every status.
 
-    The province and district vocabularies are aggregates of the clean table
-    (a few hundred rows), joined by name; adaptive execution broadcasts them
-    at run time, so the request side is not shuffled for these joins. Pass
-    `deduplicate=False` when the requests are already one per id.
+    `known` is the clean table or its place lists. Give the lists as written
+    tables where there are many requests: Spark then knows how small they are and
+    broadcasts them, instead of shuffling all requests of a large province into
+    one task. Pass `deduplicate=False` when the requests are already one per id.
     """
     reqs = distinct_requests(requests) if deduplicate else requests
     reqs = normalize_request_text(parse_request_area(reqs))
     reqs = reqs.withColumn("ilce", qualify_central("ilce", "il", central))
-    provinces, districts = place_vocabulary(clean)
+    provinces, districts = known if isinstance(known, Places) else place_vocabulary(known)
     joined = reqs.join(provinces, on="il", how="left").join(districts, on="ilce", how="left")
     return joined.select("request_id", "m2", "oda", "il", "ilce", request_status().alias("status"))
 
@@ -149,11 +158,12 @@ def _score_masked(model: PipelineModel, validated: DataFrame) -> DataFrame:
 
 
 def predict_requests(model: PipelineModel, validated: DataFrame) -> DataFrame:
-    """Predicted price of every 'ok' request, with its normalised inputs."""
+    """Predicted price of every 'ok' request, with its normalised inputs.
+
+    The price is null where no training row had the request's layout, province or district.
+    """
     ok = validated.filter(F.col("status") == F.lit(STATUS_OK))
-    return _score_masked(model, ok).filter(F.col("prediction").isNotNull()).select(
-        "request_id", "m2", "oda", "il", "ilce", "prediction"
-    )
+    return _score_masked(model, ok).select("request_id", "m2", "oda", "il", "ilce", "prediction")
 
 
 def quote_requests(model: PipelineModel, validated: DataFrame) -> DataFrame:

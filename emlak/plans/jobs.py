@@ -26,21 +26,13 @@ from emlak.operators.cleaning import (
 )
 from emlak.operators.metrics import regression_metrics
 from emlak.operators.model import fit_price_model, known_categories, score, spread
-from emlak.operators.quoting import quote_requests, validate_requests
+from emlak.operators.quoting import Places, place_vocabulary, quote_requests, validate_requests
 from emlak.operators.reports import district_report, preview, profile, random_rows, room_report
 from emlak.operators.splits import HOLDOUT, TRAIN, with_random_side
 from emlak.sources.csv_files import write_csv
-from emlak.sources.csv_lines import parse_lines, parsed_rows, quarantine
+from emlak.sources.csv_lines import headers, parse_lines, parsed_rows, quarantine
 from emlak.sources.models import load_model, save_model
-
-
-def _materialize(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    # With the schema given, a table without rows, which may have no file, reads back too.
-    return spark.read.schema(df.schema).parquet(path)
+from emlak.sources.tables import written
 
 
 @dataclass
@@ -67,16 +59,15 @@ def run_clean_job(
     `keep` columns (the listing id by default) ride along in the parquet table
     but not in the CSV export.
     """
-    staged = _materialize(spark, row_rules(raw, config, keep), f"{out_dir}/stage")
+    staged = written(row_rules(raw, config, keep), f"{out_dir}/stage")
     layout = room_report(staged)
     priced = filter_below(staged, "fiyat", config.price_bound)
     # Read back, the counts have a known size, so Spark can broadcast them instead of shuffling all rows.
-    supported = _materialize(
-        spark, supported_keys(priced, config.support_key, config.min_support), f"{out_dir}/supported"
+    supported = written(supported_keys(priced, config.support_key, config.min_support), f"{out_dir}/supported"
     )
-    clean = _materialize(spark, priced.join(supported, config.support_key, "left_semi").select(priced.columns), f"{out_dir}/clean")
-    layout = _materialize(spark, layout, f"{out_dir}/layout_report")
-    districts = _materialize(spark, district_report(clean, config.support_key), f"{out_dir}/district_report")
+    clean = written(priced.join(supported, config.support_key, "left_semi").select(priced.columns), f"{out_dir}/clean")
+    layout = written(layout, f"{out_dir}/layout_report")
+    districts = written(district_report(clean, config.support_key), f"{out_dir}/district_report")
     csv_path = f"{out_dir}/clean_csv"
     if export:
         write_csv(project(clean, CLEAN_COLUMNS), csv_path)
@@ -95,12 +86,12 @@ def run_ingest_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> Inges
     The parsed lines are written in one pass, partitioned by outcome, so the
     raw-listing table and the quarantine are two partitions of one write.
     """
-    parsed = parse_lines(lines).withColumn(
+    parsed = parse_lines(lines, written(headers(lines), f"{out_dir}/headers")).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantined"))
     )
-    written = _materialize(spark, parsed, f"{out_dir}/lines", ("outcome",))
-    rows = parsed_rows(written.filter(F.col("outcome") == "parsed"))
-    bad = quarantine(written.filter(F.col("outcome") == "quarantined"))
+    done = written(parsed, f"{out_dir}/lines", ("outcome",))
+    rows = parsed_rows(done.filter(F.col("outcome") == "parsed"))
+    bad = quarantine(done.filter(F.col("outcome") == "quarantined"))
     return IngestOutputs(rows, bad)
 
 
@@ -139,22 +130,21 @@ def run_train_job(
     category the training rows lack), and RMSE and R² on the scored holdout.
     """
     tagged = split_clean(clean)
-    split = _materialize(
-        spark,
+    split = written(
         tagged.select(*(c for c in ("_id",) if c in tagged.columns), *CLEAN_COLUMNS, "side"),
         f"{out_dir}/split",
         ("side",),
     )
     lab = labelled(split.select(*CLEAN_COLUMNS))
-    prof = _materialize(spark, profile(lab), f"{out_dir}/profile")
+    prof = written(profile(lab), f"{out_dir}/profile")
 
     train = labelled(split.filter(F.col("side") == TRAIN).select(*CLEAN_COLUMNS))
     model = fit_price_model(train, config)
     save_model(model, f"{out_dir}/model")
 
     holdout = labelled(split.filter(F.col("side") == HOLDOUT).select(*CLEAN_COLUMNS))
-    scored = _materialize(spark, holdout_scores(model, holdout), f"{out_dir}/holdout_scored")
-    peek = _materialize(spark, preview(scored, 20), f"{out_dir}/holdout_preview")
+    scored = written(holdout_scores(model, holdout), f"{out_dir}/holdout_scored")
+    peek = written(preview(scored, 20), f"{out_dir}/holdout_preview")
 
     counts = split.agg(
         F.count(F.when(F.col("side") == TRAIN, 1)).alias("rows_train"),
@@ -165,7 +155,7 @@ def run_train_job(
     report = counts.unionByName(quality, allowMissingColumns=True).agg(
         *[F.max(c).alias(c) for c in ("rows_train", "rows_holdout", "rows_unseen", "rmse", "r2")]
     )
-    report = _materialize(spark, report, f"{out_dir}/report")
+    report = written(report, f"{out_dir}/report")
     return TrainOutputs(model, report, split, prof, peek)
 
 
@@ -188,15 +178,21 @@ def run_evaluate_job(
     """
     model = load_model(model_path)
     holdout = labelled(split.filter(F.col("side") == HOLDOUT).select(*CLEAN_COLUMNS))
-    scored = _materialize(spark, holdout_scores(model, holdout), f"{out_dir}/holdout_scored")
-    peek = _materialize(spark, preview(scored, 20), f"{out_dir}/preview")
-    peek_random = _materialize(spark, random_rows(scored, 30, seed), f"{out_dir}/random_preview")
+    scored = written(holdout_scores(model, holdout), f"{out_dir}/holdout_scored")
+    peek = written(preview(scored, 20), f"{out_dir}/preview")
+    peek_random = written(random_rows(scored, 30, seed), f"{out_dir}/random_preview")
     unseen = holdout.agg(F.count(F.when(~known_categories(model), 1)).alias("rows_unseen"))
     quality = regression_metrics(scored).drop("rows_invalid")
     metrics = unseen.unionByName(quality, allowMissingColumns=True).agg(
         *[F.max(c).alias(c) for c in ("rows_scored", "rows_unseen", "rmse", "mse", "r2", "mae")]
     )
-    return EvaluateOutputs(_materialize(spark, metrics, f"{out_dir}/metrics"), peek, peek_random)
+    return EvaluateOutputs(written(metrics, f"{out_dir}/metrics"), peek, peek_random)
+
+
+def written_places(clean: DataFrame, out_dir: str) -> Places:
+    """The place lists of the clean table as written tables, so small that Spark can broadcast them."""
+    places = place_vocabulary(clean)
+    return Places(written(places.provinces, f"{out_dir}/provinces"), written(places.districts, f"{out_dir}/districts"))
 
 
 def run_quote_job(
@@ -209,6 +205,6 @@ def run_quote_job(
     deduplication and the vocabulary joins.
     """
     model = load_model(model_path)
-    validated = _materialize(spark, validate_requests(requests, clean), f"{out_dir}/validated")
+    validated = written(validate_requests(requests, written_places(clean, out_dir)), f"{out_dir}/validated")
     quotes = quote_requests(model, spread(validated))
-    return _materialize(spark, quotes, f"{out_dir}/quotes")
+    return written(quotes, f"{out_dir}/quotes")

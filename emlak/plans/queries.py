@@ -41,6 +41,7 @@ from emlak.sources.tables import (
     mark_complete,
     read_table,
     table_glob,
+    written,
 )
 from emlak.streaming import exports as stream_exports
 from emlak.streaming import listings as stream_listings
@@ -190,12 +191,15 @@ def compound_district_key(spark, base_dir):
 def attach_district_count(spark, base_dir):
     """Listings with the number of listings sharing their exact district text."""
     df = C.project(_raw(spark, base_dir), CLEAN_COLUMNS)
-    return C.attach_group_count(df, "ilce")
+    counts = written(C.group_counts(df, "ilce"), fresh_folder(spark, base_dir, "district_counts"))
+    return C.attach_group_count(df, "ilce", counts)
 
 
 def filter_district_support(spark, base_dir):
     """Raw listings whose exact district text has at least 50 listings."""
-    return C.filter_min_support(_raw(spark, base_dir), "ilce", C.DEFAULT_CLEANING.min_support)
+    raw, least = _raw(spark, base_dir), C.DEFAULT_CLEANING.min_support
+    keys = written(C.supported_keys(raw, "ilce", least), fresh_folder(spark, base_dir, "supported_districts"))
+    return C.filter_min_support(raw, "ilce", least, keys)
 
 
 # ---------------------------------------------------------------- area-text and age reports
@@ -434,7 +438,8 @@ def check_room_domain(spark, base_dir):
 
 def validate_quote_requests(spark, base_dir):
     """Normalised requests with their validation status."""
-    return Q.validate_requests(_requests(spark, base_dir), _clean(spark, base_dir))
+    places = jobs.written_places(_clean(spark, base_dir), fresh_folder(spark, base_dir, "places"))
+    return Q.validate_requests(_requests(spark, base_dir), places)
 
 
 def quote_status_counts(spark, base_dir):
@@ -451,9 +456,8 @@ def predict_requests(spark, base_dir):
     """Predicted prices of the valid requests, from the saved model."""
     model = load_model(train_outputs(spark, base_dir)[0])
     out = fresh_folder(spark, base_dir, "predict_job")
-    validated = validate_quote_requests(spark, base_dir)
-    validated.write.mode("overwrite").parquet(f"{out}/validated")
-    return Q.predict_requests(model, spread(spark.read.parquet(f"{out}/validated")))
+    validated = written(validate_quote_requests(spark, base_dir), f"{out}/validated")
+    return Q.predict_requests(model, spread(validated))
 
 
 def quote_requests(spark, base_dir):

@@ -4,8 +4,8 @@ An export table has (file_name, line_no, line). Line 1 of each file is its
 header; columns are bound by header name, so files may order them
 differently. Parsing is a handful of built-in expressions over each line plus
 one join of every line to its file's header. The header table has one row per
-file, so the join's small side grows with the number of files, not lines, and
-adaptive execution broadcasts it when its measured size allows.
+file. Write it first where there are many lines, so that Spark knows its size and
+can broadcast it.
 
 A line is malformed when a quote never closes or stands where it may not, when
 its field count differs from its header's, or when a number column holds
@@ -56,14 +56,15 @@ def headers(lines: DataFrame) -> DataFrame:
     return first.select("file_name", split_fields(text).alias("header"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFrame:
     """Every data line with its parsed fields and a `reason` (null for a well-formed line).
 
     Blank lines and headers are left out. Columns: file_name, line_no, line,
-    the eight listing fields typed as in the raw table, and reason.
+    the eight listing fields typed as in the raw table, and reason. `file_headers`
+    is the result of `headers(lines)` where the caller has it already.
     """
     data = lines.filter((F.col("line_no") > F.lit(1)) & (F.col("line") != F.lit("")))
-    joined = data.join(headers(lines), on="file_name", how="left")
+    joined = data.join(headers(lines) if file_headers is None else file_headers, on="file_name", how="left")
 
     fields = split_fields(F.col("line"))
     header = F.col("header")

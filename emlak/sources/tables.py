@@ -34,6 +34,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def written(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """`df` written to `path` and read back: later steps start from its files, and Spark knows its size."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    # With the schema given, a table without rows, which may have no file, reads back too.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder where jobs write tables, models and checkpoints.
 
