@@ -91,8 +91,7 @@ class ModelConfig:
     # Boosting cuts the lineage of its residuals every this many trees when a checkpoint folder is set.
     checkpoint_interval: int = 10
     # Partitions of the training rows while boosting. Every partition ships one histogram set
-    # (features x bins x nodes) per tree level. None gives one partition per 16k rows, at most
-    # one per core; large runs may fix it, for example to one partition per million rows.
+    # (features x bins x nodes) per tree level. None gives one partition per 18,000 rows.
     boost_partitions: int | None = None
 
     def key(self) -> str:
@@ -101,3 +100,12 @@ class ModelConfig:
             f"s{self.step_size}-sub{self.subsampling_rate}-seed{self.seed}"
             + (f"-p{self.boost_partitions}" if self.boost_partitions else "")
         )
+
+
+# Tuning: the share of the training rows that validates, and the settings to compare.
+VALIDATION_SHARE = 0.1
+TUNING_SETTINGS = (
+    ModelConfig(),
+    ModelConfig(max_iter=60, step_size=0.2),
+    ModelConfig(max_iter=60, max_depth=4, step_size=0.3),
+)

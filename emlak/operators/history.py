@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from emlak.config import CleaningConfig
+from emlak.config import CLEAN_COLUMNS, CleaningConfig
 from emlak.functions.numbers import truncate_price
 from emlak.operators.cleaning import DEFAULT_CLEANING, filter_below, row_rules
 
@@ -23,6 +24,48 @@ def latest_captures(raw: DataFrame) -> DataFrame:
     return rows.select("row.*")
 
 
+def price_history(raw: DataFrame) -> DataFrame:
+    """Per listing and stretch of captures with one price: the price, when it held and how it changed.
+
+    Of several prices at the same time, the lowest counts. Rows without an id or a price are
+    left out. A stretch lasts until the listing's next one begins; the last has no end.
+    """
+    times = raw.dropna(subset=["_id", "fiyat"]).groupBy("_id", "scraped_at").agg(F.min("fiyat").alias("fiyat"))
+    captures = Window.partitionBy("_id").orderBy("scraped_at")
+    changed = F.coalesce((F.col("fiyat") != F.lag("fiyat").over(captures)).cast("int"), F.lit(0))
+    stretches = (
+        times.repartition("_id")  # one shuffle serves both windows and the grouping between them
+        .withColumn("changed", changed)
+        .withColumn("stretch", F.sum("changed").over(captures))
+        .groupBy("_id", "stretch")
+        .agg(F.min("fiyat").alias("fiyat"), F.min("scraped_at").alias("valid_from"), F.count("*").alias("captures"))
+    )
+    order = Window.partitionBy("_id").orderBy("stretch")
+    return stretches.select(
+        "_id",
+        "fiyat",
+        "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"),
+        "captures",
+        (F.col("fiyat").cast("long") - F.lag("fiyat").over(order)).alias("change"),
+    )
+
+
+def priced_captures(captures: DataFrame, config: CleaningConfig = DEFAULT_CLEANING) -> DataFrame:
+    """Captures in clean form with their id, small districts included, without placeholder prices up to 1."""
+    rows = filter_below(row_rules(captures, config, keep=("_id",)), "fiyat", config.price_bound)
+    return rows.where(F.col("fiyat") > 1).select("_id", *CLEAN_COLUMNS)
+
+
+def underpriced(scored: DataFrame) -> DataFrame:
+    """Scored listings that ask less than their prediction, largest discount first."""
+    return (
+        scored.where(F.col("fiyat") < F.col("prediction"))
+        .withColumn("discount", 1 - F.col("fiyat") / F.col("prediction"))
+        .orderBy(F.desc("discount"), "_id")
+    )
+
+
 def _utc(time: str) -> Column:
     return F.to_utc_timestamp(F.col(time), F.current_timezone())
 

@@ -20,6 +20,7 @@ from emlak.config import KEYED_SPLIT_BUCKETS, KEYED_SPLIT_TRAIN_BELOW, SPLIT_SEE
 
 TRAIN = "train"
 HOLDOUT = "holdout"
+VALIDATION = "validation"
 DRAW_COLUMN = "_draw"
 
 

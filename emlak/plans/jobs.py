@@ -9,13 +9,22 @@ the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from emlak.config import CATEGORY_COLUMNS, CLEAN_COLUMNS, SPLIT_WEIGHTS, CleaningConfig, ModelConfig
+from emlak.config import (
+    CATEGORY_COLUMNS,
+    CLEAN_COLUMNS,
+    SPLIT_WEIGHTS,
+    TUNING_SETTINGS,
+    VALIDATION_SHARE,
+    CleaningConfig,
+    ModelConfig,
+)
 from emlak.operators.cleaning import (
     DEFAULT_CLEANING,
     filter_below,
@@ -28,8 +37,8 @@ from emlak.operators.metrics import regression_metrics
 from emlak.operators.model import fit_price_model, known_categories, score, spread
 from emlak.operators.quoting import Places, place_vocabulary, quote_requests, validate_requests
 from emlak.operators.reports import district_report, preview, profile, random_rows, room_report
-from emlak.operators.splits import HOLDOUT, TRAIN, with_random_side
-from emlak.sources.csv_files import write_csv
+from emlak.operators.splits import DRAW_COLUMN, HOLDOUT, TRAIN, VALIDATION, with_random_side
+from emlak.sources.csv_files import RAW_CSV_SCHEMA, read_csv_by_name, write_csv
 from emlak.sources.csv_lines import headers, parse_lines, parsed_rows, quarantine
 from emlak.sources.models import load_model, save_model
 from emlak.sources.tables import written
@@ -63,8 +72,7 @@ def run_clean_job(
     layout = room_report(staged)
     priced = filter_below(staged, "fiyat", config.price_bound)
     # Read back, the counts have a known size, so Spark can broadcast them instead of shuffling all rows.
-    supported = written(supported_keys(priced, config.support_key, config.min_support), f"{out_dir}/supported"
-    )
+    supported = written(supported_keys(priced, config.support_key, config.min_support), f"{out_dir}/supported")
     clean = written(priced.join(supported, config.support_key, "left_semi").select(priced.columns), f"{out_dir}/clean")
     layout = written(layout, f"{out_dir}/layout_report")
     districts = written(district_report(clean, config.support_key), f"{out_dir}/district_report")
@@ -74,6 +82,12 @@ def run_clean_job(
     return CleanOutputs(clean, layout, districts, csv_path)
 
 
+def run_clean_folder_job(spark: SparkSession, folder: str, out_dir: str) -> CleanOutputs:
+    """Clean the listings in a folder of headed CSV files, whose columns may come in any order."""
+    rows = read_csv_by_name(spark, folder, RAW_CSV_SCHEMA)
+    return run_clean_job(spark, rows, out_dir, keep=())
+
+
 @dataclass
 class IngestOutputs:
     rows: DataFrame
@@ -159,6 +173,48 @@ def run_train_job(
     return TrainOutputs(model, report, split, prof, peek)
 
 
+def run_tune_job(
+    spark: SparkSession, clean: DataFrame, out_dir: str, settings: Sequence[ModelConfig] = TUNING_SETTINGS
+) -> DataFrame:
+    """Fit every setting, choose the one with the lowest validation error, refit it and score the holdout once.
+
+    The rows' draw decides: `run_train_job` trains on the lowest 90%; here the upper tenth
+    of those validates and the rest is fitted. The holdout plays no part in the choice. The
+    refitted model is saved to `model` in the job's folder. One row per setting comes back.
+    """
+    train_share = SPLIT_WEIGHTS[0] / sum(SPLIT_WEIGHTS)
+    draw = F.col(DRAW_COLUMN)
+    part = F.when(draw >= train_share, HOLDOUT).when(draw >= train_share * (1 - VALIDATION_SHARE), VALIDATION).otherwise(TRAIN)
+    rows = written(clean.select(*CLEAN_COLUMNS, part.alias("part")), f"{out_dir}/parts", ("part",))
+
+    def of(*parts: str) -> DataFrame:
+        return labelled(rows.where(F.col("part").isin(*parts)))
+
+    def quality(model: PipelineModel, part: str) -> Row:
+        return regression_metrics(holdout_scores(model, of(part)), metrics=("rmse", "r2")).first()
+
+    tried = [(s, quality(fit_price_model(of(TRAIN), s), VALIDATION)) for s in settings]
+
+    def order(t: tuple[ModelConfig, Row]) -> tuple:
+        s, q = t
+        return (q.rmse is None, q.rmse, s.max_iter, s.max_depth, s.step_size, s.max_bins)
+
+    best = min(tried, key=order)[0]
+    model = fit_price_model(of(TRAIN, VALIDATION), best)
+    save_model(model, f"{out_dir}/model")
+    final = quality(model, HOLDOUT)
+    report = [
+        (s.max_iter, s.max_depth, s.step_size, s.max_bins, q.rows_scored, q.rmse, q.r2, s is best)
+        + ((final.rmse, final.r2) if s is best else (None, None))
+        for s, q in tried
+    ]
+    columns = (
+        "trees int, depth int, step double, bins int, rows_scored long, rmse double, r2 double, "
+        "chosen boolean, holdout_rmse double, holdout_r2 double"
+    )
+    return written(spark.createDataFrame(report, columns), f"{out_dir}/report")
+
+
 @dataclass
 class EvaluateOutputs:
     metrics: DataFrame

@@ -368,6 +368,11 @@ def train_price_model(spark, base_dir):
     return train_outputs(spark, base_dir)[1]
 
 
+def tune_price_model(spark, base_dir):
+    """Settings of the price model compared on validation rows; the best one refitted and tried on the holdout."""
+    return jobs.run_tune_job(spark, _clean_with_draw(spark, base_dir), fresh_folder(spark, base_dir, "tune_job"))
+
+
 def evaluate_price_model(spark, base_dir):
     """Load the saved model and report RMSE, MSE, R² and MAE on its own holdout."""
     model_path, _, split = train_outputs(spark, base_dir)
@@ -403,6 +408,19 @@ def monthly_district_prices(spark, base_dir):
     return H.monthly_prices(latest_listing_captures(spark, base_dir))
 
 
+def listing_price_history(spark, base_dir):
+    """Each listing's asking prices, from when until when, and each change."""
+    return H.price_history(_raw(spark, base_dir))
+
+
+def underpriced_listings(spark, base_dir):
+    """Listings that ask less than the saved model estimates, largest discount first."""
+    model = load_model(train_outputs(spark, base_dir)[0])
+    rows = H.priced_captures(latest_listing_captures(spark, base_dir)).where(known_categories(model))
+    rows = written(rows, fresh_folder(spark, base_dir, "priced_captures"))
+    return H.underpriced(score(model, spread(rows)))
+
+
 def quote_price_changes(spark, base_dir):
     """Prices that two model versions gave the same request, and their difference."""
     return H.version_price_changes(read_table(spark, base_dir, QUOTE_LOG))
@@ -542,6 +560,11 @@ def clean_listing_exports(spark, base_dir):
     return jobs.run_clean_job(spark, rows, out, keep=()).clean.select(*CLEAN_COLUMNS)
 
 
+def clean_csv_folder(spark, base_dir):
+    """The clean table built from a folder of headed CSV files; here `base_dir` is that folder."""
+    out = fresh_folder(spark, base_dir, "clean_folder_job")
+    return jobs.run_clean_folder_job(spark, base_dir, out).clean.select(*CLEAN_COLUMNS)
+
 
 # ---------------------------------------------------------------- streams
 #

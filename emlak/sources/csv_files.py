@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from emlak.config import LABELLED_COLUMNS
+from emlak.sources.csv_lines import split_fields
 
 # Quote with '"' and double inner quotes; keep outer white space byte for byte.
 _CSV_OPTIONS = {
@@ -35,6 +39,20 @@ CLEAN_SCHEMA = StructType(
     ]
 )
 
+#: A scraped listing as CSV files hold it.
+RAW_CSV_SCHEMA = StructType(
+    [
+        StructField("_id", StringType(), True),
+        StructField("m2", IntegerType(), True),
+        StructField("oda", StringType(), True),
+        StructField("il", StringType(), True),
+        StructField("ilce", StringType(), True),
+        StructField("fiyat", IntegerType(), True),
+        StructField("binaYasi", IntegerType(), True),
+        StructField("metreKare", StringType(), True),
+    ]
+)
+
 LABELLED_SCHEMA = StructType(
     [
         StructField("m2", IntegerType(), True),
@@ -54,6 +72,13 @@ def _written(name: str) -> Column:
     return F.coalesce(F.when(text.rlike(r'[",\r\n]|\A[\s\x{A0}]|[\s\x{A0}]\z|\A\z'), quoted).otherwise(text), F.lit(""))
 
 
+def csv_file_lines(df: DataFrame) -> DataFrame:
+    """The header and the rows as the lines of one CSV file, in one partition."""
+    header = df.sparkSession.createDataFrame([(0, ",".join(df.columns))], "place int, line string")
+    lines = df.select(F.lit(1).alias("place"), F.concat_ws(",", *map(_written, df.columns)).alias("line"))
+    return header.union(lines).repartition(1).sortWithinPartitions("place").select("line")
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Replace the folder's contents with the rows as headed CSV.
 
@@ -65,14 +90,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     if not single_file:
         df.write.mode("overwrite").options(**_CSV_OPTIONS, **_WRITE_ONLY).csv(path)
         return
-    header = df.sparkSession.createDataFrame([(0, ",".join(df.columns))], "place int, line string")
-    lines = df.select(F.lit(1).alias("place"), F.concat_ws(",", *map(_written, df.columns)).alias("line"))
-    header.union(lines).repartition(1).sortWithinPartitions("place").select("line").write.mode("overwrite").text(path)
+    csv_file_lines(df).write.mode("overwrite").text(path)
 
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
@@ -87,6 +110,41 @@ def read_csv(
     return reader.option("enforceSchema", "true").schema(schema).csv(path)
 
 
+def file_headers(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a folder by their header's column names. One name per file reaches the driver, no rows."""
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    # A file's first line is the first one of the task that reads its beginning.
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("line", "place").alias("line"))
+    names = split_fields(F.regexp_replace("line", "\\A\ufeff", ""))  # without a byte-order mark
+    files: dict[tuple[str, ...], list[str]] = {}
+    for row in first.select("file", names.alias("names")).orderBy("file").collect():
+        # The scan gives paths as URLs; the reader takes plain ones, in which signs of a pattern are escaped.
+        path = re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(row.file))
+        files.setdefault(tuple(row.names), []).append(path)
+    return files
+
+
+def read_csv_by_name(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """All headed CSV files of a folder as one table, columns bound by the names in each file's header.
+
+    Files may order their columns differently, lack some (read as null) or have more
+    (left out). A folder without files gives no rows.
+    """
+    type_of = {f.name: f.dataType for f in schema}
+    out = spark.createDataFrame([], schema)
+    for names, files in file_headers(spark, folder).items():
+        known = [n for n in names if n in type_of]
+        # Other columns are read under names of their own, so that none can clash.
+        fields = [StructField(n if n in type_of else f"other {i}", type_of.get(n, StringType())) for i, n in enumerate(names)]
+        out = out.unionByName(read_csv(spark, files, StructType(fields)).select(*known), allowMissingColumns=True)
+    return out
+
+
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     """The written clean table read back as the labelled table (m2, oda, il, ilce, label)."""
     return read_csv(spark, path, LABELLED_SCHEMA).toDF(*LABELLED_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from emlak.sources.csv_files import CLEAN_SCHEMA, read_csv, write_csv
+from emlak.sources.csv_files import CLEAN_SCHEMA, RAW_CSV_SCHEMA, read_csv, read_csv_by_name, write_csv
 from emlak.sources.csv_lines import parse_lines, parsed_rows, quarantine
 
 INT_FIELDS = ("m2", "fiyat", "binaYasi")
@@ -153,3 +153,20 @@ def test_csv_missing_values_read_back_as_null(spark, scratch):
     write_csv(df, target)
     back = read_csv(spark, target, CLEAN_SCHEMA).first()
     assert tuple(back) == (None, None, "a", "", None)
+
+
+def test_a_folder_of_files_is_read_by_column_name(spark, scratch):
+    """Made-up files with columns in different orders, a byte-order mark, an extra column and a record over two lines."""
+    texts = {
+        "a [b].csv": '\ufeff_id,m2,oda,il,ilce,fiyat,binaYasi,metreKare\nx,1,3+1,,"",5,,"9\n0"\n',
+        "c.csv": 'ilce,"il",note,_id,fiyat\n" d ","a ""b"", c",?,y,7\n',
+        "empty.csv": "",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    rows = read_csv_by_name(spark, scratch, RAW_CSV_SCHEMA).orderBy("_id").collect()
+    assert [tuple(r) for r in rows] == [
+        ("x", 1, "3+1", None, "", 5, None, "9\n0"),
+        ("y", None, None, 'a "b", c', " d ", 7, None, None),
+    ]
