@@ -10,8 +10,8 @@ from functools import lru_cache
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-#: Distinct pre-tokens that a worker process remembers before it starts anew.
-REMEMBERED = 800_000
+#: A worker process remembers the pre-tokens it met last, up to twice this many.
+REMEMBERED = 450_000
 #: Characters of text split into pre-tokens at a time.
 BLOCK_CHARS = 2_000_000
 
@@ -80,6 +80,7 @@ class Pieces:
 
     def __init__(self, json_text: str, value: Callable[[list[int]], int | bytes]):
         self.tokenizer, self.value, self.known = _tokenizer(json_text), value, {}
+        self.before: dict = {}  # what was known when the table was last full
         self.pieces_of = self.tokenizer.model.tokenize
         self.plain, self.signs = _is_plain_byte_level(json_text), _byte_signs()
 
@@ -99,12 +100,15 @@ class Pieces:
     def learn(self, texts: list[list]) -> dict:
         """The values of all pre-tokens of these texts."""
         distinct = set().union(*texts)
-        new = [p for p in distinct if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(distinct)
+        if len(self.known) > REMEMBERED:
+            self.before, self.known = self.known, {}
         rest = []
-        for p in new:
+        for p in distinct:
+            if p in self.known:
+                continue
+            if p in self.before:
+                self.known[p] = self.before[p]
+                continue
             word = _WORD_AND_SIGNS.fullmatch(p) if self.plain and isinstance(p, str) else None
             if not word or not word[1].isalpha():
                 rest.append(p)
