@@ -1,12 +1,14 @@
 """LM scoring: how much more a text resembles target documents than the corpus as a whole.
 
-Two n-gram models of the same kind are trained over one vocabulary, the 256 bytes of
-UTF-8: one on target documents, one on all documents. A text's score is its mean loss
-per byte under the background model minus that under the target model (Moore and
+Two n-gram models of the same kind are trained over one vocabulary, the words and word
+pairs of all documents: one on target documents, one on all. A text's score is its mean
+loss per word under the background model minus that under the target model (Moore and
 Lewis, 2010): the higher, the closer to the target.
 
-Counts cover every byte of every document. A table of byte trigrams has at most 256³
-cells however large the corpus grows, so the counts of both models fit one process.
+The vocabulary grows with the corpus, so both models are one distributed table of
+counts, and a text's n-grams meet theirs in a join. Only the commonest n-grams, a fixed
+number of them, are known to every task. They make up most of a text and would each
+gather in one task of the join.
 """
 
 from __future__ import annotations
@@ -16,104 +18,173 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emlak.llm.common import column
+from emlak.llm.common import column, free_name, stored
+from emlak.llm.mixing import count_words
 
-CELLS = 1 << 24
-#: Weight of the shorter context's estimate, in counts.
-SMOOTHING = 5.0
-START = b"\n\n"
+#: Added to every count, so that n-grams a model hasn't met have a loss too.
+SMOOTHING = 0.1
+#: At most so many n-grams are known to every task.
+COMMON = 1_000_000
+#: Bytes of text whose n-grams are counted at a time.
+BLOCK_BYTES = 8_000_000
 
+#: Stands for the word before a text's first one.
+START = np.uint64(1)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
-def trigrams(text: bytes | None) -> np.ndarray:
-    """Each byte of the text with the two before it, as one number."""
-    b = np.frombuffer(START + (text or b""), dtype=np.uint8).astype(np.int32)
-    return b[:-2] << 16 | b[1:-1] << 8 | b[2:]
+#: Shuffle files of a table that has been written are of no more use.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The partition's trigrams with their numbers in all texts and in target texts."""
-    everywhere, target = np.zeros(CELLS, dtype=np.int64), np.zeros(CELLS, dtype=np.int64)
+def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of the texts and each word's pair with the one before: (number of the text, 64-bit hash)."""
+    split = pc.ascii_split_whitespace(texts)
+    owner, words = pc.list_parent_indices(split).to_numpy(), pc.list_flatten(split)
+    filled = pc.not_equal(words, "")
+    owner, coded = owner[filled.to_numpy(zero_copy_only=False)], words.filter(filled).dictionary_encode()
+    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    word = hashes[coded.indices.to_numpy()]
+    before = np.roll(word, 1)
+    before[np.flatnonzero(np.diff(owner, prepend=-1))] = START
+    return np.tile(owner, 2), np.concatenate([word, before * _MIX + word]).view(np.int64)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in batches of about BLOCK_BYTES of text at most."""
     for batch in batches:
-        texts = batch.column("text").cast(pa.binary()).to_pylist()
-        for text, is_target in zip(texts, batch.column("target").to_pylist(), strict=True):
-            found = trigrams(text)
-            np.add.at(everywhere, found, 1)
-            if is_target:
-                np.add.at(target, found, 1)
-    cells = np.flatnonzero(everywhere)
-    for at in range(0, len(cells), 100_000):
-        block = cells[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(block.astype(np.int32)), pa.array(everywhere[block]), pa.array(target[block])], names=["gram", "background", "target"]
-        )
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(sizes)], strict=True):
+            yield batch.slice(start, end - start)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each block with their numbers in all texts and in target texts."""
+    for block in _blocks(batches):
+        owner, grams = ngrams(block.column("text"))
+        is_target = block.column("target").to_numpy(zero_copy_only=False)
+        found, background = np.unique(grams, return_counts=True)
+        in_target, n = np.unique(grams[is_target[owner]], return_counts=True)
+        target = np.zeros(len(found), dtype=np.int64)
+        target[np.searchsorted(found, in_target)] = n
+        for at in range(0, len(found), 100_000):
+            part = slice(at, at + 100_000)
+            yield pa.RecordBatch.from_arrays([pa.array(c[part]) for c in (found, background, target)], names=["gram", "background", "target"])
 
 
 @dataclass(frozen=True)
-class LossTables:
-    """The trigrams of the corpus, sorted, with their counts in all and in target documents."""
+class CommonGrams:
+    """The commonest n-grams with their losses under both models."""
 
     gram: bytes
     background: bytes
     target: bytes
 
 
-def train(docs: DataFrame, target: Column, text_col: str = "text") -> LossTables:
+@lru_cache(maxsize=1)
+def _index(common: CommonGrams) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    return pd.Index(np.frombuffer(common.gram, np.int64)), np.frombuffer(common.background), np.frombuffer(common.target)
+
+
+@dataclass(frozen=True)
+class LanguageModels:
+    """Both models: the losses of the commonest n-grams, and the counts (gram, background, target) of all others.
+
+    The loss of an n-gram with count c is `log_total` - log(c + SMOOTHING).
+    """
+
+    common: CommonGrams
+    others: DataFrame
+    log_total: tuple[float, float]
+
+
+def train(docs: DataFrame, target: Column, text_col: str = "text", common: int = COMMON) -> LanguageModels:
     """Count all documents for the background model and those where `target` is true for the target model."""
     counts = (
         docs.select(column(docs, text_col).cast("string").alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-        .mapInArrow(_count, "gram int, background long, target long")
+        .mapInArrow(_count, "gram long, background long, target long")
         .groupBy("gram")
         .agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-        .toPandas()
-        .sort_values("gram")
     )
-    return LossTables(*(counts[c].to_numpy(t).tobytes() for c, t in (("gram", np.int32), ("background", np.int64), ("target", np.int64))))
-
-
-def _losses(gram: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """-log p of a trigram's last byte after its first two, for all 256³ trigrams."""
-    ones, twos = np.zeros(256), np.zeros(1 << 16)
-    np.add.at(ones, gram & 0xFF, count)
-    np.add.at(twos, gram & 0xFFFF, count)
-    p1 = (ones + 1) / (ones.sum() + 256)
-    contexts = twos.reshape(256, 256)
-    p2 = (contexts + SMOOTHING * p1) / (contexts.sum(axis=1, keepdims=True) + SMOOTHING)
-    before = np.zeros(1 << 16)
-    np.add.at(before, gram >> 8, count)
-    share = (SMOOTHING / (before + SMOOTHING)).astype(np.float32)
-    p3 = share.reshape(256, 256, 1) * p2.astype(np.float32)[None]
-    p3 = p3.reshape(-1)
-    p3[gram] += count / (before[gram >> 8] + SMOOTHING)
-    return -np.log(p3, out=p3)
-
-
-@lru_cache(maxsize=1)
-def loss_tables(tables: LossTables) -> tuple[np.ndarray, np.ndarray]:
-    """The background and the target model's losses, over the same trigrams."""
-    gram = np.frombuffer(tables.gram, dtype=np.int32)
-    return tuple(_losses(gram, np.frombuffer(c, dtype=np.int64)) for c in (tables.background, tables.target))
-
-
-def with_losses(docs: DataFrame, tables: LossTables, out: str, text_col: str = "text") -> DataFrame:
+    conf = docs.sparkSession.conf
+    before = conf.get(_CLEAN_UP, None)
+    conf.set(_CLEAN_UP, "true")
+    try:
+        counts = stored(counts, "ngrams")
+    finally:
+        conf.unset(_CLEAN_UP) if before is None else conf.set(_CLEAN_UP, before)
+
+    # How many n-grams have each count: from it follow the totals and the count from which n-grams are common.
+    sizes = counts.groupBy("background").agg(F.count("*").alias("n"), F.sum("target").alias("target")).toPandas()
+    sizes = sizes.sort_values("background", ascending=False)
+    size, met = int(sizes["n"].sum()), ((sizes["background"] * sizes["n"]).sum(), sizes["target"].sum())
+    log_total = tuple(float(np.log(n + SMOOTHING * (size + 1))) for n in met)  # one more for all n-grams never met
+    often = sizes["background"][sizes["n"].cumsum() <= common]
+    least = int(often.min()) if len(often) else 2**63 - 1
+    known = counts.where(F.col("background") >= least).toArrow()
+    losses = (t - np.log(known[c].to_numpy() + SMOOTHING) for c, t in zip(("background", "target"), log_total, strict=True))
+    table = CommonGrams(known["gram"].to_numpy().tobytes(), *(x.tobytes() for x in losses))
+    return LanguageModels(table, counts.where(F.col("background") < least), log_total)
+
+
+def _look_up(common: CommonGrams):
+    """For each text the summed losses of its common n-grams, in a row with n = 0, and a row for each other n-gram."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, *losses = _index(common)
+        for block in _blocks(batches):
+            keys = block.column("key").to_numpy()
+            owner, grams = ngrams(block.column("text"))
+            at = known.get_indexer(grams)
+            hit = at >= 0
+            sums = [np.bincount(owner[hit], weights=x[at[hit]], minlength=len(keys)).astype(float) for x in losses]
+            # These rows find no partner that counts; their own key spreads them over the join's tasks.
+            yield _rows(keys, keys, np.zeros(len(keys), dtype=np.int64), *sums)
+            rest = pa.table({"owner": owner[~hit], "gram": grams[~hit]}).group_by(["owner", "gram"], use_threads=False).aggregate([([], "count_all")])
+            for part in rest.to_batches(max_chunksize=100_000):
+                none = np.zeros(len(part))
+                yield _rows(keys[part.column("owner").to_numpy()], part.column("gram"), part.column("count_all"), none, none)
+
+    return run
+
+
+def _rows(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "gram", "n", "background_sum", "target_sum"])
+
+
+def with_losses(docs: DataFrame, models: LanguageModels, out: str, text_col: str = "text") -> DataFrame:
     """`docs` with a column `out`: struct(n_tokens, background_loss, target_loss, score).
 
-    Losses are means per byte; `score` is background_loss - target_loss. A missing or
-    empty text has no tokens, losses of 0 and so a score of 0.
+    Tokens are words. Losses are means per word, of the word and its pair with the one
+    before; `score` is background_loss - target_loss. A missing or empty text has no
+    tokens, losses of 0 and so a score of 0.
     """
-
-    def score(texts: pa.Array) -> pa.Array:
-        background, target = loss_tables(tables)
-        rows = []
-        for text in texts.cast(pa.binary()).to_pylist():
-            at = trigrams(text)
-            a, b = (float(t[at].mean(dtype=np.float64)) if len(at) else 0.0 for t in (background, target))
-            rows.append((len(at), a, b, a - b))
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), *[pa.float64()] * 3), strict=True)]
-        return pa.StructArray.from_arrays(columns, names=["n_tokens", "background_loss", "target_loss", "score"])
-
-    kind = "n_tokens long, background_loss double, target_loss double, score double"
-    return docs.withColumn(out, F.arrow_udf(score, kind)(column(docs, text_col).cast("string")))
+    key, n_tokens, sums = (free_name(docs, f"{out}_{c}") for c in ("key", "n_tokens", "sums"))
+    text = column(docs, text_col).cast("string")
+    # Equal rows share a key; their sums are divided by their number.
+    row = F.xxhash64(*(column(docs, c) for c, kind in docs.dtypes if "map<" not in kind))
+    texts = docs.select(row.alias("key"), text.alias("text"))
+    found = texts.mapInArrow(_look_up(models.common), "key long, gram long, n long, background_sum double, target_sum double")
+
+    def total(model: str, log_total: float) -> Column:
+        loss = F.lit(log_total) - F.log(F.coalesce(F.col(model), F.lit(0)) + F.lit(SMOOTHING))
+        return F.sum(F.col(f"{model}_sum") + F.col("n") * loss) / F.sum((F.col("n") == 0).cast("int"))
+
+    losses = (
+        found.join(models.others.hint("merge"), "gram", "left")
+        .groupBy("key")
+        .agg(*(total(m, t).alias(m) for m, t in zip(("background", "target"), models.log_total, strict=True)))
+        .select(F.col("key").alias(key), F.struct("background", "target").alias(sums))
+    )
+    background, target = (F.when(F.col(n_tokens) > 0, F.col(sums)[m] / F.col(n_tokens)).otherwise(0.0) for m in ("background", "target"))
+    result = F.struct(
+        F.col(n_tokens).alias("n_tokens"), background.alias("background_loss"), target.alias("target_loss"), (background - target).alias("score")
+    )
+    counted = docs.withColumns({key: row, n_tokens: F.coalesce(count_words(text), F.lit(0)).cast("long")})
+    return counted.join(losses, key, "left").withColumn(out, result).drop(key, n_tokens, sums)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from emlak.llm import lm_scoring, neighbours, pseudonyms, toxicity
@@ -45,15 +48,36 @@ def test_toxicity_sees_through_disguises_and_knows_exceptions(spark):
     assert toxicity.drop_toxic(docs, none).count() == 30
 
 
-def test_losses_match_a_model_counted_by_hand(spark):
-    df = spark.createDataFrame([("abab", True), ("aaaa", False), (None, None), ("", True)], "text string, good boolean")
-    rows = lm_scoring.with_losses(df, lm_scoring.train(df, F.col("good")), "l").collect()
-    score = {r.text: r.l for r in rows}
-    assert score["abab"].score > 0 > score["aaaa"].score and score["abab"].n_tokens == 4
-    assert score[None].score == score[""].score == 0
-    gram = np.unique(np.concatenate([lm_scoring.trigrams(t) for t in (b"abab", b"aaaa")]))
-    losses = lm_scoring._losses(gram, np.ones(len(gram), dtype=np.int64)).reshape(1 << 16, 256)
-    assert np.allclose(np.exp(-losses[[0x0A0A, 0x6161, 0x7A7A]].astype(float)).sum(axis=1), 1, atol=1e-3)
+@pytest.mark.parametrize("common", [0, 3, 1000])
+def test_losses_match_a_model_counted_by_hand(spark, common):
+    texts = [("a b a b", True), (" a a\ta  a", False), (None, None), ("", True), ("a b a b", True)]
+    df = spark.createDataFrame(texts, "text string, good boolean")
+    models = lm_scoring.train(df, F.col("good"), common=common)
+    new = spark.createDataFrame([("b unseen",)], "text string")
+
+    def grams(text):
+        words = (text or "").split()
+        return [*words, *zip([None, *words], words)]
+
+    counts = [Counter(g for t, good in texts if good or not only for g in grams(t)) for only in (False, True)]
+    size = len(counts[0]) + 1
+    rows = lm_scoring.with_losses(df, models, "l").collect()
+    score = {r.text: r.l.score for r in rows}
+    assert score["a b a b"] > 0 > score[" a a\ta  a"] and score[None] == score[""] == 0
+    for r in [*rows, *lm_scoring.with_losses(new, models, "l").collect()]:
+        n = len((r.text or "").split())
+        by_hand = [sum(-math.log((c[g] + 0.1) / (c.total() + 0.1 * size)) for g in grams(r.text)) / max(n, 1) for c in counts]
+        assert r.l.n_tokens == n and np.allclose([r.l.background_loss, r.l.target_loss, r.l.score], [*by_hand, by_hand[0] - by_hand[1]])
+
+
+def test_word_order_counts_beyond_three_bytes(spark):
+    rows = [("seven little kittens", True), ("kittens little seven", False)] * 3
+    df = spark.createDataFrame(rows, "text string, good boolean")
+    models = lm_scoring.train(df, F.col("good"))
+    assert models.log_total[0] > models.log_total[1]
+    new = spark.createDataFrame([("so little kittens",), ("so kittens little",)], "text string")
+    score = {r.text: r.l.score for r in lm_scoring.with_losses(new, models, "l").collect()}
+    assert score["so little kittens"] > score["so kittens little"] + 0.5
 
 
 def test_neighbours_are_nearly_those_of_brute_force(spark):
