@@ -24,15 +24,27 @@ ROUNDS = 8
 _NOT_INSIDE = r"(?<![\p{L}\p{N}_.@+/-])"
 _ENDS = r"(?![\p{L}\p{N}_@]|[.,/-]\p{N})"
 
+#: Card numbers as they are printed: in fours, as 4-6-4 or 4-6-5, or unbroken.
+_FOURS = r"(?:\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4})"
+_PRINTED = rf"(?:{_FOURS}|\d{{4}} \d{{6}} \d{{4,5}}|\d{{4}}-\d{{6}}-\d{{4,5}}|\d{{13,19}})(?!\d)"
+#: A short number behind four fours may belong to the card, which `_card` finds out.
+_FIFTH = r"(?:[ -]\d{1,4}(?![ -]?\d|[./]\d|[\p{L}_@]))?"
+
 #: What each kind of value looks like.
 PATTERNS = {
     "email": r"[A-Za-z0-9_%+-][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,24}",
     "date": r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}",
     "ip": r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}",
-    "card": r"\d(?:[ -]?\d){12,18}",
+    # Digits in other groups are a card only if no printed one begins among them.
+    "card": rf"{_FOURS}(?!\d){_FIFTH}|{_PRINTED}|(?!(?:\d{{1,18}}[ -]){{1,6}}{_PRINTED})\d(?:[ -]?\d){{12,18}}",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}",
 }
-ANY = _NOT_INSIDE + "(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")" + _ENDS
+#: What may not stand before and after a value, where a kind has its own rules.
+GUARDS = {
+    # A number behind a hyphen, slash or comma may be a security code or a date of expiry.
+    "card": (r"(?<![\p{L}\p{N}_.@+/])", r"(?![\p{L}\p{N}_@]|\.\p{N})"),
+}
+ANY = "|".join(f"(?:{p})".join(GUARDS.get(kind, (_NOT_INSIDE, _ENDS))) for kind, p in PATTERNS.items())
 
 #: Days of the Gregorian cycle of 400 years, as the product of the two halves' ranges, and the day the cycle starts at.
 DATE_HALVES = (189, 773)
@@ -104,13 +116,34 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
+def _is_card(value: Column) -> Column:
+    return _with(_digits(value), lambda d: (luhn_sum(d, 1) % 10 == 0) & d.rlike("[1-9]"))
+
+
 def _card(value: Column, key: str) -> Column:
+    """Of five groups the first four are the card, or the last four, or all."""
+
     def permute(d: Column) -> Column:
         payload = permute_digits(F.left(d, F.length(d) - 1), key, "card")
-        new = _with(payload, lambda p: F.concat(p, F.pmod(-luhn_sum(p, 0), F.lit(10)).cast("string")))
-        return F.when((luhn_sum(d, 1) % 10 == 0) & d.rlike("[1-9]"), new).otherwise(d)
-
-    return _put_digits(value, _with(_digits(value), permute))
+        return _with(payload, lambda p: F.concat(p, F.pmod(-luhn_sum(p, 0), F.lit(10)).cast("string")))
+
+    def replace(span: Column) -> Column:
+        start, length = span["start"], span["length"]
+        card = F.substring(value, start, length)
+        new = _put_digits(card, _with(_digits(card), permute))
+        return F.concat(F.left(value, start - 1), new, F.substring(value, start + length, F.length(value)))
+
+    def span(start: int, length: Column) -> Column:
+        return F.struct(F.lit(start).alias("start"), length.cast("int").alias("length"))
+
+    fours = F.lit(19)  # characters
+    five = value.rlike(f"^{_FOURS}[ -]")
+    spans = (
+        F.when(five & _is_card(F.left(value, fours)), span(1, fours))
+        .when(five & value.rlike(f"^.{{5}}{_FOURS}$") & _is_card(F.right(value, fours)), span(6, fours))
+        .when(_is_card(value), span(1, F.length(value)))
+    )
+    return F.coalesce(_with(spans, replace), value)
 
 
 def _phone(value: Column, key: str) -> Column:

@@ -29,6 +29,23 @@ def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
     assert "a.b@" not in out[5].text and "@example.com" in out[5].text and "2023-02-30" in out[5].text
 
 
+def test_cards_are_found_beside_other_numbers(spark):
+    # Well-known test numbers, with made-up numbers beside them; the last has 19 digits.
+    fours, amex, long = "4111 1111 1111 1111", "3782 822463 10005", "6304 0000 0000 0000 000"
+    texts = {
+        f"{fours} 123": fours, f"12 {fours}": fours, f"2024 {fours}": fours, f"12345 {fours} 99": fours, f"{amex} 1234": amex,
+        "4111-1111-1111-1111-123": "4111-1111-1111-1111", "12-4111-1111-1111-1111": "4111-1111-1111-1111",
+        "4111111111111111 123": "4111111111111111", "7 4111111111111111": "4111111111111111", f"{fours} 12/27": fours,
+        f"{fours} {fours}": fours, "41111111 11111111": "41111111 11111111", long: long,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in pseudonyms.with_pseudonyms(df, "key", "p").collect():
+        card = texts[r.text]
+        around = r.text.split(card)
+        assert r.p.n_replaced == len(around) - 1 and card not in r.p.text, r
+        assert re.fullmatch(re.sub(r"\d", r"\\d", card).join(around), r.p.text), r
+
+
 def test_permuted_digits_are_a_permutation(spark):
     df = spark.range(1000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "key", "t").alias("p"))
     assert {r.p for r in df.collect()} == {f"{i:03}" for i in range(1000)}
