@@ -42,6 +42,9 @@ PATTERNS = {
 #: What may not stand before and after a value, where a kind has its own rules.
 GUARDS = {
     # A number behind a hyphen, slash or comma may be a security code or a date of expiry.
+    # An address may stand in a URL or have a prefix length, a date may have a time.
+    "ip": (r"(?<![\p{L}\p{N}_.+-])", r"(?![\p{L}\p{N}_@]|[.,-]\p{N})"),
+    "date": (_NOT_INSIDE, rf"(?:(?=T\d{{2}})|{_ENDS})"),
     "card": (r"(?<![\p{L}\p{N}_.@+/])", r"(?![\p{L}\p{N}_@]|\.\p{N})"),
 }
 ANY = "|".join(f"(?:{p})".join(GUARDS.get(kind, (_NOT_INSIDE, _ENDS))) for kind, p in PATTERNS.items())

@@ -46,6 +46,16 @@ def test_cards_are_found_beside_other_numbers(spark):
         assert re.fullmatch(re.sub(r"\d", r"\\d", card).join(around), r.p.text), r
 
 
+def test_addresses_in_urls_and_dates_with_times_are_replaced(spark):
+    texts = {
+        "http://10.1.2.3/login": r"http://[\d.]+/login", "10.1.2.3/24": r"[\d.]+/24", "ssh root@10.1.2.3": r"ssh root@[\d.]+",
+        "1980-05-01T08:00": r"\d{4}-\d\d-\d\dT08:00", "born 1980-05-01T08:00:00Z": r"born \d{4}-\d\d-\d\dT08:00:00Z",
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in pseudonyms.with_pseudonyms(df, "key", "p").collect():
+        assert r.p.n_replaced == 1 and r.p.text != r.text and re.fullmatch(texts[r.text], r.p.text), r
+
+
 def test_permuted_digits_are_a_permutation(spark):
     df = spark.range(1000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "key", "t").alias("p"))
     assert {r.p for r in df.collect()} == {f"{i:03}" for i in range(1000)}
