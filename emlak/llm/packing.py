@@ -3,8 +3,8 @@
 Documents are dealt out at random over parts of bounded size. Within a part, each
 source is a queue of tokens, and a deficit round-robin visits the queues: a visit
 adds the source's share of a window to its credit, and a source with enough credit
-fills the window with what it has earned. Unspent credit stays for later windows,
-so every window is full and each source gets its share over time.
+fills the window with what it has earned. Only fractions of a token stay for later
+windows, so every window is full and holds each source's share.
 
 Credit also carries over from part to part. What the parts before have given to each
 source is known before any text is tokenized, from text lengths, so that all parts
@@ -27,7 +27,7 @@ from emlak.llm.pieces import blocks, pre_tokens, shared_pieces, tokenizer_json
 
 WINDOW_TOKENS = 1024
 #: The shortest cut made to give a source its share.
-LEAST_PIECE = 128
+LEAST_PIECE = 1
 #: Bytes of text packed together in one task.
 PART_BYTES = 16_000_000
 
@@ -53,23 +53,32 @@ def round_robin(
 ) -> Iterator[tuple[int, int]]:
     """The order in which queues of these lengths give their tokens: (queue, number of tokens), until all are empty.
 
-    A round earns one window of credit in all. `credit` holds what each queue is owed at the start.
+    A round fills one window, or what the round before has left of it. `credit` holds
+    what each queue is owed at the start. A queue that has earned less than `least` waits.
     """
-    left, credit = list(lengths), list(credit)
+    left, credit, room = list(lengths), list(credit), window
     waiting = [q for q, n in enumerate(left) if n]
     while waiting:
         # Shares among the queues that still have tokens; one without a share waits for the others.
         total = sum(shares[q] for q in waiting)
-        earned = {q: window * shares[q] / total if total else window / len(waiting) for q in waiting}
-        # Skip rounds in which no queue would have enough credit.
-        rounds = max(1, math.ceil(min((min(least, left[q]) - credit[q]) / e for q, e in earned.items() if e)))
-        for q in waiting:
-            credit[q] += rounds * earned[q]
-            if credit[q] >= min(least, left[q]):
-                n = min(left[q], int(credit[q]))
+        earning = [q for q in waiting if shares[q] or not total]
+        for q in earning:
+            credit[q] += room * shares[q] / total if total else room / len(waiting)
+        taken = {q: min(left[q], int(credit[q])) for q in earning if credit[q] >= min(least, left[q])}
+        # Fractions add up to a few whole tokens, which go to the largest of them.
+        rest = room - sum(taken.values())
+        if rest > 0:
+            able = [q for q in earning if taken.get(q, 0) < left[q] and (q in taken or least <= 1)]
+            for q in sorted(able, key=lambda q: taken.get(q, 0) - credit[q])[:rest]:
+                taken[q] = taken.get(q, 0) + 1
+        for q, n in taken.items():
+            n = min(n, room)
+            if n:
                 yield q, n
                 credit[q] -= n
                 left[q] -= n
+                room -= n
+        room = room or window
         waiting = [q for q in waiting if left[q]]
 
 
@@ -95,10 +104,13 @@ def _pack(json_text: str, end_id: int, window: int, least: int):
         at, sequence, begin = 0, 0, 0
         place = [(0, 0)] * len(queues)  # document and token that each queue has come to
         rows: list[tuple] = []
-        # Credit is known in bytes; a queue starts with one window of it at most.
+        # Credit is known in bytes; what a queue starts with changes its part of the first window by half at most.
         tokens_per_byte = total / sum(sources.column("size").to_pylist())
-        credit = np.clip(sources.column("credit").to_numpy() * tokens_per_byte, -window, window)
-        for q, n in round_robin(lengths, sources.column("share").to_pylist(), credit.tolist(), window, least):
+        share = sources.column("share").to_numpy()
+        earned = window * share / (share.sum() or 1)
+        credit = np.clip(sources.column("credit").to_numpy() * tokens_per_byte, -earned / 4, earned / 4)
+        credit -= credit.sum() * earned / window
+        for q, n in round_robin(lengths, share.tolist(), credit.tolist(), window, least):
             while n:
                 index, start = place[q]
                 doc, tokens = queues[q][index]

@@ -55,6 +55,18 @@ def test_round_robin_gives_each_window_its_shares():
     assert given.tolist() == [60_000, 30_000, 10_000]
 
 
+def test_every_window_holds_every_source():
+    shares = [0.01, *[0.0495] * 20]
+    windows, at = np.zeros((100, 21)), 0
+    for queue, n in packing.round_robin([100_000] * 21, shares, [0] * 21):
+        if at + n > 100 * 1024:
+            break
+        assert at // 1024 == (at + n - 1) // 1024
+        windows[at // 1024, queue] += n
+        at += n
+    assert at == 100 * 1024 and np.abs(windows - 1024 * np.array(shares)).max() < 2
+
+
 def test_targets_share_out_what_small_sources_cannot_take():
     assert mixing.targets([100, 100, 100], [5, 2, 1]) == [187.5, 75, 37.5]
     assert mixing.targets([10, 1000, 0], [5, 2, 1]) == [30, 980, 0]
