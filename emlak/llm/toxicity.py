@@ -46,10 +46,12 @@ HOMOGLYPHS = {
     "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
 }
 #: Digits with the letter each stands for in a disguised word.
-DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
+DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 
 _SIGNS = {c: " " for c in map(chr, range(128)) if not c.isalnum()}
-_FOLD = str.maketrans(_SIGNS | HOMOGLYPHS | DIGITS | {chr(0xFF41 + i): chr(97 + i) for i in range(26)})
+_LETTERS = HOMOGLYPHS | DIGITS | {chr(0xFF41 + i): chr(97 + i) for i in range(26)} | {"l": "i"}
+# 1 stands for i and for l, so that all three become one letter.
+_FOLD = str.maketrans(_SIGNS | {c: "i" if letter == "l" else letter for c, letter in _LETTERS.items()})
 _MONEY = re.compile(r"\$(?=\w)")
 _AT = re.compile(r"@(?=\w)")
 
@@ -61,7 +63,7 @@ LEAST_WEIGHT = 2.5
 
 
 def fold(text: str | None) -> str:
-    """The text in lower case, look-alikes and digits turned into Latin letters, other signs into spaces."""
+    """The text in lower case, look-alikes and digits turned into Latin letters, l into i, other signs into spaces."""
     text = text or ""
     if "$" in text:
         text = _MONEY.sub("s", text)
@@ -88,7 +90,8 @@ def _automaton(lexicon: tuple, exceptions: tuple):
 
     found = ahocorasick.Automaton()
     for term, weight in lexicon:
-        found.add_word(f" {term}", (len(term) + 1, weight))
+        start = fold(term)[:-1]
+        found.add_word(start, (len(start), weight))
     for phrase in exceptions:
         found.add_word(f" {fold(phrase).strip()} ", (len(phrase) + 2, None))
     found.make_automaton()
@@ -202,7 +205,7 @@ def fit_toxicity(
         .where((F.col("support") >= LEAST_SUPPORT) & (F.col("weight") >= LEAST_WEIGHT))
     )
     learned = choose_terms({r.term: (r.weight, r.support) for r in candidates.collect()})
-    lexicon = {f"{w} ": INSULT_WEIGHT for w in INSULTS if not any(w.startswith(t.strip()) for t in learned)} | learned
+    lexicon = {f"{w} ": INSULT_WEIGHT for w in (fold(w).strip() for w in INSULTS) if not any(w.startswith(t.strip()) for t in learned)} | learned
     model = ToxicityModel(tuple(sorted(lexicon.items())))
     if len(size) < 2:
         return model

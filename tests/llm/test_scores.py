@@ -75,6 +75,13 @@ def test_toxicity_sees_through_disguises_and_knows_exceptions(spark):
     assert toxicity.drop_toxic(docs, none).count() == 30
 
 
+def test_digits_in_insults_are_read_as_any_letter_they_stand_for():
+    model = toxicity.ToxicityModel((("loser ", 4.0), ("clown", 4.0), ("worthless ", 4.0), ("bastard ", 4.0), ("disgusting ", 4.0)))
+    for word in ("1oser", "c1own", "wor7h1ess", "8astard", "d1s9ust1ng", "loser", "CLOWNS"):  # made-up disguises
+        assert toxicity.features(f"you {word}", model)[0] > 0, word
+    assert toxicity.features("a circus c1own and a sore loser", model) == (0.0, 0.0)
+
+
 @pytest.mark.parametrize("common", [0, 3, 1000])
 def test_losses_match_a_model_counted_by_hand(spark, common):
     texts = [("a b a b", True), (" a a\ta  a", False), (None, None), ("", True), ("a b a b", True)]
