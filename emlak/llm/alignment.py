@@ -24,25 +24,33 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emlak.llm.common import column, stored
-from emlak.llm.pieces import TOKENIZER_FILE, _byte_signs
+from emlak.llm.pieces import TOKENIZER_FILE, plain_encoder, text_blocks, token_bytes
 
 PIECE_FILE = "piece_bpe_32k.model"
 #: At most so many pairs of ids are known to every task.
 COMMON = 2_000_000
-#: Characters of text aligned at a time.
-BLOCK_CHARS = 4_000_000
+#: Bytes of text aligned at a time.
+BLOCK_BYTES = 8_000_000
 #: Entries that a product of matrices makes at a time.
 PRODUCT_ENTRIES = 10_000_000
 #: Pairs that a task counts before it hands them on.
 COUNTED_PAIRS = 3_000_000
 
-_BESIDE_SPACE = re.compile(r"\A | \Z| \s|\s ")
+#: Distinct words that go through a tokenizer as one text.
+JOINED_WORDS = 5000
+
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_WHITE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+#: Texts with a space at either end or beside other white space.
+_ODD_SPACE = f"^ | $| {_WHITE}|{_WHITE} "
+#: Among words between NUL characters, one that is empty or has white space at an end.
+_EDGE_SPACE = re.compile(r"\0[\s\0]|\s\0")
 _SPACE_SIGN = "▁"
 
 
@@ -102,50 +110,91 @@ class Aligned(NamedTuple):
     link_pair: np.ndarray
 
 
+class Side(NamedTuple):
+    """One of the two tokenizers: texts to ids, what each id stands for, and the space it doesn't add by itself."""
+
+    encode: Callable[[str], list[int]]
+    bytes_of: list[bytes]
+    sizes: np.ndarray
+    lead: str
+
+    @classmethod
+    def of(cls, encode: Callable[[str], list[int]], bytes_of: list[bytes], lead: str) -> Side:
+        return cls(encode, bytes_of, np.array([len(x) for x in bytes_of]), lead)
+
+
 class Aligner:
     """Aligns words by a `tokenizers` file (A) and a `sentencepiece` file (B), both given as their contents."""
 
     def __init__(self, json_text: str, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         import sentencepiece
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(json_text)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        byte_of = {sign: bytes([byte]) for byte, sign in enumerate(_byte_signs())}
-        entries = (self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size()))
-        self.a_bytes = [b"".join(byte_of.get(c, c.encode()) for c in entry) for entry in entries]
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(_SPACE_SIGN, " ").encode() for i, p in enumerate(pieces)
-        ]
-        self.a_sizes, self.b_sizes = (np.array([len(x) for x in t]) for t in (self.a_bytes, self.b_bytes))
+
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        entries = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
+        b_bytes = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace(_SPACE_SIGN, " ").encode() for i, p in enumerate(entries)]
+        self.a = Side.of(plain_encoder(json_text), token_bytes(json_text), " ")
+        self.b = Side.of(lambda text: pieces.encode(text), b_bytes, "")
         # Texts can't be cut where a piece goes on behind the cut.
-        self.by_word = not any(re.search(f"[^{_SPACE_SIGN}]{_SPACE_SIGN}", p) for p in pieces)
+        self.by_word = not any(re.search(f"[^{_SPACE_SIGN}]{_SPACE_SIGN}", p) for p in entries)
         # An id with the sign behind it: another id of its kind, the other kind, the next group, or nothing.
-        self.signed = [f"{i}{sign}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for sign in (",", "|", ";", "")]
-
-    def words(self, text: str | None) -> list[str]:
-        """The text cut at single spaces between other characters; each word stands for itself behind a space."""
-        if not text:
-            return []
-        if not self.by_word:
-            return [text]
-        return _SINGLE_SPACE.split(text) if _BESIDE_SPACE.search(text) else text.split(" ")
-
-    def align(self, words: list[str]) -> Aligned:
-        a = [e.ids for e in self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1)
-        a_text, b_text = self.a_bytes.__getitem__, self.b_bytes.__getitem__
-        good = [b"".join(map(a_text, x)) == raw == b"".join(map(b_text, y)) for x, y, raw in ((x, y, f" {w}".encode()) for x, y, w in zip(a, b, words, strict=True))]
-        if not all(good):
-            a, b = ([x if ok else [] for x, ok in zip(side, good, strict=True)] for side in (a, b))
-        n_a, n_b = (np.fromiter(map(len, side), np.int64, len(words)) for side in (a, b))
-        a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in ((a, n_a), (b, n_b)))
-        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        self.signed = [f"{i}{sign}" for i in range(max(len(self.a.sizes), len(self.b.sizes))) for sign in (",", "|", ";", "")]
+
+    def split(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The texts cut at single spaces between other characters: (order of texts, words, number of each text's words).
+
+        Each word stands for itself behind a space. Missing and empty texts have none.
+        """
+        texts = pc.fill_null(texts, "")
+        odd = pc.match_substring_regex(texts, _ODD_SPACE) if self.by_word else pa.array(np.ones(len(texts), dtype=bool))
+        odd = pc.or_(odd, pc.equal(texts, "")).to_numpy(zero_copy_only=False)
+        plain = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
+        others = [(_SINGLE_SPACE.split(t) if self.by_word else [t]) if t else [] for t in texts.filter(pa.array(odd)).to_pylist()]
+        words = pa.concat_arrays([plain.flatten(), pa.array(chain.from_iterable(others), pa.string())])
+        n = np.concatenate([pc.list_value_length(plain).to_numpy(), np.fromiter(map(len, others), np.int64, len(others))])
+        return np.argsort(odd, kind="stable"), words, n.astype(np.int64)
+
+    def _encode(self, words: list[str], sizes: np.ndarray, side: Side) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' tokens in a row, the number of each word's tokens, and which words they give back.
+
+        `sizes` are the words' bytes with a space before each. Words are joined for the tokenizer.
+        Where it doesn't give all their bytes back, or white space at a word's end could join its
+        neighbour's, ever fewer are joined, down to one.
+        """
+        ids, counts, good = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.ones(len(words), dtype=bool)
+        parts = [(at, min(at + JOINED_WORDS, len(words))) for at in range(0, len(words), JOINED_WORDS)][::-1]
+        while parts:
+            start, end = parts.pop()
+            part = words[start:end]
+            if end - start == 1 or not _EDGE_SPACE.search(f"\0{'\0'.join(part)}\0"):
+                text = " ".join(part)
+                found = np.asarray(side.encode(f"{side.lead}{text}"), dtype=np.int64)
+                same = b"".join(map(side.bytes_of.__getitem__, found.tolist())) == f" {text}".encode()
+                if end - start == 1:
+                    ids.append(found)
+                    counts.append(np.array([len(found)]))
+                    good[start] = same
+                    continue
+                if same:
+                    ends, token_ends = np.cumsum(sizes[start:end]), np.cumsum(side.sizes[found])
+                    last = np.searchsorted(token_ends, ends)
+                    if (token_ends[last] == ends).all():
+                        ids.append(found)
+                        counts.append(np.diff(last, prepend=-1))
+                        continue
+            step = -(-(end - start) // 8)
+            parts += [(at, min(at + step, end)) for at in range(start, end, step)][::-1]
+        return np.concatenate(ids), np.concatenate(counts), good
+
+    def align(self, distinct: pa.Array, spell: bool = True) -> Aligned:
+        """The alignment of these words; `groups` stays empty unless they are to be spelled out."""
+        words, word_sizes = distinct.to_pylist(), pc.binary_length(distinct).to_numpy().astype(np.int64) + 1
+        a_ids, n_a, a_good = self._encode(words, word_sizes, self.a)
+        b_ids, n_b, b_good = self._encode(words, word_sizes, self.b)
+        good = a_good & b_good
+        if not good.all():
+            a_ids, b_ids = a_ids[np.repeat(good, n_a)], b_ids[np.repeat(good, n_b)]
+            n_a, n_b = n_a * good, n_b * good
+        a_ends, b_ends = np.cumsum(self.a.sizes[a_ids]), np.cumsum(self.b.sizes[b_ids])
         size = int(a_ends[-1]) if len(a_ends) else 0
         a_word, b_word = (np.repeat(np.arange(len(words)), n) for n in (n_a, n_b))
 
@@ -153,7 +202,7 @@ class Aligner:
         overlaps = list(products(by_byte[0], transposed(by_byte[1]))) or [(np.empty(0, np.int64),) * 3]
         link_a, link_b = (np.concatenate([part[i] for part in overlaps]) for i in (0, 1))
 
-        cuts = np.intersect1d(a_ends, b_ends, assume_unique=False)
+        cuts = a_ends[b_ends[np.searchsorted(b_ends, a_ends)] == a_ends] if size else a_ends
         a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
         by_group = [incidence(np.arange(len(g) + 1), g, len(cuts)) for g in (a_group, b_group)]
         together = np.zeros(len(words), dtype=np.int64)
@@ -162,8 +211,11 @@ class Aligner:
 
         per_word = [n_a, n_b, np.bincount(a_word[np.searchsorted(a_ends, cuts)], minlength=len(words)),
                     np.bincount(a_word[link_a], minlength=len(words)), together]
-        groups = self._group_texts(np.concatenate([a_ids, b_ids]), np.concatenate([a_group * 2, b_group * 2 + 1]), np.concatenate([a_word, b_word]), n_a + n_b)
-        return Aligned(np.array(good, dtype=bool), np.column_stack(per_word), groups, a_word[link_a], a_ids[link_a] * len(self.b_bytes) + b_ids[link_b])
+        groups = []
+        if spell:
+            halves = np.concatenate([a_group * 2, b_group * 2 + 1])
+            groups = self._group_texts(np.concatenate([a_ids, b_ids]), halves, np.concatenate([a_word, b_word]), n_a + n_b)
+        return Aligned(good, np.column_stack(per_word), groups, a_word[link_a], a_ids[link_a] * len(self.b.bytes_of) + b_ids[link_b])
 
     def _group_texts(self, ids: np.ndarray, half: np.ndarray, word: np.ndarray, n: np.ndarray) -> list[str]:
         """Each word's groups, `a1,a2|b1;a3|b2,b3`; `half` numbers the groups' halves in order."""
@@ -196,26 +248,15 @@ class Block(NamedTuple):
         return (total[self.starts[1:]] - total[self.starts[:-1]]) * self.good
 
 
-def aligned_blocks(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[tuple[pa.RecordBatch, Block]]:
-    """The rows in order, in batches of about BLOCK_CHARS characters of text, with their alignment."""
-    for batch in batches:
-        start, size, words = 0, 0, []
-        texts = batch.column("text")
-        for i in range(batch.num_rows):
-            text = texts[i].as_py()
-            words.append(aligner.words(text))
-            size += len(text or "")
-            if size >= BLOCK_CHARS or i == batch.num_rows - 1:
-                yield batch.slice(start, i + 1 - start), _block(words, aligner)
-                start, size, words = i + 1, 0, []
-
-
-def _block(words: list[list[str]], aligner: Aligner) -> Block:
-    coded = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
-    aligned, codes = aligner.align(coded.dictionary.to_pylist()), coded.indices.to_numpy()
-    starts = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
-    bad = np.concatenate([[0], np.cumsum(~aligned.good[codes])])
-    return Block(aligned, codes, starts, (bad[starts[1:]] == bad[starts[:-1]]) & (np.diff(starts) > 0))
+def aligned_blocks(batches: Iterator[pa.RecordBatch], aligner: Aligner, spell: bool = True) -> Iterator[tuple[pa.RecordBatch, Block]]:
+    """All rows in batches of about BLOCK_BYTES of text, in an order of their own, with their alignment."""
+    for batch in text_blocks(batches, BLOCK_BYTES):
+        order, words, n = aligner.split(batch.column("text"))
+        coded = words.dictionary_encode()
+        aligned, codes = aligner.align(coded.dictionary, spell), coded.indices.to_numpy()
+        starts = np.concatenate([[0], np.cumsum(n)])
+        bad = np.concatenate([[0], np.cumsum(~aligned.good[codes])])
+        yield batch.take(pa.array(order)), Block(aligned, codes, starts, (bad[starts[1:]] == bad[starts[:-1]]) & (n > 0))
 
 
 def _summed(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -234,14 +275,14 @@ def _count_pairs(json_text: str, piece_model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(json_text, piece_model)
         pairs, n = np.empty(0, np.int64), np.empty(0, np.int64)
-        for _, block in aligned_blocks(batches, aligner):
+        for _, block in aligned_blocks(batches, aligner, spell=False):
             times = np.bincount(block.codes[np.repeat(block.good, np.diff(block.starts))], minlength=len(block.aligned.good))
             new = _summed(block.aligned.link_pair, times[block.aligned.link_word])
             pairs, n = _summed(np.concatenate([pairs, new[0]]), np.concatenate([n, new[1]]))
             if len(pairs) > COUNTED_PAIRS:
-                yield from taken(pairs, n, len(aligner.b_bytes))
+                yield from taken(pairs, n, len(aligner.b.bytes_of))
                 pairs, n = pairs[:0], n[:0]
-        yield from taken(pairs[n > 0], n[n > 0], len(aligner.b_bytes))
+        yield from taken(pairs[n > 0], n[n > 0], len(aligner.b.bytes_of))
 
     return run
 

@@ -8,6 +8,10 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: A worker process remembers the pre-tokens it met last, up to twice this many.
@@ -72,6 +76,63 @@ def _is_plain_byte_level(json_text: str) -> bool:
     )
 
 
+#: How a byte-level vocabulary cuts a text before merging: English endings, letters, digits, other signs, white space.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def token_bytes(json_text: str) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    parts, byte_of = json.loads(json_text), {sign: bytes([byte]) for byte, sign in enumerate(_byte_signs())}
+    added = {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
+    entries = {i: b"".join(byte_of.get(c) or c.encode() for c in entry) for entry, i in parts["model"]["vocab"].items()} | added
+    return [entries.get(i, b"") for i in range(max(entries) + 1)]
+
+
+@lru_cache(maxsize=2)
+def byte_encoding(json_text: str):
+    """The same tokenizer in the `tiktoken` library, which takes a fifth of the time; None if it can't be the same.
+
+    That needs a plain byte-level vocabulary in which ids follow the order of the merges.
+    """
+    import tiktoken
+
+    parts = json.loads(json_text)
+    model, added = parts["model"], parts["added_tokens"]
+    if model["type"] != "BPE" or not _is_plain_byte_level(json_text) or parts["pre_tokenizer"].get("add_prefix_space"):
+        return None
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    flags = ("single_word", "lstrip", "rstrip")
+    special = {t["content"]: t["id"] for t in added if t["special"]}
+    if merged != sorted(merged) or len(special) < len(added) or any(t[f] for t in added for f in flags):
+        return None
+    ids = token_bytes(json_text)
+    ranks = {ids[i]: i for i in model["vocab"].values() if i not in special.values()}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def plain_encoder(json_text: str) -> Callable[[str], list[int]]:
+    """A function from a text to its ids that takes special strings for plain text."""
+    fast = byte_encoding(json_text)
+    if fast:
+        return fast.encode_ordinary
+    from tokenizers import Tokenizer
+
+    slow = Tokenizer.from_str(json_text)
+    slow.encode_special_tokens = True
+    slow.no_truncation()
+    slow.no_padding()
+    return lambda text: slow.encode(text, add_special_tokens=False).ids
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in batches with about `size` bytes in their column text at most."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(sizes)], strict=True):
+            yield batch.slice(start, end - start)
+
+
 class Pieces:
     """What `value` makes of the ids of each pre-token, worked out once per distinct pre-token.
 
