@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emlak.llm.common import column, stored
-from emlak.llm.pieces import TOKENIZER_FILE, plain_encoder, text_blocks, token_bytes
+from emlak.llm.pieces import TOKENIZER_FILE, encoder, text_blocks, token_bytes
 
 PIECE_FILE = "piece_bpe_32k.model"
 #: At most so many pairs of ids are known to every task.
@@ -113,13 +113,13 @@ class Aligned(NamedTuple):
 class Side(NamedTuple):
     """One of the two tokenizers: texts to ids, what each id stands for, and the space it doesn't add by itself."""
 
-    encode: Callable[[str], list[int]]
+    encode: Callable[[str], Sequence[int]]
     bytes_of: list[bytes]
     sizes: np.ndarray
     lead: str
 
     @classmethod
-    def of(cls, encode: Callable[[str], list[int]], bytes_of: list[bytes], lead: str) -> Side:
+    def of(cls, encode: Callable[[str], Sequence[int]], bytes_of: list[bytes], lead: str) -> Side:
         return cls(encode, bytes_of, np.array([len(x) for x in bytes_of]), lead)
 
 
@@ -132,7 +132,7 @@ class Aligner:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         entries = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
         b_bytes = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace(_SPACE_SIGN, " ").encode() for i, p in enumerate(entries)]
-        self.a = Side.of(plain_encoder(json_text), token_bytes(json_text), " ")
+        self.a = Side.of(encoder(json_text, special=False), token_bytes(json_text), " ")
         self.b = Side.of(lambda text: pieces.encode(text), b_bytes, "")
         # Texts can't be cut where a piece goes on behind the cut.
         self.by_word = not any(re.search(f"[^{_SPACE_SIGN}]{_SPACE_SIGN}", p) for p in entries)

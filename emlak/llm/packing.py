@@ -14,8 +14,8 @@ can be packed at the same time.
 from __future__ import annotations
 
 import math
-import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,29 +23,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emlak.llm.common import NO_ID, column, content_key, document_id, stored
-from emlak.llm.pieces import blocks, pre_tokens, shared_pieces, tokenizer_json
+from emlak.llm.pieces import encoder, tokenizer_json
 
 WINDOW_TOKENS = 1024
 #: The shortest cut made to give a source its share.
 LEAST_PIECE = 1
 #: Bytes of text packed together in one task.
-PART_BYTES = 16_000_000
+PART_BYTES = 8_000_000
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def _id_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def token_ids(texts: list[str | None], json_text: str, end_id: int) -> Iterator[bytes]:
-    """Each text's token ids and `end_id`, as little-endian unsigned 32-bit numbers."""
-    table, end = shared_pieces(json_text, _id_bytes), _id_bytes([end_id])
-    for block in blocks(texts):
-        split = [pre_tokens(t) for t in block]
-        pieces = table.learn(split)
-        for parts in split:
-            yield b"".join([*map(pieces.__getitem__, parts), end])
+@lru_cache(maxsize=1)
+def _encoder(json_text: str) -> Callable[[str], np.ndarray]:
+    return encoder(json_text)
 
 
 def round_robin(
@@ -86,48 +77,53 @@ def _powers_of_two(n: int) -> list[int]:
     return [1 << i for i in range(n.bit_length() - 1, -1, -1) if n >> i & 1]
 
 
+def _streams(docs: pa.Table, names: list[str | None], json_text: str, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens, queue by queue: (tokens, first token of each document, its row, length of each queue)."""
+    encode, end = _encoder(json_text), np.array([end_id], dtype=np.uint32)
+    queue_of = {name: q for q, name in enumerate(names)}
+    queue = np.array([queue_of[s] for s in docs.column("source").to_pylist()], dtype=np.int64)
+    row = np.argsort(queue, kind="stable")
+    text, tokens, sizes = docs.column("text").combine_chunks(), [np.empty(0, np.uint32)], np.zeros(len(row), dtype=np.int64)
+    for place, i in enumerate(row.tolist()):
+        ids = encode(text[i].as_py() or "")
+        tokens += [ids, end]
+        sizes[place] = len(ids) + 1
+    return np.concatenate(tokens), np.cumsum(sizes) - sizes, row, np.bincount(queue[row], weights=sizes, minlength=len(names)).astype(np.int64)
+
+
 def _pack(json_text: str, end_id: int, window: int, least: int):
     def run(key: tuple, docs: pa.Table, sources: pa.Table) -> pa.Table:
-        names = sources.column("source").to_pylist()
-        queue_of = {name: q for q, name in enumerate(names)}
-        queues: list[list[tuple[int | None, bytes]]] = [[] for _ in names]
-        ids = token_ids(docs.column("text").to_pylist(), json_text, end_id)
-        for doc, source, tokens in zip(
-            docs.column("doc").to_pylist(), docs.column("source").to_pylist(), ids, strict=True
-        ):
-            queues[queue_of[source]].append((doc, tokens))
-        lengths = [sum(len(t) for _, t in queue) // 4 for queue in queues]
-        total = sum(lengths)
-        first = key[0].as_py() << 32
+        tokens, begins, row, lengths = _streams(docs, sources.column("source").to_pylist(), json_text, end_id)
+        total = len(tokens)
         # Full windows come first; the rest is cut at powers of two, which need no padding.
-        edges = np.cumsum([window] * (total // window) + _powers_of_two(total % window))
-        at, sequence, begin = 0, 0, 0
-        place = [(0, 0)] * len(queues)  # document and token that each queue has come to
-        rows: list[tuple] = []
+        sequences = np.cumsum([0, *[window] * (total // window), *_powers_of_two(total % window)])
         # Credit is known in bytes; what a queue starts with changes its part of the first window by half at most.
         tokens_per_byte = total / sum(sources.column("size").to_pylist())
         share = sources.column("share").to_numpy()
         earned = window * share / (share.sum() or 1)
         credit = np.clip(sources.column("credit").to_numpy() * tokens_per_byte, -earned / 4, earned / 4)
         credit -= credit.sum() * earned / window
-        for q, n in round_robin(lengths, share.tolist(), credit.tolist(), window, least):
-            while n:
-                index, start = place[q]
-                doc, tokens = queues[q][index]
-                size = len(tokens) // 4
-                take = min(n, size - start, int(edges[sequence]) - at)
-                rows.append((doc, start, take, tokens[4 * start : 4 * (start + take)], size, first + sequence, at - begin))
-                n -= take
-                at += take
-                place[q] = (index, start + take) if start + take < size else (index + 1, 0)
-                if at == edges[sequence]:
-                    sequence, begin = sequence + 1, at
-        columns = list(zip(*rows, strict=True)) or [()] * 7
-        kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
-        return pa.table(
-            [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
-            names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
-        )
+        visits = np.array(list(round_robin(lengths.tolist(), share.tolist(), credit.tolist(), window, least)), dtype=np.int64).reshape(-1, 2)
+
+        # Where each visit's tokens come from and go to.
+        goes_to, order = np.cumsum(visits[:, 1]) - visits[:, 1], np.argsort(visits[:, 0], kind="stable")
+        comes_from = np.empty_like(goes_to)
+        comes_from[order] = np.cumsum(visits[order, 1]) - visits[order, 1]  # queues lie one behind the other
+        of_document = order[np.searchsorted(comes_from[order], begins, side="right") - 1]
+        # A piece ends where a visit, a document or a sequence does.
+        at = np.unique(np.concatenate([goes_to, goes_to[of_document] + begins - comes_from[of_document], sequences[:-1]]))
+        length = np.diff(at, append=total)
+        visit = np.searchsorted(goes_to, at, side="right") - 1
+        source = comes_from[visit] + at - goes_to[visit]
+        document, sequence = np.searchsorted(begins, source, side="right") - 1, np.searchsorted(sequences, at, side="right") - 1
+        packed = tokens[np.arange(total) + np.repeat(source - at, length)].astype("<u4")
+        ids = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer((4 * np.append(at, total)).astype(np.int32)), pa.py_buffer(packed)])
+        size = np.diff(begins, append=total)
+        columns = [
+            docs.column("doc").combine_chunks().take(pa.array(row[document])), pa.array(source - begins[document]), pa.array(length), ids,
+            pa.array(size[document]), pa.array((key[0].as_py() << 32) + sequence), pa.array(at - sequences[sequence]),
+        ]
+        return pa.table(columns, names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     return run
 

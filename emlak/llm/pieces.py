@@ -110,18 +110,28 @@ def byte_encoding(json_text: str):
     return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def plain_encoder(json_text: str) -> Callable[[str], list[int]]:
-    """A function from a text to its ids that takes special strings for plain text."""
-    fast = byte_encoding(json_text)
-    if fast:
-        return fast.encode_ordinary
+def encoder(json_text: str, special: bool = True) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, as the `tokenizers` library gives them without added tokens.
+
+    With `special`, special strings in the text become their own ids, else they are plain text.
+    """
     from tokenizers import Tokenizer
 
-    slow = Tokenizer.from_str(json_text)
-    slow.encode_special_tokens = True
+    fast, slow = byte_encoding(json_text), Tokenizer.from_str(json_text)
+    slow.encode_special_tokens = not special
     slow.no_truncation()
     slow.no_padding()
-    return lambda text: slow.encode(text, add_special_tokens=False).ids
+    allowed = "all" if special else set()
+
+    def encode(text: str) -> np.ndarray:
+        if fast:
+            try:
+                return fast.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+            except ValueError:  # a run of white space too long for its pattern
+                pass
+        return np.array(slow.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    return encode
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
