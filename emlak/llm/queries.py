@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emlak.llm import exact_dedup, line_dedup, lm_scoring, mixing, neighbours, packing, pseudonyms, simhash, token_counts, toxicity
+from emlak.llm import (
+    alignment,
+    exact_dedup,
+    line_dedup,
+    lm_scoring,
+    minhash,
+    mixing,
+    neighbours,
+    packing,
+    prefix_trie,
+    pseudonyms,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from emlak.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -110,3 +124,24 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 embeddings nearest to every twentieth one, by inner product."""
     vectors = read_table(spark, base_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how its tokens by two tokenizers lie over each other, and a hash of the groups that end together."""
+    found = alignment.align_tokenizers(_documents(spark, base_dir), groups=lambda text: F.when(text != "", F.sha2(text, 256)).otherwise(""))
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def shared_shingles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its group of documents that share 85% of their three-word shingles, and whether it stays."""
+    groups = minhash.near_duplicate_groups(_documents(spark, base_dir), shingle_words=3, percent=85)
+    return groups.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), F.col("doc").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per distinct beginning of conversations: how many share it, what lies below it and what sharing saves."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    ends = F.coalesce("ids_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.nodes.join(prefix_trie.member_hashes(trie.members), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"), ends
+    )
