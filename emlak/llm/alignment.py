@@ -36,9 +36,9 @@ PIECE_FILE = "piece_bpe_32k.model"
 #: At most so many pairs of ids are known to every task.
 COMMON = 2_000_000
 #: Bytes of text aligned at a time.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 3_000_000
 #: Entries that a product of matrices makes at a time.
-PRODUCT_ENTRIES = 10_000_000
+PRODUCT_ENTRIES = 1_000_000
 #: Pairs that a task counts before it hands them on.
 COUNTED_PAIRS = 3_000_000
 
