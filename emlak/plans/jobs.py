@@ -84,7 +84,7 @@ def run_clean_job(
 
 def run_clean_folder_job(spark: SparkSession, folder: str, out_dir: str) -> CleanOutputs:
     """Clean the listings in a folder of headed CSV files, whose columns may come in any order."""
-    rows = read_csv_by_name(spark, folder, RAW_CSV_SCHEMA)
+    rows = read_csv_by_name(spark, folder, RAW_CSV_SCHEMA, out_dir)
     return run_clean_job(spark, rows, out_dir, keep=())
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import re
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from emlak.config import LABELLED_COLUMNS
-from emlak.sources.csv_lines import split_fields
+from emlak.sources.tables import written
 
 # Quote with '"' and double inner quotes; keep outer white space byte for byte.
 _CSV_OPTIONS = {
@@ -72,10 +75,15 @@ def _written(name: str) -> Column:
     return F.coalesce(F.when(text.rlike(r'[",\r\n]|\A[\s\x{A0}]|[\s\x{A0}]\z|\A\z'), quoted).otherwise(text), F.lit(""))
 
 
+def csv_line(columns: Iterable[str]) -> Column:
+    """These columns as a line of a CSV file."""
+    return F.concat_ws(",", *map(_written, columns))
+
+
 def csv_file_lines(df: DataFrame) -> DataFrame:
     """The header and the rows as the lines of one CSV file, in one partition."""
     header = df.sparkSession.createDataFrame([(0, ",".join(df.columns))], "place int, line string")
-    lines = df.select(F.lit(1).alias("place"), F.concat_ws(",", *map(_written, df.columns)).alias("line"))
+    lines = df.select(F.lit(1).alias("place"), csv_line(df.columns).alias("line"))
     return header.union(lines).repartition(1).sortWithinPartitions("place").select("line")
 
 
@@ -110,38 +118,72 @@ def read_csv(
     return reader.option("enforceSchema", "true").schema(schema).csv(path)
 
 
+# A whole line as one field: nothing separates or quotes parts of it.
+_WHOLE_LINES = {"header": "true", "sep": "\u0001\u0002\u0001", "quote": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}
+HEADER_READERS = 32
+
+
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a file that Spark can read, compressed or not; None for an empty file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def file_headers(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """The files of a folder by their header's column names. One name per file reaches the driver, no rows."""
-    lines = spark.read.text(folder).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    # A file's first line is the first one of the task that reads its beginning.
-    first = lines.where("start = 0").groupBy("file").agg(F.min_by("line", "place").alias("line"))
-    names = split_fields(F.regexp_replace("line", "\\A\ufeff", ""))  # without a byte-order mark
-    files: dict[tuple[str, ...], list[str]] = {}
-    for row in first.select("file", names.alias("names")).orderBy("file").collect():
-        # The scan gives paths as URLs; the reader takes plain ones, in which signs of a pattern are escaped.
-        path = re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(row.file))
-        files.setdefault(tuple(row.names), []).append(path)
+    """The files of a folder, as URLs, by their header's column names. Only the start of each file is read."""
+    found = sorted(file.replace(":///", ":/") for file in spark.read.text(folder).inputFiles())  # as a scan's metadata has them
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        lines = pool.map(lambda file: _first_line(spark, file), found)
+        files: dict[tuple[str, ...], list[str]] = {}
+        for file, line in zip(found, lines, strict=True):
+            if line is not None:
+                files.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff")]), [])), []).append(file)
     return files
 
 
-def read_csv_by_name(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def _as_pattern(file: str) -> str:
+    """A file's URL as the reader takes it: a plain path in which signs of a pattern are escaped."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(file))
+
+
+def read_csv_by_name(spark: SparkSession, folder: str, schema: StructType, work_dir: str) -> DataFrame:
     """All headed CSV files of a folder as one table, columns bound by the names in each file's header.
 
     Files may order their columns differently, lack some (read as null) or have more
     (left out). A folder without files gives no rows.
+
+    Files are split over tasks and read line by line, once, into a table in `work_dir`. A
+    line with an odd number of quotes may be part of a record over several lines. The
+    files that have one are read again, each in one task.
     """
     type_of = {f.name: f.dataType for f in schema}
-    out = spark.createDataFrame([], schema)
-    for names, files in file_headers(spark, folder).items():
-        known = [n for n in names if n in type_of]
+    groups = file_headers(spark, folder)
+    lines = spark.createDataFrame([], StructType([StructField("file", StringType()), StructField("open", StringType()), *schema]))
+    lines = lines.withColumn("open", F.col("open").cast("boolean"))
+    layouts = {}
+    for names, files in groups.items():
         # Other columns are read under names of their own, so that none can clash.
-        fields = [StructField(n if n in type_of else f"other {i}", type_of.get(n, StringType())) for i, n in enumerate(names)]
-        out = out.unionByName(read_csv(spark, files, StructType(fields)).select(*known), allowMissingColumns=True)
+        layouts[names] = StructType([StructField(n if n in type_of else f"other {i}", type_of.get(n, StringType())) for i, n in enumerate(names)])
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in layouts[names])
+        record = F.from_csv("line", ddl, {**_CSV_OPTIONS, **_READ_ONLY})
+        whole = spark.read.options(**_WHOLE_LINES).schema("line string").csv([_as_pattern(f) for f in files])
+        read = whole.select(F.col("_metadata.file_path").alias("file"), (F.regexp_count("line", F.lit('"')) % 2 == 1).alias("open"), record.alias("record"))
+        lines = lines.unionByName(read.select("file", "open", *(F.col("record")[n].alias(n) for n in names if n in type_of)), allowMissingColumns=True)
+    lines = written(lines, f"{work_dir}/csv_lines")
+
+    again = {r.file for r in lines.where("open").select("file").distinct().collect()}
+    out = (lines.where(~F.col("file").isin(*again)) if again else lines).select(*schema.names)
+    for names, files in groups.items():
+        files = [_as_pattern(f) for f in files if f in again]
+        if files:
+            known = [n for n in names if n in type_of]
+            out = out.unionByName(read_csv(spark, files, layouts[names]).select(*known), allowMissingColumns=True)
     return out
 
 

@@ -155,7 +155,7 @@ def test_csv_missing_values_read_back_as_null(spark, scratch):
     assert tuple(back) == (None, None, "a", "", None)
 
 
-def test_a_folder_of_files_is_read_by_column_name(spark, scratch):
+def test_a_folder_of_files_is_read_by_column_name(spark, scratch, tmp_path):
     """Made-up files with columns in different orders, a byte-order mark, an extra column and a record over two lines."""
     texts = {
         "a [b].csv": '\ufeff_id,m2,oda,il,ilce,fiyat,binaYasi,metreKare\nx,1,3+1,,"",5,,"9\n0"\n',
@@ -165,8 +165,29 @@ def test_a_folder_of_files_is_read_by_column_name(spark, scratch):
     for name, text in texts.items():
         with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as f:
             f.write(text)
-    rows = read_csv_by_name(spark, scratch, RAW_CSV_SCHEMA).orderBy("_id").collect()
+    work = str(tmp_path / "work")
+    rows = read_csv_by_name(spark, scratch, RAW_CSV_SCHEMA, work).orderBy("_id").collect()
     assert [tuple(r) for r in rows] == [
         ("x", 1, "3+1", None, "", 5, None, "9\n0"),
         ("y", None, None, 'a "b", c', " d ", 7, None, None),
     ]
+
+
+def test_files_are_split_unless_a_record_spans_lines(spark, scratch, tmp_path):
+    """Made-up files of many lines; in one of them a single record has a line break."""
+    header = ",".join(RAW_CSV_SCHEMA.names)
+    for name, text in (("plain", "nowhere"), ("broken", '"no\nwhere"')):
+        rows = [f'{name}{i},{i},2+1,"il, {i}",x,5,,' for i in range(3000)]
+        rows[1500] = f"{name}1500,1500,2+1,{text},x,5,,"
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8") as f:
+            f.write("\n".join([header, *rows]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_csv_by_name(spark, scratch, RAW_CSV_SCHEMA, str(tmp_path / "work"))
+        got = {r._id: (r.m2, r.il, r.metreKare) for r in rows.collect()}
+        assert len(spark.read.parquet(str(tmp_path / "work" / "csv_lines")).inputFiles()) > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {f"{n}{i}": (i, f"il, {i}", None) for n in ("plain", "broken") for i in range(3000)}
+    assert got == want | {"plain1500": (1500, "nowhere", None), "broken1500": (1500, "no\nwhere", None)}
