@@ -11,8 +11,8 @@ from emlak.functions.numbers import truncate_price
 from emlak.operators.cleaning import DEFAULT_CLEANING, filter_below, row_rules
 
 
-def latest_captures(raw: DataFrame) -> DataFrame:
-    """Per listing id, the whole row captured last; rows without an id are left out.
+def latest_captures(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Per listing id (and value of the columns `per`), the whole row captured last; rows without an id are left out.
 
     Of different rows captured at the same time, the lowest price wins, then the lowest
     area, layout, province, district, building age, area text and posting time, missing
@@ -20,7 +20,7 @@ def latest_captures(raw: DataFrame) -> DataFrame:
     """
     ties = [x for c in ("fiyat", "m2", "oda", "il", "ilce", "binaYasi", "metreKare", "ilan_tarihi") for x in (F.isnull(c), F.col(c))]
     order = F.struct(-F.unix_micros("scraped_at"), *ties)
-    rows = raw.where(F.col("_id").isNotNull()).groupBy("_id").agg(F.min_by(F.struct(*raw.columns), order).alias("row"))
+    rows = raw.where(F.col("_id").isNotNull()).groupBy("_id", *per).agg(F.min_by(F.struct(*raw.columns), order).alias("row"))
     return rows.select("row.*")
 
 
@@ -66,20 +66,30 @@ def underpriced(scored: DataFrame) -> DataFrame:
     )
 
 
-def _utc(time: str) -> Column:
-    return F.to_utc_timestamp(F.col(time), F.current_timezone())
+def month_of(time: str) -> Column:
+    """The first day of a time's calendar month in UTC."""
+    return F.trunc(F.to_utc_timestamp(F.col(time), F.current_timezone()), "month")
+
+
+def valid_listings(captures: DataFrame, config: CleaningConfig = DEFAULT_CLEANING, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Captures cleaned as for training, with the columns `keep` as well, but small districts stay.
+
+    A row that misses any value but its id is dropped, whether `keep` names the column or not.
+    Areas of 0 or less and placeholder prices up to 1 are left out.
+    """
+    whole = captures.dropna(subset=[c for c in captures.columns if c != "_id"])
+    rows = filter_below(row_rules(whole, config, keep), "fiyat", config.price_bound)
+    return rows.where((F.col("m2") > 0) & (F.col("fiyat") > 1))
 
 
 def monthly_prices(captures: DataFrame, config: CleaningConfig = DEFAULT_CLEANING) -> DataFrame:
     """Listings, median price and median price per square metre by province, district and month of posting (UTC).
 
-    Listings are cleaned as for training, but small districts stay. Areas of 0 or less and
-    placeholder prices up to 1 are left out.
+    See `valid_listings` for the listings that count.
     """
-    rows = filter_below(row_rules(captures, config, keep=("ilan_tarihi",)), "fiyat", config.price_bound)
     return (
-        rows.where((F.col("m2") > 0) & (F.col("fiyat") > 1))
-        .groupBy("il", "ilce", F.trunc(_utc("ilan_tarihi"), "month").alias("month"))
+        valid_listings(captures, config, keep=("ilan_tarihi",))
+        .groupBy("il", "ilce", month_of("ilan_tarihi").alias("month"))
         .agg(
             F.count("*").alias("listings"),
             F.median("fiyat").alias("median_price"),

@@ -13,6 +13,7 @@ second scan and no join back by request id.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -29,6 +30,7 @@ from emlak.config import (
 )
 from emlak.functions.numbers import format_quote, parse_int_any_script, truncate_price
 from emlak.functions.text import form_layout_valid, normalize_form_text, qualify_central
+from emlak.operators.distributions import kth_smallest
 from emlak.operators.model import vocabularies
 
 REQUEST_TEXT = ("oda", "il", "ilce")
@@ -85,9 +87,13 @@ def request_status() -> Column:
 
 
 def validate_requests(
-    requests: DataFrame, known: DataFrame | Places, central: str = CENTRAL_DISTRICT, deduplicate: bool = True
+    requests: DataFrame,
+    known: DataFrame | Places,
+    central: str = CENTRAL_DISTRICT,
+    deduplicate: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(request_id, m2, oda, il, ilce, status), one row per request id, normalised text kept for every status.
+    """(request_id, m2, oda, il, ilce, status) and the columns `keep`, one row per request id, normalised text kept for every status.
 
     `known` is the clean table or its place lists. Give the lists as written
     tables where there are many requests: Spark then knows how small they are and
@@ -99,7 +105,7 @@ def validate_requests(
     reqs = reqs.withColumn("ilce", qualify_central("ilce", "il", central))
     provinces, districts = known if isinstance(known, Places) else place_vocabulary(known)
     joined = reqs.join(provinces, on="il", how="left").join(districts, on="ilce", how="left")
-    return joined.select("request_id", "m2", "oda", "il", "ilce", request_status().alias("status"))
+    return joined.select("request_id", "m2", "oda", "il", "ilce", request_status().alias("status"), *keep)
 
 
 def model_layout(model: PipelineModel, col: str = "oda") -> Column:
@@ -191,3 +197,28 @@ def unknown_places(validated: DataFrame) -> DataFrame:
     value = F.when(F.col("status") == F.lit(STATUS_UNKNOWN_PROVINCE), F.col("il")).otherwise(F.col("ilce"))
     picked = validated.select(kind.alias("kind"), value.alias("value")).filter(F.col("kind").isNotNull())
     return picked.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("requests"))
+
+
+#: The share of homes that a price range leaves out on either side.
+RANGE_TAIL = 0.05
+
+
+def range_factors(calibration: DataFrame, tail: float = RANGE_TAIL) -> tuple[float, float] | None:
+    """What to multiply a prediction by for a range that holds for all but 2 * `tail` of homes like these.
+
+    `calibration` has rows (label, prediction) that the model wasn't trained on, as a written table.
+    Of n ratios of label to prediction, the k-th smallest and largest are taken, k being tail * (n + 1) rounded
+    down. None if that is 0.
+    """
+    ratios = calibration.where(F.col("prediction") > 0).select((F.col("label") / F.col("prediction")).alias("ratio"))
+    n = ratios.count()
+    k = math.floor(round(tail * (n + 1), 9))
+    return (kth_smallest(ratios, "ratio", k, n), kth_smallest(ratios, "ratio", n + 1 - k, n)) if k else None
+
+
+def with_price_ranges(predicted: DataFrame, factors: tuple[float, float] | None) -> DataFrame:
+    """Predictions with the columns low and high; without a range where the prediction isn't above 0."""
+    sides = factors or (None, None)
+    return predicted.withColumns(
+        {name: F.when(F.col("prediction") > 0, F.col("prediction") * F.lit(f).cast("double")) for name, f in zip(("low", "high"), sides, strict=True)}
+    )

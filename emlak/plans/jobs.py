@@ -215,6 +215,37 @@ def run_tune_job(
     return written(spark.createDataFrame(report, columns), f"{out_dir}/report")
 
 
+def run_backtest_job(spark: SparkSession, raw: DataFrame, out_dir: str, config: ModelConfig = ModelConfig()) -> DataFrame:
+    """Train on the listings captured before each half-year (UTC) and score those posted in it.
+
+    Per half-year with rows on both sides: period_start, rows_train, rows_scored, rows_unseen
+    (rows with a category that no training row has, not scored), and over the scored rows
+    rmse, r2 and bias, the mean of prediction less price. Test rows are captured from the start
+    of the half-year on and cleaned as the training rows are, but small districts stay.
+    """
+    quarter = F.trunc(F.to_utc_timestamp("ilan_tarihi", F.current_timezone()), "quarter")
+    half = F.when(F.month(quarter).isin(4, 10), F.add_months(quarter, -3)).otherwise(quarter)
+    periods = sorted(r.half for r in raw.select(half.alias("half")).distinct().collect())
+    report = []
+    for start in periods:
+        captured = F.to_date(F.to_utc_timestamp("scraped_at", F.current_timezone()))
+        out = f"{out_dir}/{start:%Y-%m}"
+        train = run_clean_job(spark, raw.where(captured < F.lit(start)), out, keep=(), export=False).clean
+        tested = raw.where((captured >= F.lit(start)) & (half == F.lit(start)))
+        tested = written(filter_below(row_rules(tested, DEFAULT_CLEANING)).select(*CLEAN_COLUMNS), f"{out}/tested")
+        rows_train = train.count()
+        if not rows_train or tested.isEmpty():
+            continue
+        model = fit_price_model(labelled(train), config)
+        scored = written(holdout_scores(model, labelled(tested)), f"{out}/scored")
+        error = F.col("prediction") - F.col("label")
+        found = scored.agg(F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("bias"), F.var_pop("label").alias("spread")).first()
+        r2 = 1 - found.rmse**2 / found.spread if found.spread else None
+        report.append((start, rows_train, found.n, tested.count() - found.n, found.rmse, r2, found.bias))
+    columns = "period_start date, rows_train long, rows_scored long, rows_unseen long, rmse double, r2 double, bias double"
+    return written(spark.createDataFrame(report, columns), f"{out_dir}/report")
+
+
 @dataclass
 class EvaluateOutputs:
     metrics: DataFrame

@@ -14,14 +14,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emlak.config import CATEGORY_COLUMNS, CLEAN_COLUMNS, ModelConfig
+from emlak.config import CATEGORY_COLUMNS, CLEAN_COLUMNS, STATUS_OK, ModelConfig
 from emlak.functions import numbers as N
 from emlak.functions.text import compound_key
 from emlak.operators import cleaning as C
 from emlak.operators import features as FT
 from emlak.operators import history as H
+from emlak.operators import market as M
 from emlak.operators import quoting as Q
 from emlak.operators import reports as R
+from emlak.operators.distributions import model_drift as score_drift
 from emlak.operators.metrics import regression_metrics
 from emlak.operators.model import fit_price_model, known_categories, score, spread, tree_summary
 from emlak.operators.splits import DRAW_COLUMN, HOLDOUT, TRAIN, with_draw, with_keyed_side
@@ -46,6 +48,7 @@ from emlak.sources.tables import (
 from emlak.streaming import exports as stream_exports
 from emlak.streaming import listings as stream_listings
 from emlak.streaming import metrics as stream_metrics
+from emlak.streaming import price_drops as stream_drops
 from emlak.streaming import quotes as stream_quotes
 
 MODEL_CONFIG = ModelConfig()
@@ -426,6 +429,26 @@ def quote_price_changes(spark, base_dir):
     return H.version_price_changes(read_table(spark, base_dir, QUOTE_LOG))
 
 
+def relisted_homes(spark, base_dir):
+    """Postings of homes that were taken offline and posted again under a new id."""
+    return M.relisted_homes(latest_listing_captures(spark, base_dir), fresh_folder(spark, base_dir, "relisted_homes"))
+
+
+def comparable_listings(spark, base_dir):
+    """The five most similar listings of each one's district and layout, with their prices."""
+    return M.comparable_listings(latest_listing_captures(spark, base_dir))
+
+
+def house_price_index(spark, base_dir):
+    """Price level by month of posting, with district, layout, area and age held equal."""
+    return M.house_price_index(latest_listing_captures(spark, base_dir))
+
+
+def backtest_price_model(spark, base_dir):
+    """The price model trained on what was known before each half-year and tried on the listings posted in it."""
+    return jobs.run_backtest_job(spark, _raw(spark, base_dir), fresh_folder(spark, base_dir, "backtest_job"), MODEL_CONFIG)
+
+
 # ---------------------------------------------------------------- requests and quotes
 
 
@@ -478,6 +501,20 @@ def predict_requests(spark, base_dir):
     return Q.predict_requests(model, spread(validated))
 
 
+def request_market_prices(spark, base_dir):
+    """Each valid request with its district's market as known when the request was made."""
+    out = fresh_folder(spark, base_dir, "request_market")
+    places = jobs.written_places(_clean(spark, base_dir), f"{out}/places")
+    valid = Q.validate_requests(_requests(spark, base_dir), places, keep=("requested_at",)).where(F.col("status") == STATUS_OK)
+    return M.prices_when_requested(valid, written(M.market_prices(_raw(spark, base_dir)), f"{out}/market"))
+
+
+def quote_price_ranges(spark, base_dir):
+    """Predicted prices of the valid requests, each with a range that about nine in ten homes fall into."""
+    calibration = written(holdout_preview(spark, base_dir), fresh_folder(spark, base_dir, "price_ranges"))
+    return Q.with_price_ranges(predict_requests(spark, base_dir), Q.range_factors(calibration))
+
+
 def quote_requests(spark, base_dir):
     """Quotes for every request: status, prediction, whole-thousand price and quote text."""
     model_path = train_outputs(spark, base_dir)[0]
@@ -533,6 +570,11 @@ def metrics_by_province(spark, base_dir):
     return regression_metrics(_scores(spark, base_dir), ["model_version", "il"], metrics=("rmse", "mae", "r2"))
 
 
+def model_drift(spark, base_dir):
+    """How far each model version's predictions, labels and errors of a month differ from the month before."""
+    return score_drift(_scores(spark, base_dir))
+
+
 def random_scored_rows(spark, base_dir):
     """Thirty logged score rows drawn at random."""
     return R.random_rows(_scores(spark, base_dir), 30)
@@ -613,3 +655,8 @@ def stream_model_metrics(spark, base_dir):
     """Per-version error metrics kept current from the stream of logged scores."""
     out = _stream_dir(spark, base_dir, "model_metrics")
     return stream_metrics.run_model_metrics(spark, table_glob(base_dir, MODEL_SCORES), out)
+
+
+def stream_price_drops(spark, base_dir):
+    """Price drops of all listings, kept current from the stream of raw captures."""
+    return stream_drops.run_price_drops(spark, table_glob(base_dir, LISTINGS_RAW), _stream_dir(spark, base_dir, "price_drops"))

@@ -254,6 +254,89 @@ SELECT kind, value, count(*) AS requests FROM (
   UNION ALL SELECT 'ilce', ilce FROM validated WHERE status = 'unknown_district'
 ) GROUP BY kind, value"""
 
+def _valid_listings(per: str = "") -> str:
+    """Each listing's latest capture (by `per` as well) that the market queries count, in clean form."""
+    by = ", ".join(("_id", *([per] if per else [])))
+    return f"""
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {by} ORDER BY scraped_at DESC,
+      fiyat NULLS LAST, m2 NULLS LAST, oda NULLS LAST, il NULLS LAST, ilce NULLS LAST, binaYasi NULLS LAST, metreKare NULLS LAST, ilan_tarihi) AS n
+    FROM (SELECT *, date_trunc('month', scraped_at)::DATE AS seen_in FROM listings_raw WHERE _id IS NOT NULL)
+  ) WHERE n = 1
+),
+valid AS (
+  SELECT _id, m2, {_merge(_trim('oda'))} AS oda, {_lower(_trim('il'))} AS il,
+         CASE WHEN {_lower(_trim('ilce'))} = 'merkez' THEN {_lower(_trim('il'))} || '-merkez' ELSE {_lower(_trim('ilce'))} END AS ilce,
+         fiyat, binaYasi, ilan_tarihi, scraped_at, seen_in
+  FROM latest WHERE {_NOT_NULL_ALL} AND fiyat BETWEEN 2 AND 2000000 AND m2 > 0
+)"""
+
+
+MONTHLY_DISTRICT_PRICES = f"""WITH {_valid_listings()}
+SELECT il, ilce, date_trunc('month', ilan_tarihi)::DATE AS month, count(*) AS listings,
+       median(fiyat) AS median_price, median(fiyat / m2) AS median_price_m2
+FROM valid GROUP BY ALL"""
+
+RELISTED_HOMES = f"""WITH RECURSIVE {_valid_listings()},
+links AS (
+  SELECT a._id AS a, b._id AS b FROM valid a JOIN valid b USING (il, ilce, oda, m2, binaYasi)
+  WHERE b.ilan_tarihi > a.scraped_at AND b.ilan_tarihi <= a.scraped_at + INTERVAL 2160 HOURS
+    AND 10 * abs(a.fiyat - b.fiyat) <= greatest(a.fiyat, b.fiyat)
+),
+both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reached AS (SELECT a, b FROM both_ways UNION SELECT r.a, l.b FROM reached r JOIN both_ways l ON r.b = l.a),
+homes AS (SELECT a AS _id, min(b) AS home FROM reached GROUP BY a)
+SELECT first_value(_id) OVER w AS home_id, _id, row_number() OVER w AS posting, ilan_tarihi, fiyat
+FROM homes JOIN valid USING (_id) WINDOW w AS (PARTITION BY home ORDER BY ilan_tarihi, _id)"""
+
+COMPARABLE_LISTINGS = f"""WITH {_valid_listings()},
+ranked AS (
+  SELECT a._id, b._id AS comparable_id, abs(a.m2 - b.m2)::BIGINT + abs(a.binaYasi - b.binaYasi) AS difference, b.fiyat, b.scraped_at
+  FROM valid a JOIN valid b ON a.il = b.il AND a.ilce = b.ilce AND a.oda = b.oda AND a._id <> b._id
+)
+SELECT _id, row_number() OVER (PARTITION BY _id ORDER BY difference, scraped_at DESC, comparable_id)::INT AS rank, comparable_id, difference, fiyat
+FROM ranked QUALIFY rank <= 5"""
+
+REQUEST_MARKET_PRICES = f"""WITH {VALIDATED_CTE}, {_valid_listings("seen_in")},
+market AS (SELECT il, ilce, seen_in AS month, count(*) AS listings, median(fiyat / m2) AS median_price_m2 FROM valid GROUP BY ALL),
+asked AS (
+  SELECT v.request_id, r.requested_at, v.m2, v.il, v.ilce, date_trunc('month', r.requested_at)::DATE AS asked_in
+  FROM validated v JOIN requests r USING (request_id) WHERE v.status = 'ok'
+),
+known AS (
+  SELECT a.*, (SELECT max(month) FROM market k WHERE k.il = a.il AND k.ilce = a.ilce AND k.month < a.asked_in) AS month FROM asked a
+)
+SELECT request_id, requested_at, m2, il, ilce, month, listings, median_price_m2, CASE WHEN m2 > 0 THEN median_price_m2 * m2 END AS market_price
+FROM known LEFT JOIN market USING (il, ilce, month)"""
+
+_SHIFTED_VALUES = "(VALUES ('prediction', prediction), ('label', label::DOUBLE), ('error', label - prediction)) AS m(measure, x)"
+MODEL_DRIFT = f"""WITH rows AS (
+  SELECT *, date_trunc('month', scored_at)::DATE AS month FROM model_scores WHERE isfinite(prediction)
+),
+counts AS (SELECT model_version, month, count(*) AS scores FROM rows GROUP BY ALL),
+pairs AS (
+  SELECT n.model_version, n.month, n.scores, b.scores AS scores_before
+  FROM counts n JOIN counts b ON n.model_version = b.model_version AND b.month = n.month - INTERVAL 1 MONTH
+),
+sided AS (
+  SELECT p.*, measure, x, (r.month = p.month)::INT AS now FROM pairs p
+  JOIN rows r ON r.model_version = p.model_version AND r.month IN (p.month, p.month - INTERVAL 1 MONTH), LATERAL {_SHIFTED_VALUES}
+),
+shares AS (
+  SELECT *, abs(sum(now) OVER w / scores - sum(1 - now) OVER w / scores_before) AS distance
+  FROM sided WINDOW w AS (PARTITION BY model_version, month, measure ORDER BY x RANGE UNBOUNDED PRECEDING)
+)
+SELECT model_version, month, scores, scores_before, max(distance) FILTER (measure = 'prediction') AS prediction_shift,
+       max(distance) FILTER (measure = 'label') AS label_shift, max(distance) FILTER (measure = 'error') AS error_shift
+FROM shares GROUP BY ALL"""
+
+PRICE_DROPS = """WITH captures AS (
+  SELECT _id, scraped_at, min(fiyat) AS fiyat FROM listings_raw WHERE _id IS NOT NULL AND fiyat > 1 GROUP BY ALL
+),
+priced AS (SELECT *, lag(fiyat) OVER (PARTITION BY _id ORDER BY scraped_at) AS before FROM captures)
+SELECT _id, scraped_at AS dropped_at, before AS old_price, fiyat AS new_price FROM priced WHERE fiyat < before"""
+
 REFERENCE_SQL: dict[str, str] = {
     "drop_listing_id": DROP_LISTING_ID,
     "project_listing_columns": PROJECT_LISTING_COLUMNS,
@@ -300,9 +383,15 @@ REFERENCE_SQL: dict[str, str] = {
     "validate_quote_requests": VALIDATE_QUOTE_REQUESTS,
     "quote_status_counts": QUOTE_STATUS_COUNTS,
     "unknown_request_places": UNKNOWN_REQUEST_PLACES,
+    "monthly_district_prices": MONTHLY_DISTRICT_PRICES,
+    "relisted_homes": RELISTED_HOMES,
+    "comparable_listings": COMPARABLE_LISTINGS,
+    "request_market_prices": REQUEST_MARKET_PRICES,
+    "model_drift": MODEL_DRIFT,
     # Streams end, once every row has arrived, equal to these batch results.
     "stream_clean_listings": CLEAN_LISTINGS,
     "stream_district_counts": DISTRICT_COUNTS,
     "stream_room_layout_counts": ROOM_LAYOUT_COUNTS,
     "stream_model_metrics": REGRESSION_METRICS_BY_VERSION,
+    "stream_price_drops": PRICE_DROPS,
 }
