@@ -20,6 +20,7 @@ from emlak.llm import (
     token_counts,
     toxicity,
 )
+from emlak.llm.common import stored
 from emlak.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -92,11 +93,10 @@ def _taught(id_col: str = "doc_id") -> Column:
 def target_resemblance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: how much more it resembles documents marked as good than the corpus as a whole."""
     good = read_table(spark, base_dir, "labels").where((F.col("quality") == 1) & _taught())
-    marked = good.select("doc_id", F.lit(True).alias("good")).distinct()
+    # Stored, its size is known: Spark broadcasts it where it is small, and otherwise shuffles.
+    marked = stored(good.select("doc_id", F.lit(True).alias("good")).distinct(), "good-documents")
     docs = _documents(spark, base_dir).select("doc_id", "text")
-    # Labels grow with the corpus, so they are never broadcast.
-    tables = lm_scoring.train(docs.join(marked.hint("shuffle_hash"), "doc_id", "left"), F.col("good"))
-    return lm_scoring.with_losses(docs, tables, "losses").select("doc_id", "losses.*")
+    return lm_scoring.document_losses(docs, lm_scoring.train(docs.join(marked, "doc_id", "left"), F.col("good")))
 
 
 def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:

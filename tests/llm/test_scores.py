@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import Counter
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emlak.llm import lm_scoring, neighbours, pseudonyms, toxicity
+from emlak.llm import lm_scoring, neighbours, pseudonyms, queries, toxicity
 
 
 def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
@@ -82,36 +83,58 @@ def test_digits_in_insults_are_read_as_any_letter_they_stand_for():
     assert toxicity.features("a circus c1own and a sore loser", model) == (0.0, 0.0)
 
 
-@pytest.mark.parametrize("common", [0, 3, 1000])
-def test_losses_match_a_model_counted_by_hand(spark, common):
-    texts = [("a b a b", True), (" a a\ta  a", False), (None, None), ("", True), ("a b a b", True)]
-    df = spark.createDataFrame(texts, "text string, good boolean")
-    models = lm_scoring.train(df, F.col("good"), common=common)
-    new = spark.createDataFrame([("b unseen",)], "text string")
-
-    def grams(text):
-        words = (text or "").split()
-        return [*words, *zip([None, *words], words)]
-
-    counts = [Counter(g for t, good in texts if good or not only for g in grams(t)) for only in (False, True)]
-    size = len(counts[0]) + 1
-    rows = lm_scoring.with_losses(df, models, "l").collect()
-    score = {r.text: r.l.score for r in rows}
-    assert score["a b a b"] > 0 > score[" a a\ta  a"] and score[None] == score[""] == 0
-    for r in [*rows, *lm_scoring.with_losses(new, models, "l").collect()]:
-        n = len((r.text or "").split())
-        by_hand = [sum(-math.log((c[g] + 0.1) / (c.total() + 0.1 * size)) for g in grams(r.text)) / max(n, 1) for c in counts]
-        assert r.l.n_tokens == n and np.allclose([r.l.background_loss, r.l.target_loss, r.l.score], [*by_hand, by_hand[0] - by_hand[1]])
-
-
-def test_word_order_counts_beyond_three_bytes(spark):
+def losses_by_hand(texts, asked, least):
+    """Mean losses per word of a text under both models, counted in plain dictionaries."""
+    docs = [((t or "").split(), good) for t, good in texts]
+    counts = []
+    for only in (False, True):
+        c = Counter()
+        for words, good in docs:
+            if words and (good or not only):
+                c.update([*words, "<edge>"])
+                c.update(zip(["<edge>", *words], [*words, "<edge>"]))
+        counts.append(c)
+    known = {g for g, n in counts[0].items() if n >= least or g == "<edge>"}
+    single = [sum(n for g, n in c.items() if isinstance(g, str)) for c in counts]
+    words, out = asked.split(), []
+    for c, scale in zip(counts, (single[1] / single[0], 1.0)):
+        count = lambda g: c[g] * scale if g in known else 0.0
+        alone = lambda w: (count(w) + 0.1) / (single[1] + 0.1 * (sum(isinstance(g, str) for g in known) + 1))
+        pairs = list(zip(["<edge>", *words], [*words, "<edge>"]))
+        out.append(sum(-math.log((count(p) + 10 * alone(p[1])) / (count(p[0]) + 10)) for p in pairs) / len(pairs))
+    return out
+
+
+@pytest.mark.parametrize(("common", "least"), [(0, 1), (4, 1), (1000, 1), (3, 3)])
+def test_losses_match_a_model_counted_by_hand(spark, common, least):
+    texts = [("a b a b", True), (" a a\ta  a", False), (None, None), ("", True), ("a b a b", True), ("c a b", False)]
+    df = spark.createDataFrame([(i, *t, 1) for i, t in enumerate(texts)], "doc_id long, text string, good boolean, row int")
+    models = lm_scoring.train(df, F.col("good"), common=common, least=least)
+    asked = [*texts, ("b unseen", None), ("a unseen a b", None)]
+    new = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(asked)], "doc_id long, text string")
+    for r in lm_scoring.document_losses(new, models).collect():
+        text = asked[r.doc_id][0] or ""
+        assert r.n_tokens == len(text.split())
+        want = losses_by_hand(texts, text, least) if text.split() else [0, 0]
+        assert np.allclose([r.background_loss, r.target_loss, r.score], [*want, want[0] - want[1]], rtol=1e-5, atol=1e-6), (text, r)
+
+
+def test_the_word_before_counts(spark):
     rows = [("seven little kittens", True), ("kittens little seven", False)] * 3
-    df = spark.createDataFrame(rows, "text string, good boolean")
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, good boolean")
     models = lm_scoring.train(df, F.col("good"))
-    assert models.log_total[0] > models.log_total[1]
-    new = spark.createDataFrame([("so little kittens",), ("so kittens little",)], "text string")
-    score = {r.text: r.l.score for r in lm_scoring.with_losses(new, models, "l").collect()}
-    assert score["so little kittens"] > score["so kittens little"] + 0.5
+    new = spark.createDataFrame([(1, "so little kittens"), (2, "so kittens little")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in lm_scoring.document_losses(new, models).collect()}
+    assert score[1] > score[2]
+
+
+def test_held_out_good_documents_rank_above_others(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    scored = queries.target_resemblance(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id")
+    rows = scored.where(F.crc32(F.col("doc_id").cast("string")) % 3 == 1).select("quality", "score").collect()
+    good, bad = ([r.score for r in rows if r.quality == q] for q in (1, 0))
+    assert np.mean([(g > b) + (g == b) / 2 for g in good for b in bad]) > 0.9
+    assert lm_scoring.document_losses(spark.createDataFrame([], "doc_id long, text string"), lm_scoring.train(spark.createDataFrame([], "text string"), F.lit(True))).count() == 0
 
 
 def test_neighbours_are_nearly_those_of_brute_force(spark):
