@@ -16,13 +16,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from emlak.llm.common import column, content_key, document_id, free_name, stored
+from emlak.llm.common import WORD, column, content_key, document_id, free_name, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: A source can be repeated so many times at most.
@@ -33,16 +31,9 @@ SHARD_WORDS = 4_000_000
 SEED = 42
 
 
-def _count_words(text: pa.Array) -> pa.Array:
-    trimmed = pc.ascii_trim_whitespace(text)
-    words = pc.list_value_length(pc.ascii_split_whitespace(trimmed))
-    empty = pc.fill_null(pc.equal(pc.binary_length(trimmed), 0), True)
-    return pc.if_else(empty, 0, pc.cast(words, pa.int64()))
-
-
 def count_words(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for a missing text."""
-    return F.arrow_udf(_count_words, "long")(text.cast("string"))
+    return F.coalesce(F.regexp_count(text.cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def targets(sizes: Sequence[float], weights: Sequence[float], share: float = 1.0, most: float = MOST_REPEATS) -> list[float]:
@@ -70,6 +61,31 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
 
 
+#: Exchanges of a block in the mix for one outside it that may bring a source nearer to its target.
+EXCHANGES = 20
+
+
+def _exchange(words: np.ndarray, extra: np.ndarray, rest: float) -> None:
+    """Put blocks in, leave some out or exchange one for another, as long as that comes nearer to `rest` words more."""
+    order = np.argsort(words, kind="stable")
+    for _ in range(EXCHANGES):
+        inside, outside = order[extra[order] == 1], order[extra[order] == 0]
+        # Exchanging with nothing puts a block in or leaves it out.
+        leaving, entering = np.append(0, words[inside]), np.append(0, words[outside])
+        at = np.searchsorted(entering, leaving + rest)
+        near = np.stack([np.clip(at - 1, 0, len(entering) - 1), np.clip(at, 0, len(entering) - 1)])
+        error = np.abs(leaving + rest - entering[near])
+        side, best = np.unravel_index(int(np.argmin(error)), error.shape)
+        if error[side, best] >= abs(rest):
+            return
+        other = int(near[side, best])
+        rest += float(leaving[best] - entering[other])
+        if best:
+            extra[inside[best - 1]] = 0
+        if other:
+            extra[outside[other - 1]] = 1
+
+
 def _choose_blocks(target_of: dict[str, tuple[float, float]], seed: int):
     """How often the mix takes each block of one source."""
 
@@ -83,6 +99,8 @@ def _choose_blocks(target_of: dict[str, tuple[float, float]], seed: int):
             if words[i] <= rest:
                 extra[i] = 1
                 rest -= words[i]
+        if whole < MOST_REPEATS:
+            _exchange(words, extra, rest)
         # Blocks without words fit even a full target; they are repeated no more often than others.
         return blocks[["source_key", "block"]].assign(copies=np.minimum(whole + extra, MOST_REPEATS))
 

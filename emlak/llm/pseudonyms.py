@@ -1,11 +1,11 @@
 """PII pseudonyms: replace personal numbers and dates in texts by others of the same format.
 
-Card numbers, phone numbers, IP addresses and dates are found by pattern and
-validated. A keyed Feistel network then permutes each one within the values of its
+Card, account, social security and phone numbers, IP addresses and dates are found by
+pattern and validated. A keyed Feistel network then permutes each one within the values of its
 format: a card number stays a valid card number with the same separators, a date a
 date. The same value gets the same pseudonym in every document, different values get
 different ones, and only the key can undo it. E-mail addresses, whose names have no
-such format, get a keyed name at the same domain.
+such format, get a keyed name at the same domain, and IPv6 addresses keyed digits.
 
 Everything is a DataFrame expression over one row's text: no shuffle, no Python.
 """
@@ -33,11 +33,14 @@ _FIFTH = r"(?:[ -]\d{1,4}(?![ -]?\d|[./]\d|[\p{L}_@]))?"
 #: What each kind of value looks like.
 PATTERNS = {
     "email": r"[A-Za-z0-9_%+-][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,24}",
-    "date": r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}",
+    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    "ipv6": r"(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|[0-9A-Fa-f]{3,4}:(?:[0-9A-Fa-f]{1,4}:){0,5}(?::[0-9A-Fa-f]{1,4}){1,6}",
+    "date": r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4}",
+    "security": r"\d{3}-\d{2}-\d{4}",
     "ip": r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}",
     # Digits in other groups are a card only if no printed one begins among them.
     "card": rf"{_FOURS}(?!\d){_FIFTH}|{_PRINTED}|(?!(?:\d{{1,18}}[ -]){{1,6}}{_PRINTED})\d(?:[ -]?\d){{12,18}}",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}",
 }
 #: What may not stand before and after a value, where a kind has its own rules.
 GUARDS = {
@@ -183,11 +186,67 @@ def _day(value: Column, form: str, otherwise: Column, key: str) -> Column:
 def _date(value: Column, key: str) -> Column:
     """A day stays a day, written as before; of two readings the one with the day first counts."""
     out = value
-    for form in ("MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy/MM/dd", "yyyy-MM-dd"):
+    for form in ("M/d/yyyy", "d/M/yyyy", "d.M.yyyy", "MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy/MM/dd", "yyyy-MM-dd"):
         out = _day(value, form, out, key)
     return out
 
 
+def _security(value: Column, key: str) -> Column:
+    """Social security numbers: the area is 001 to 899 but not 666, and no part is all zeros."""
+
+    def permute(n: Column) -> Column:
+        valid = n[0].between(1, 899) & (n[0] != 666) & (n[1] > 0) & (n[2] > 0)
+        area = n[0] - F.when(n[0] > 666, 2).otherwise(1)
+        mixed = feistel(area * 99 + n[1] - 1, n[2] - 1, F.lit(898 * 99), F.lit(9999), key, "security")
+
+        def written(x: Column) -> Column:
+            area = F.floor(x["a"] / 99) + 1
+            parts = (area + F.when(area >= 666, 1).otherwise(0), 3), (x["a"] % 99 + 1, 2), (x["b"] + 1, 4)
+            return F.concat_ws("-", *(F.lpad(part.cast("string"), size, "0") for part, size in parts))
+
+        return F.when(valid, _with(mixed, written)).otherwise(value)
+
+    return _with(F.split(value, "-").cast("array<long>"), permute)
+
+
+def _iban_rest(account: Column) -> Column:
+    """What an account number leaves when divided by 97; letters count as 10 to 35."""
+
+    def add(rest: Column, sign: Column) -> Column:
+        letter = sign.between("A", "Z")
+        return F.when(letter, rest * 100 + F.ascii(sign) - 55).otherwise(rest * 10 + F.when(letter, "0").otherwise(sign).cast("int")) % 97
+
+    return F.aggregate(F.split(account, ""), F.lit(0), add)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The account's digits are permuted; its country, letters and a matching check number stay."""
+
+    def replace(plain: Column) -> Column:
+        country, account = F.left(plain, F.lit(2)), F.substring(plain, F.lit(5), F.length(plain))
+        valid = _iban_rest(F.concat(account, F.left(plain, F.lit(4)))) == 1
+
+        def checked(new: Column) -> Column:
+            check = 98 - _iban_rest(F.concat(new, country, F.lit("00")))
+            return _put_digits(value, F.concat(F.lpad(check.cast("string"), 2, "0"), _digits(new)))
+
+        digits = _digits(account)
+        permuted = _with(_put_digits(account, permute_digits(digits, key, "iban")), checked)
+        return F.when(valid & (F.length(digits) > 1), permuted).otherwise(value)
+
+    return _with(F.replace(value, F.lit(" "), F.lit("")), replace)
+
+
+def _ipv6(value: Column, key: str) -> Column:
+    """Keyed digits in the place of the address's own, as long as it was."""
+    digits = F.sha2(F.concat(F.lit(f"{key}|ipv6|"), F.lower(value)), 256)
+
+    def put(group: Column, i: Column) -> Column:
+        return F.when(group == "", group).otherwise(F.substring(digits, i * 4 + 1, F.length(group)))
+
+    return F.array_join(F.transform(F.split(value, ":"), put), ":")
+
+
 def _email(value: Column, key: str) -> Column:
     name = F.translate(F.left(F.sha2(F.concat(F.lit(f"{key}|email|"), F.lower(value)), 256), F.lit(12)), "0123456789", "ghijklmnop")
     return F.concat(name, F.regexp_extract(value, "@.*$", 0))
@@ -195,7 +254,7 @@ def _email(value: Column, key: str) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ANY has found; the value itself if it isn't valid."""
-    kinds = {"email": _email, "date": _date, "ip": _ip, "card": _card, "phone": _phone}
+    kinds = {"email": _email, "iban": _iban, "ipv6": _ipv6, "date": _date, "security": _security, "ip": _ip, "card": _card, "phone": _phone}
     out = value
     for kind, make in reversed(kinds.items()):
         out = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), make(value, key)).otherwise(out)

@@ -26,7 +26,7 @@ from emlak.sources.tables import read_table
 TOKEN_LIMIT = 512
 
 #: The session setting that holds the secret key of pseudonyms.
-PSEUDONYM_KEY = "spark.emlak.pseudonym.key"
+PSEUDONYM_KEY = "spark.emlak.pseudonym.secret"  # Spark hides settings named so
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,8 +100,10 @@ def target_resemblance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document with its card and phone numbers, IP and e-mail addresses and dates replaced."""
-    key = spark.conf.get(PSEUDONYM_KEY, "no secret key was set")
+    """Every document with its personal numbers, addresses and dates replaced; needs a key in PSEUDONYM_KEY."""
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    if not key:
+        raise ValueError(f"set {PSEUDONYM_KEY} to a secret key: whoever knows it can undo the pseudonyms")
     docs = _documents(spark, base_dir).select("doc_id", "text")
     return pseudonyms.with_pseudonyms(docs, key, "new").select("doc_id", "new.text", "new.n_replaced")
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -48,14 +50,22 @@ HOMOGLYPHS = {
 #: Digits with the letter each stands for in a disguised word.
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 
-_SIGNS = {c: " " for c in map(chr, range(128)) if not c.isalnum()}
-_LETTERS = HOMOGLYPHS | DIGITS | {chr(0xFF41 + i): chr(97 + i) for i in range(26)} | {"l": "i"}
+#: Characters that don't show: soft hyphen, joiners and marks of zero width, and accents that stand for themselves.
+INVISIBLE = ("\u00ad", *map(chr, range(0x200B, 0x2010)), *map(chr, range(0x2060, 0x2065)), "\ufeff", *map(chr, range(0x300, 0x370)))
+
+_SIGNS = {c: " " for c in map(chr, range(128)) if not c.isalnum()} | dict.fromkeys(INVISIBLE, "")
+#: Latin letters with accents, as the letter alone.
+_ACCENTED = {c: base for c in map(chr, range(0xC0, 0x250)) if (base := unicodedata.normalize("NFD", c)[0]).isascii() and base.islower()}
+_LETTERS = HOMOGLYPHS | DIGITS | _ACCENTED | {chr(0xFF41 + i): chr(97 + i) for i in range(26)} | {"l": "i"}
 # 1 stands for i and for l, so that all three become one letter.
 _FOLD = str.maketrans(_SIGNS | {c: "i" if letter == "l" else letter for c, letter in _LETTERS.items()})
 _MONEY = re.compile(r"\$(?=\w)")
 _AT = re.compile(r"@(?=\w)")
+#: A word written letter by letter.
+_SPELLED = re.compile(r" (?:\w ){4,}")
 
 SHORTEST_BEGINNING = 4
+SHORTEST_WORD = 2
 #: Terms that a task counts before it hands them on.
 COUNTED_TERMS = 200_000
 LEAST_SUPPORT = 5
@@ -63,13 +73,18 @@ LEAST_WEIGHT = 2.5
 
 
 def fold(text: str | None) -> str:
-    """The text in lower case, look-alikes and digits turned into Latin letters, l into i, other signs into spaces."""
+    """The text in lower case as words between single spaces.
+
+    Look-alikes, accented letters and digits become Latin letters, l becomes i, other signs
+    spaces. Characters that don't show go, and letters standing alone in a row make a word.
+    """
     text = text or ""
     if "$" in text:
         text = _MONEY.sub("s", text)
     if "@" in text:
         text = _AT.sub("a", text)
-    return f" {text.lower().translate(_FOLD)} "
+    folded = f" {' '.join(text.lower().translate(_FOLD).split())} "
+    return _SPELLED.sub(lambda letters: f" {letters[0].replace(' ', '')} ", folded)
 
 
 @dataclass(frozen=True)
@@ -90,10 +105,10 @@ def _automaton(lexicon: tuple, exceptions: tuple):
 
     found = ahocorasick.Automaton()
     for term, weight in lexicon:
-        start = fold(term)[:-1]
+        start = fold(term).rstrip() + " " * term.endswith(" ")
         found.add_word(start, (len(start), weight))
     for phrase in exceptions:
-        found.add_word(f" {fold(phrase).strip()} ", (len(phrase) + 2, None))
+        found.add_word(fold(phrase), (len(fold(phrase)), None))
     found.make_automaton()
     return found
 
@@ -112,7 +127,7 @@ def features(text: str | None, model: ToxicityModel) -> tuple[float, float]:
     total = sum(w for at, w in weight_at.items() if not any(a <= at < b for a, b in excepted))
     if not total:
         return 0.0, 0.0
-    return math.log1p(total), math.log1p(100 * total / len(folded.split()))
+    return math.log1p(total), math.log1p(100 * total / (folded.count(" ") - 1))
 
 
 def _scores(xs: np.ndarray, logistic: Sequence[float]) -> np.ndarray:
@@ -141,7 +156,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            words = {w for w in fold(text).split() if len(w) >= SHORTEST_BEGINNING}
+            words = {w for w in fold(text).split() if len(w) >= SHORTEST_WORD}
             terms = {w[:k] for w in words for k in range(SHORTEST_BEGINNING, len(w) + 1)}
             counts[toxic].update(terms | {f"{w} " for w in words})
             if len(counts[toxic]) > COUNTED_TERMS:
@@ -157,12 +172,14 @@ def choose_terms(counts: dict[str, tuple[float, int]]) -> dict[str, float]:
     toxic texts; a longer term goes where a kept beginning says about as much.
     """
     kept: dict[str, float] = {}
+    in_order = sorted(counts)
     for term in sorted(counts, key=len):
         weight, support = counts[term]
         before = [kept[term[:k]] for k in range(SHORTEST_BEGINNING, len(term)) if term[:k] in kept]
         if before and max(before) >= weight - 1:
             continue
-        longest = max((t for t in counts if t.startswith(term) and counts[t][1] >= 0.9 * support), key=len)
+        covered = in_order[bisect_left(in_order, term) : bisect_left(in_order, f"{term}\U0010ffff")]
+        longest = max((t for t in covered if counts[t][1] >= 0.9 * support), key=len)
         kept[longest] = counts[longest][0]
     return kept
 

@@ -57,6 +57,36 @@ def test_addresses_in_urls_and_dates_with_times_are_replaced(spark):
         assert r.p.n_replaced == 1 and r.p.text != r.text and re.fullmatch(texts[r.text], r.p.text), r
 
 
+def _iban_is_valid(text):
+    plain = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_each_format_is_replaced_by_a_value_of_its_own(spark):
+    """Well-known sample account numbers, and numbers and addresses made up for the test."""
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "TR330006100519786457841326"]
+    texts = {
+        "555 123 4567": r"\d{3} \d{3} \d{4}", "555.123.4567": r"\d{3}\.\d{3}\.\d{4}", "123-45-6789": r"\d{3}-\d\d-\d{4}",
+        "2001:db8::8a2e:370:7334": "[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}", "1/2/1980": r"\d{1,2}/\d{1,2}/\d{4}",
+        "3.12.1980": r"\d{1,2}\.\d{1,2}\.\d{4}", **{i: re.sub(r"\d", r"\\d", i) for i in ibans},
+    }
+    kept = ["DE88 3704 0044 0532 0130 00", "666-45-6789", "123-00-6789", "31/13/1980", "std::vector", "12:30:45"]
+    df = spark.createDataFrame([(f"see {t}, twice: {t}",) for t in [*texts, *kept]], "text string")
+    for r in pseudonyms.with_pseudonyms(df, "key", "p").collect():
+        value = r.text.split(": ", 1)[1] if "::" not in r.text else r.text.rsplit(" ", 1)[1]
+        if value in kept:
+            assert r.p.text == r.text, r
+            continue
+        new = re.fullmatch(f"see ({texts[value]}), twice: (.*)", r.p.text)
+        assert new and new[1] == new[2] != value and r.p.n_replaced == 2, r
+        assert value not in ibans or _iban_is_valid(new[1]), r
+
+
+def test_pseudonyms_need_a_key(spark, data_dir):
+    with pytest.raises(ValueError, match="secret"):
+        queries.pseudonymized_documents(spark, os.path.join(data_dir, "sf0.001"))
+
+
 def test_permuted_digits_are_a_permutation(spark):
     df = spark.range(1000).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "key", "t").alias("p"))
     assert {r.p for r in df.collect()} == {f"{i:03}" for i in range(1000)}
@@ -105,6 +135,14 @@ def losses_by_hand(texts, asked, least):
     return out
 
 
+def test_disguised_insults_are_found():
+    model = toxicity.ToxicityModel((("idiot ", 4.0), ("moron ", 4.0), ("trash ", 4.0), ("ass ", 4.0)))
+    for text in ("ídiot", "morón", "i.d.i.o.t", "you i d i o t !", "mo\u200bron", "TRA\u00adSH", "a\u0301ss"):  # made-up disguises
+        assert toxicity.features(text, model)[0] > 0, text
+    for text in ("trash  can", "trash - can", "plan a b c", "assess"):
+        assert toxicity.features(text, model) == (0.0, 0.0), text
+
+
 @pytest.mark.parametrize(("common", "least"), [(0, 1), (4, 1), (1000, 1), (3, 3)])
 def test_losses_match_a_model_counted_by_hand(spark, common, least):
     texts = [("a b a b", True), (" a a\ta  a", False), (None, None), ("", True), ("a b a b", True), ("c a b", False)]

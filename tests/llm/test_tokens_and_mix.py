@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,16 @@ def test_the_mix_meets_its_targets_and_repeats_itself(spark):
     assert sorted(r.doc_id for r in again.collect()) == sorted(r.doc_id for r in mixed.collect())
 
 
+def test_a_small_source_meets_its_target():
+    rng = np.random.default_rng(6)
+    for _ in range(50):
+        words = rng.integers(1, 400, 30)
+        size, target = int(words.sum()), float(words.sum() * rng.uniform(0.1, 2.9))
+        blocks = pd.DataFrame({"source_key": "s", "block": range(30), "words": words})
+        copies = mixing._choose_blocks({"s": (size, target)}, 1)(blocks)["copies"].to_numpy()
+        assert abs((copies * words).sum() - target) <= 0.01 * size and copies.max() <= 3
+
+
 def test_empty_tables_give_empty_results(docs):
     assert packing.pack_documents(docs.limit(0)).count() == 0
     assert mixing.mix_sources(docs.limit(0)).count() == 0
