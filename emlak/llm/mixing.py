@@ -65,11 +65,11 @@ def _source_key(source: Column) -> Column:
 EXCHANGES = 20
 
 
-def _exchange(words: np.ndarray, extra: np.ndarray, rest: float) -> None:
-    """Put blocks in, leave some out or exchange one for another, as long as that comes nearer to `rest` words more."""
+def _exchange(words: np.ndarray, copies: np.ndarray, rest: float) -> None:
+    """Add, take out or exchange single copies of blocks, as long as that comes nearer to `rest` words more."""
     order = np.argsort(words, kind="stable")
     for _ in range(EXCHANGES):
-        inside, outside = order[extra[order] == 1], order[extra[order] == 0]
+        inside, outside = order[copies[order] > 0], order[copies[order] < MOST_REPEATS]
         # Exchanging with nothing puts a block in or leaves it out.
         leaving, entering = np.append(0, words[inside]), np.append(0, words[outside])
         at = np.searchsorted(entering, leaving + rest)
@@ -81,9 +81,9 @@ def _exchange(words: np.ndarray, extra: np.ndarray, rest: float) -> None:
         other = int(near[side, best])
         rest += float(leaving[best] - entering[other])
         if best:
-            extra[inside[best - 1]] = 0
+            copies[inside[best - 1]] -= 1
         if other:
-            extra[outside[other - 1]] = 1
+            copies[outside[other - 1]] += 1
 
 
 def _choose_blocks(target_of: dict[str, tuple[float, float]], seed: int):
@@ -99,10 +99,10 @@ def _choose_blocks(target_of: dict[str, tuple[float, float]], seed: int):
             if words[i] <= rest:
                 extra[i] = 1
                 rest -= words[i]
-        if whole < MOST_REPEATS:
-            _exchange(words, extra, rest)
         # Blocks without words fit even a full target; they are repeated no more often than others.
-        return blocks[["source_key", "block"]].assign(copies=np.minimum(whole + extra, MOST_REPEATS))
+        copies = np.minimum(whole + extra, MOST_REPEATS)
+        _exchange(words, copies, rest)
+        return blocks[["source_key", "block"]].assign(copies=copies)
 
     return run
 
