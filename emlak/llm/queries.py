@@ -79,10 +79,8 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: the copy of its text that stays, the number of copies and a hash of the text."""
-    docs = _documents(spark, base_dir)
-    hashes = docs.select("doc_id", F.sha2(exact_dedup.normalized_text(docs, "text"), 256).alias("text_sha256"))
-    copies = exact_dedup.exact_copies(docs).drop("text_sha256").withColumnRenamed("doc", "doc_id")
-    return copies.join(hashes, "doc_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    copies = exact_dedup.exact_copies(_documents(spark, base_dir), hash_all=True)
+    return copies.withColumnRenamed("doc", "doc_id")
 
 
 def _taught(id_col: str = "doc_id") -> Column:

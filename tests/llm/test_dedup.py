@@ -57,6 +57,20 @@ def test_exact_copies_keep_the_largest_id(docs):
     assert hashes == [hashlib.sha256(b"").hexdigest()]
 
 
+def test_every_row_gets_its_hash_when_asked(docs):
+    """Rows that share an id or have none included."""
+    got = [(r.doc, r.text_sha256) for r in exact_dedup.exact_copies(docs, hash_all=True).collect()]
+    lower = {c: c + 32 for c in range(65, 91)}
+    want = [(i, hashlib.sha256((text or "").translate(lower).encode()).hexdigest()) for i, text in TEXTS]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_copies_of_one_text_meet_in_many_parts(spark):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "'Copied Text' AS text").repartition(7)
+    got = exact_dedup.exact_copies(rows).groupBy("keep_id", "group_size", "kept").count().collect()
+    assert {tuple(r) for r in got} == {(2999, 3000, False, 2999), (2999, 3000, True, 1)}
+
+
 def test_links_and_components_match_brute_force(spark):
     import numpy as np
 

@@ -62,3 +62,15 @@ def test_source_mix(spark, tables):
         of = [r for r in rows if r.source == source]
         assert {r.source_size for r in of} == {sum(r.size for r in of)} and all(r.taken <= 3 * r.size for r in of)
         assert abs(sum(r.taken for r in of) - of[0].target) <= max(5, 0.02 * of[0].target), source
+
+
+def test_exact_duplicates(spark, tables):
+    base, texts = tables
+    hashes = {doc: hashlib.sha256((text or "").translate(LOWER).encode()).hexdigest() for doc, text in texts.items()}
+    groups: dict[str, list[int]] = {}
+    for doc, digest in hashes.items():
+        groups.setdefault(digest, []).append(doc)
+    want = sorted((doc, max(groups[h]), len(groups[h]), doc == max(groups[h]), h) for doc, h in hashes.items())
+    rows = queries.exact_duplicates(spark, base)
+    assert rows.columns == ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
+    assert sorted(map(tuple, rows.collect())) == want
