@@ -25,6 +25,9 @@ RELIST_PRICE = 0.1
 
 COMPARABLES = 5
 
+#: A listing not seen for so many days before the newest capture counts as gone.
+GONE_DAYS = 60
+
 
 def relisted_homes(captures: DataFrame, work_dir: str, config: CleaningConfig = DEFAULT_CLEANING) -> DataFrame:
     """Postings of homes that were taken offline and posted again under another id: (home_id, _id, posting, ilan_tarihi, fiyat).
@@ -159,6 +162,31 @@ def prices_when_requested(requests: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
+def time_on_market(captures: DataFrame, gone_days: int = GONE_DAYS, config: CleaningConfig = DEFAULT_CLEANING) -> DataFrame:
+    """How long listings stay online by district and layout: (il, ilce, oda, days, at_risk, gone, online_share).
+
+    A listing is online from its posting to its last capture. One seen in the last `gone_days`
+    before the newest capture may still be online: it counts as long as it was watched, and
+    never as gone. `online_share` estimates which share is online for more than `days` whole
+    days, by the product-limit rule: at each age, the share of `at_risk` listings, watched
+    for so long at least, that were not `gone` at that age.
+
+    `captures` holds each listing's latest capture. There is one row for each age that occurs.
+    """
+    day = 86_400_000_000  # in microseconds
+    newest, seen = captures.agg(F.max(F.unix_micros("scraped_at"))).scalar(), F.unix_micros("scraped_at")
+    rows = valid_listings(captures, config, keep=("ilan_tarihi", "scraped_at")).select(
+        "il", "ilce", "oda",
+        F.greatest(F.floor((seen - F.unix_micros("ilan_tarihi")) / day), F.lit(0)).cast("int").alias("days"),
+        (newest - seen > gone_days * day).cast("long").alias("gone"),
+    )
+    group = ["il", "ilce", "oda"]
+    ages = rows.groupBy(*group, "days").agg(F.count("*").alias("n"), F.sum("gone").alias("gone"))
+    at_risk = F.sum("n").over(Window.partitionBy(*group).orderBy(F.desc("days")))
+    stayed = F.product(1 - F.col("gone") / F.col("at_risk")).over(Window.partitionBy(*group).orderBy("days"))
+    return ages.withColumn("at_risk", at_risk).select(*group, "days", "at_risk", "gone", stayed.alias("online_share"))
+
+
 _CELL_SUMS = ("n", "size", "age", "price", "size_size", "size_age", "age_age", "size_price", "age_price")
 
 

@@ -21,6 +21,7 @@ from emlak.operators import cleaning as C
 from emlak.operators import features as FT
 from emlak.operators import history as H
 from emlak.operators import market as M
+from emlak.operators import price_levels as PL
 from emlak.operators import quoting as Q
 from emlak.operators import reports as R
 from emlak.operators.distributions import model_drift as score_drift
@@ -444,6 +445,17 @@ def house_price_index(spark, base_dir):
     return M.house_price_index(latest_listing_captures(spark, base_dir))
 
 
+def time_on_market(spark, base_dir):
+    """How long listings stay online by district and layout, those still online counted as unfinished."""
+    return M.time_on_market(latest_listing_captures(spark, base_dir))
+
+
+def district_price_levels(spark, base_dir):
+    """Quartiles of the price per square metre by district, province and country, kept current from monthly sketches."""
+    path = dataset_folder(spark, base_dir, "price_sketches")
+    return PL.price_levels(PL.update_price_sketches(spark, _raw(spark, base_dir), path))
+
+
 def backtest_price_model(spark, base_dir):
     """The price model trained on what was known before each half-year and tried on the listings posted in it."""
     return jobs.run_backtest_job(spark, _raw(spark, base_dir), fresh_folder(spark, base_dir, "backtest_job"), MODEL_CONFIG)

@@ -290,6 +290,19 @@ homes AS (SELECT a AS _id, min(b) AS home FROM reached GROUP BY a)
 SELECT first_value(_id) OVER w AS home_id, _id, row_number() OVER w AS posting, ilan_tarihi, fiyat
 FROM homes JOIN valid USING (_id) WINDOW w AS (PARTITION BY home ORDER BY ilan_tarihi, _id)"""
 
+TIME_ON_MARKET = f"""WITH {_valid_listings()},
+watched AS (
+  SELECT il, ilce, oda, greatest((epoch_us(scraped_at) - epoch_us(ilan_tarihi)) // 86400000000, 0)::INT AS days,
+         scraped_at < (SELECT max(scraped_at) FROM latest) - INTERVAL 1440 HOURS AS is_gone
+  FROM valid
+),
+ages AS (SELECT DISTINCT il, ilce, oda, days FROM watched),
+counted AS (
+  SELECT a.*, count(*) AS at_risk, count(*) FILTER (w.days = a.days AND is_gone) AS gone
+  FROM ages a JOIN watched w ON a.il = w.il AND a.ilce = w.ilce AND a.oda = w.oda AND w.days >= a.days GROUP BY ALL
+)
+SELECT *, product(1 - gone / at_risk) OVER (PARTITION BY il, ilce, oda ORDER BY days) AS online_share FROM counted"""
+
 COMPARABLE_LISTINGS = f"""WITH {_valid_listings()},
 ranked AS (
   SELECT a._id, b._id AS comparable_id, abs(a.m2 - b.m2)::BIGINT + abs(a.binaYasi - b.binaYasi) AS difference, b.fiyat, b.scraped_at
@@ -386,6 +399,7 @@ REFERENCE_SQL: dict[str, str] = {
     "monthly_district_prices": MONTHLY_DISTRICT_PRICES,
     "relisted_homes": RELISTED_HOMES,
     "comparable_listings": COMPARABLE_LISTINGS,
+    "time_on_market": TIME_ON_MARKET,
     "request_market_prices": REQUEST_MARKET_PRICES,
     "model_drift": MODEL_DRIFT,
     # Streams end, once every row has arrived, equal to these batch results.
