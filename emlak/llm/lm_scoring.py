@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +45,7 @@ COMMON = 1_000_000
 #: The bitmap has 2 ** BITMAP_BITS places. If it fills up, more pairs go to the join.
 BITMAP_BITS = 27
 #: Bytes of text looked at together.
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 2_000_000
 
 MODELS = ("background", "target")
 #: Keys of the word before and after each text, and of the number of all words.
@@ -172,8 +171,8 @@ def _least_common(table: DataFrame, common: int) -> int:
     return least
 
 
-@lru_cache(maxsize=1)
 def _arrays(known: Known) -> tuple[np.ndarray, ...]:
+    """Views of the values; not remembered, so that a worker frees them with its task."""
     kinds = (np.int64, np.float32, np.float32, np.uint64)
     return tuple(np.frombuffer(b, kind) for b, kind in zip(known, kinds, strict=True))
 
