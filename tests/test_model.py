@@ -12,7 +12,7 @@ from emlak.config import CLEAN_COLUMNS, ModelConfig
 from emlak.operators import cleaning as C
 from emlak.operators.features import assembled_vectors, normalized_vectors, scaled_vectors
 from emlak.operators.metrics import regression_metrics
-from emlak.operators.model import fit_price_model, known_categories, score, tree_summary
+from emlak.operators.model import build_pipeline, equal_inputs, fit_price_model, known_categories, score, tree_summary
 from emlak.operators.splits import with_keyed_side
 from emlak.sources.models import load_model, save_model
 
@@ -96,3 +96,16 @@ def test_boosting_partitions_follow_rows_and_cores():
     assert boosting_partitions(40_000) == 3
     assert boosting_partitions(137_000) == 8
     assert boosting_partitions(13_700_000) == 762
+
+
+def test_repeated_listings_grow_the_same_trees_from_fewer_rows(spark):
+    rows = [(40 + i % 9 * 10, f"{1 + i % 3}+1", f"p{i % 2}", f"d{i % 4}", 1000 * (i % 9) + 100 * (i % 3) + i % 7) for i in range(600)]
+    train = spark.createDataFrame(rows, "m2 int, oda string, il string, ilce string, label int")
+    inputs = equal_inputs(train)
+    assert inputs.count() == len({r[:4] for r in rows}) < len(rows) / 10
+    assert inputs.agg(F.sum("weight")).first()[0] == len(rows)
+    config = ModelConfig(max_iter=5, max_depth=3)
+    single = build_pipeline(config).fit(train)  # every row on its own
+    both = score(single, train).withColumnRenamed("prediction", "single")
+    for r in score(fit_price_model(train, config), both).collect():
+        assert r.prediction == pytest.approx(r.single, rel=1e-9)
