@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
+from emlak.sources import csv_files
 from emlak.sources.csv_files import CLEAN_SCHEMA, RAW_CSV_SCHEMA, read_csv, read_csv_by_name, write_csv
 from emlak.sources.csv_lines import parse_lines, parsed_rows, quarantine
 
@@ -191,3 +193,16 @@ def test_files_are_split_unless_a_record_spans_lines(spark, scratch, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     want = {f"{n}{i}": (i, f"il, {i}", None) for n in ("plain", "broken") for i in range(3000)}
     assert got == want | {"plain1500": (1500, "nowhere", None), "broken1500": (1500, "no\nwhere", None)}
+
+
+def test_a_large_export_has_several_whole_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 100)
+    rows = [(i % 50, "2+1", " a", 'b "x",\n', i) for i in range(950)] + [(None, "", None, "c", 7)] * 2
+    target = os.path.join(scratch, "large")
+    write_csv(spark.createDataFrame(rows, CLEAN_SCHEMA).repartition(3), target)
+    names = [f for f in os.listdir(target) if f.startswith("part-")]
+    assert len(names) == 10
+    for name in names:
+        with open(os.path.join(target, name), encoding="utf-8") as f:
+            assert f.readline() == "m2,oda,il,ilce,fiyat\n"
+    assert Counter(map(tuple, read_csv(spark, target, CLEAN_SCHEMA).collect())) == Counter(rows)
