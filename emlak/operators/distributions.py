@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -10,6 +12,8 @@ from emlak.operators.history import month_of
 
 #: Values are summed up in steps of this size before they are put in order.
 STEP = 10_000
+#: Values that a task counts and puts in order, or so.
+VALUES_PER_TASK = 400_000
 #: How far the estimate of a rank may be off, as a share of all rows.
 RANK_ERROR = 0.001
 
@@ -21,8 +25,10 @@ def distribution_shifts(values: DataFrame, keys: list[str], step: float = STEP)
     both sets the row belongs to. Values are counted in steps first, and running totals
     start from those of the steps before. So a large group is spread over many tasks.
     """
-    counts = values.groupBy(*keys, "x").agg(*(F.count_if(s).alias(s) for s in ("now", "before")))
-    counts = counts.withColumn("step", F.floor(F.col("x") / step))
+    # Most values occur once: counting them where they are read would only fill memory, so a step's values meet first.
+    tasks = max(1, math.ceil(values.count() / VALUES_PER_TASK))
+    met = values.withColumn("step", F.floor(F.col("x") / step)).repartition(tasks, *keys, "step")
+    counts = met.groupBy(*keys, "step", "x").agg(*(F.count_if(s).alias(s) for s in ("now", "before")))
     steps = counts.groupBy(*keys, "step").agg(*(F.sum(s).alias(s) for s in ("now", "before")))
     order, all_ = Window.partitionBy(*keys).orderBy("step"), Window.partitionBy(*keys)
     totals = {f"{s}_total": F.sum(s).over(all_) for s in ("now", "before")}
