@@ -18,10 +18,13 @@ def latest_captures(raw: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     area, layout, province, district, building age, area text and posting time, missing
     values last. One aggregate per id: captures of a listing never meet in a window.
     """
-    ties = [x for c in ("fiyat", "m2", "oda", "il", "ilce", "binaYasi", "metreKare", "ilan_tarihi") for x in (F.isnull(c), F.col(c))]
-    order = F.struct(-F.unix_micros("scraped_at"), *ties)
-    rows = raw.where(F.col("_id").isNotNull()).groupBy("_id", *per).agg(F.min_by(F.struct(*raw.columns), order).alias("row"))
-    return rows.select("row.*")
+    ties = ("fiyat", "m2", "oda", "il", "ilce", "binaYasi", "metreKare", "ilan_tarihi")
+    others = [c for c in raw.columns if c not in ("_id", "scraped_at", *ties, *per)]
+    # The order holds the whole row, so the least one is all that is kept and moved for an id.
+    order = F.struct((-F.unix_micros("scraped_at")).alias("last"), *(x for c in ties for x in (F.isnull(c).alias(f"no {c}"), F.col(c))), *others)
+    rows = raw.where(F.col("_id").isNotNull()).groupBy("_id", *per).agg(F.min(order).alias("row"))
+    value = {"scraped_at": F.timestamp_micros(-F.col("row.last")), **{c: F.col(c) for c in ("_id", *per)}}
+    return rows.select(*(value.get(c, F.col(f"row.`{c}`")).alias(c) for c in raw.columns))
 
 
 def price_history(raw: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,13 +24,84 @@ HOME = ("il", "ilce", "oda", "m2", "binaYasi")
 #: A home is posted again so many days after it was last seen at most, at a price that differs by this share at most.
 RELIST_DAYS = 90
 RELIST_PRICE = 0.1
+DAY = 86_400_000_000  # in microseconds
+PAIRS_AT_ONCE = 2_000_000
 
 COMPARABLES = 5
+#: Pairs of a group's points and listings that are compared without putting them in order.
+COMPARED_AT_ONCE = 100_000
 
 #: A listing not seen for so many days before the newest capture counts as gone.
 GONE_DAYS = 60
 
 
+def _joined(first: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of a and b, pair by pair; `first` has each item's group, named after its first item."""
+    while True:
+        x, y = first[a], first[b]
+        apart = x != y
+        if not apart.any():
+            return
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(first, np.maximum(x, y), np.minimum(x, y))
+        while (first[first] != first).any():
+            first[:] = first[first]
+
+
+def reposted_groups(home: np.ndarray, posted: np.ndarray, seen: np.ndarray, price: np.ndarray) -> np.ndarray:
+    """For listings in order of `home` and `posted`, the place of the first one that each is linked to, directly or through others.
+
+    Pairs are looked at PAIRS_AT_ONCE or so at a time, and none is kept.
+    """
+    times = np.unique(posted)
+    key = home * (len(times) + 1) + np.searchsorted(times, posted)
+    start, end = (np.searchsorted(key, home * (len(times) + 1) + np.searchsorted(times, t, side="right")) for t in (seen, seen + RELIST_DAYS * DAY))
+    count = end - start
+    before = np.cumsum(count) - count
+    first, at = np.arange(len(home)), 0
+    while at < len(home):
+        to = max(at + 1, int(np.searchsorted(before, before[at] + PAIRS_AT_ONCE)))
+        a = np.repeat(np.arange(at, to), count[at:to])
+        b = start[a] + np.arange(len(a)) - (before[a] - before[at])
+        # Whole numbers, so that a difference of exactly the bound counts.
+        near = np.abs(price[a] - price[b]) * round(1 / RELIST_PRICE) <= np.maximum(price[a], price[b])
+        _joined(first, a[near], b[near])
+        at = to
+    return first
+
+
+def _reposted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each listing to the first one of its group, in a partition sorted by HOME and time of posting."""
+
+    def kinds(rows: pa.Table) -> np.ndarray:
+        """Each row's kind of home, numbered in order."""
+        new = np.zeros(len(rows), dtype=np.int64)
+        for c in HOME:
+            values = rows.column(c).combine_chunks()
+            new[1:] |= pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
+        return np.cumsum(new)
+
+    def links(rows: pa.Table, home: np.ndarray) -> pa.RecordBatch:
+        item, *values = (rows.column(c).to_numpy() for c in ("item", "posted", "seen", "fiyat"))
+        first = reposted_groups(home, *(v.astype(np.int64) for v in values))
+        later = np.flatnonzero(first != np.arange(len(first)))
+        return pa.RecordBatch.from_arrays([pa.array(item[later]), pa.array(item[first[later]])], names=["a", "b"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        rows = pa.Table.from_batches(held)
+        home = kinds(rows)
+        # The last kind may go on in the next batch.
+        whole = int(np.searchsorted(home, home[-1])) if len(home) else 0
+        if whole:
+            yield links(rows.slice(0, whole), home[:whole])
+            held = rows.slice(whole).to_batches()
+    if held:
+        rows = pa.Table.from_batches(held)
+        yield links(rows, kinds(rows))
+
+
 def relisted_homes(captures: DataFrame, work_dir: str, config: CleaningConfig = DEFAULT_CLEANING) -> DataFrame:
     """Postings of homes that were taken offline and posted again under another id: (home_id, _id, posting, ilan_tarihi, fiyat).
 
@@ -36,31 +109,20 @@ def relisted_homes(captures: DataFrame, work_dir: str, config: CleaningConfig =
     in HOME, it was posted after the other was last seen, and price and time lie within bounds.
     Postings linked directly or through others are one home, named after its first one.
 
-    Listings meet only in cells of neighbouring times and prices, so that a common kind of
-    flat in a large district isn't compared as a whole.
+    The more listings there are, the more follow each one. So links aren't listed: listings that agree
+    in HOME meet once, in order of time, and each gives one link at most, to the first of its group.
     """
     listings = written(
         valid_listings(captures, config, keep=("_id", "binaYasi", "ilan_tarihi", "scraped_at")).select(
-            "_id", *HOME, "fiyat", "ilan_tarihi", "scraped_at"
+            F.monotonically_increasing_id().alias("item"), "_id", *HOME, "fiyat", "ilan_tarihi", "scraped_at"
         ),
         f"{work_dir}/listings",
     )
-    gap = RELIST_DAYS * 86_400_000_000  # in microseconds
-    period = lambda time: F.floor(F.unix_micros(time) / F.lit(gap))
-    level = F.floor(F.log("fiyat") / (-1.001 * math.log(1 - RELIST_PRICE)))  # a little wider than the bound
-    # A successor lies in the same period or the next, and at most one level lower or higher.
-    earlier = listings.select(
-        *HOME, F.col("_id").alias("a"), F.col("fiyat").alias("price"), F.unix_micros("scraped_at").alias("seen"),
-        F.explode(F.sequence(period("scraped_at"), period("scraped_at") + 1)).alias("period"), level.alias("level"),
-    ).withColumn("level", F.explode(F.sequence(F.col("level") - 1, F.col("level") + 1)))
-    later = listings.select(*HOME, F.col("_id").alias("b"), "fiyat", F.unix_micros("ilan_tarihi").alias("posted"), period("ilan_tarihi").alias("period"), level.alias("level"))
-    waited = F.col("posted") - F.col("seen")
-    # Whole numbers, so that a difference of exactly the bound counts.
-    near = F.abs(F.col("fiyat") - F.col("price")).cast("long") * round(1 / RELIST_PRICE) <= F.greatest("fiyat", "price")
-    links = earlier.join(later, [*HOME, "period", "level"]).where((waited > 0) & (waited <= gap) & near & (F.col("a") != F.col("b"))).select("a", "b")
-    homes = linked_groups(links, f"{work_dir}/homes")
+    times = F.unix_micros("ilan_tarihi").alias("posted"), F.unix_micros("scraped_at").alias("seen")
+    met = listings.select("item", *HOME, "fiyat", *times).repartition(*HOME).sortWithinPartitions(*HOME, "posted")
+    homes = linked_groups(met.mapInArrow(_reposted, "a long, b long"), f"{work_dir}/homes")
     postings = Window.partitionBy("first").orderBy("ilan_tarihi", "_id")
-    return homes.join(listings, homes["item"] == listings["_id"]).select(
+    return homes.join(listings, "item").select(
         F.first("_id").over(postings).alias("home_id"), "_id", F.row_number().over(postings).cast("long").alias("posting"), "ilan_tarihi", "fiyat"
     )
 
@@ -72,7 +134,8 @@ def nearest_in_group(points: pd.DataFrame, k: int) -> pd.DataFrame:
     """For each (m2, binaYasi) of a group, the k + 1 nearest listings, those at the point itself included.
 
     `points` has up to k + 1 listings per point, in the columns m2, binaYasi, scraped_at, _id and
-    fiyat. On each age's line, the nearest listings are next to the point's area in order.
+    fiyat. In a small group all are compared. In a larger one, the nearest listings on each age's line are
+    next to the point's area in order, and only lines near enough are looked at.
     """
     points = points.sort_values(["scraped_at", "_id"], ascending=[False, True], ignore_index=True)  # an earlier row wins a tie
     m2, age, rank = points["m2"].to_numpy(np.int64), points["binaYasi"].to_numpy(np.int64), np.arange(len(points))
@@ -81,16 +144,28 @@ def nearest_in_group(points: pd.DataFrame, k: int) -> pd.DataFrame:
     far = np.iinfo(np.int64).max
     n = len(points)
     best = np.full((len(targets), k + 1), far)  # difference * n + rank
-    for line in np.unique(age):
-        on = np.flatnonzero(age == line)
+
+    def look(line: int, on: np.ndarray, asking: np.ndarray) -> None:
+        """Compare the points `asking` with those at the places `on` of an age's line."""
         for side in (1, -1):
             order = on[np.lexsort((side * rank[on], m2[on]))]
-            start = np.searchsorted(m2[order], at, side="left")
+            start = np.searchsorted(m2[order], at[asking], side="left")
             index = start[:, None] + (np.arange(k + 1) if side == 1 else -1 - np.arange(k + 1))
             inside = (index >= 0) & (index < len(order))
             row = order[np.clip(index, 0, len(order) - 1)]
-            found = (np.abs(m2[row] - at[:, None]) + np.abs(line - years)[:, None]) * n + rank[row]
-            best = np.sort(np.concatenate([best, np.where(inside, found, far)], axis=1), axis=1)[:, : k + 1]
+            found = (np.abs(m2[row] - at[asking, None]) + np.abs(line - years[asking])[:, None]) * n + rank[row]
+            best[asking] = np.sort(np.concatenate([best[asking], np.where(inside, found, far)], axis=1), axis=1)[:, : k + 1]
+
+    if n * len(targets) <= COMPARED_AT_ONCE:
+        every = (np.abs(m2 - at[:, None]) + np.abs(age - years[:, None])) * n + rank
+        best = np.sort(np.partition(every, k, axis=1)[:, : k + 1] if n > k else every, axis=1)
+    else:
+        lines = [(line, np.flatnonzero(age == line)) for line in np.unique(age)]
+        for line, on in lines:
+            look(line, on, np.flatnonzero(years == line))
+        for line, on in lines:
+            # A line further away than a point's last one so far has nothing for it.
+            look(line, on, np.flatnonzero((years != line) & (np.abs(line - years) <= best[:, k] // n)))
     ids, prices = points["_id"].to_numpy(), points["fiyat"].to_numpy()
     targets["nearest"] = [
         [{"place": i, "difference": x // n, "_id": ids[x % n], "fiyat": int(prices[x % n])} for i, x in enumerate(row) if x != far] for row in best.tolist()
@@ -173,12 +248,11 @@ def time_on_market(captures: DataFrame, gone_days: int = GONE_DAYS, config: Clea
 
     `captures` holds each listing's latest capture. There is one row for each age that occurs.
     """
-    day = 86_400_000_000  # in microseconds
     newest, seen = captures.agg(F.max(F.unix_micros("scraped_at"))).scalar(), F.unix_micros("scraped_at")
     rows = valid_listings(captures, config, keep=("ilan_tarihi", "scraped_at")).select(
         "il", "ilce", "oda",
-        F.greatest(F.floor((seen - F.unix_micros("ilan_tarihi")) / day), F.lit(0)).cast("int").alias("days"),
-        (newest - seen > gone_days * day).cast("long").alias("gone"),
+        F.greatest(F.floor((seen - F.unix_micros("ilan_tarihi")) / DAY), F.lit(0)).cast("int").alias("days"),
+        (newest - seen > gone_days * DAY).cast("long").alias("gone"),
     )
     group = ["il", "ilce", "oda"]
     ages = rows.groupBy(*group, "days").agg(F.count("*").alias("n"), F.sum("gone").alias("gone"))

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +112,36 @@ def test_the_backtest_learns_from_the_past_only(spark, data_dir, scratch):
     for r in rows:
         known = raw.where(F.col("scraped_at") < F.lit(r.period_start)).count()
         assert 0 < r.rows_train < known and abs(r.bias) <= r.rmse and r.rows_scored > 0
+
+
+def test_a_crowd_of_equal_homes_leaves_few_links(spark, scratch):
+    """Made-up listings of one kind of home, most of which may follow many others."""
+    rng = random.Random(2)
+    rows = []
+    for i in range(700):
+        posted = dt.datetime(2025, 1, 1) + dt.timedelta(days=rng.randrange(500), hours=i % 3)
+        price = round(1000 * 1.13 ** rng.randrange(12)) + rng.randrange(20)
+        rows.append((f"id{i:03d}", 80, "2+1", "a", "b", price, 1 + i % 2, "80", posted, posted + dt.timedelta(days=rng.randrange(30))))
+    group = {r[0]: r[0] for r in rows}
+    pairs = [(a, b) for a in rows for b in rows if a[6] == b[6] and dt.timedelta(0) < b[8] - a[9] <= dt.timedelta(days=90) and 10 * abs(a[5] - b[5]) <= max(a[5], b[5])]
+    for a, b in pairs:
+        old, new = group[a[0]], group[b[0]]
+        if old != new:
+            group = {k: new if v == old else v for k, v in group.items()}
+    linked = {r[0] for pair in pairs for r in pair}
+    got = market.relisted_homes(spark.createDataFrame(rows, RAW_SCHEMA), scratch).collect()
+    sets = lambda names: {frozenset(k for k in names if names[k] == v) for v in names.values()}
+    assert sets({r._id: r.home_id for r in got}) == sets({k: v for k, v in group.items() if k in linked})
+    assert spark.read.parquet(f"{scratch}/homes/links").count() < 2 * len(rows) < len(pairs)
+
+
+@pytest.mark.parametrize("at_once", [0, 100_000])
+def test_nearest_listings_match_a_full_comparison(monkeypatch, at_once):
+    monkeypatch.setattr(market, "COMPARED_AT_ONCE", at_once)
+    rng = np.random.default_rng(3)
+    for n in (1, 4, 6, 7, 250):
+        points = pd.DataFrame({"m2": rng.integers(40, 90, n), "binaYasi": rng.integers(0, 30, n), "scraped_at": rng.integers(0, 9, n), "_id": [f"{i:03d}" for i in range(n)], "fiyat": rng.integers(2, 99, n)})
+        for r in market.nearest_in_group(points, 5).itertuples():
+            difference = (points["m2"] - r.m2).abs() + (points["binaYasi"] - r.binaYasi).abs()
+            want = sorted(zip(difference, -points["scraped_at"], points["_id"], strict=True))[:6]
+            assert [(x["difference"], x["_id"]) for x in r.nearest] == [(d, i) for d, _, i in want]
