@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from emlak.llm import minhash
@@ -65,6 +67,21 @@ def test_a_large_group_around_one_original_is_split_and_joined(spark, monkeypatc
     assert got == want and len(set(want.values())) < 150
 
 
+def test_all_pairs_of_different_groups_in_a_large_bucket_are_verified(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "PART", 4)
+    # One group of 12 and 28 members by themselves, all with equal signatures. Each has a near partner 20 places on.
+    sets = {bytes([i]): np.arange(100, dtype="<u8") + 1000 * (i % 20) + i // 20 for i in range(40)}
+    groups = spark.createDataFrame([(k, max(k[0], 11)) for k in sets], "key binary, component long")
+    members = spark.createDataFrame([(7, k) for k in sets], "bucket long, key binary")
+    rows = minhash._between_groups(members, groups).toPandas()
+    rows = rows.sort_values([*minhash._BLOCK, "key", "asks"], ignore_index=True)
+    assert rows.groupby(list(minhash._BLOCK)).ngroups > 10
+    more = {"sketch": [bytes(144)] * len(rows), "buckets": [[7] * minhash.BANDS] * len(rows), "shingles": [sets[k].tobytes() for k in rows["key"]]}
+    join = minhash._whole_groups(minhash._join_groups(0.73, 85), minhash._BLOCK)
+    links = [pair for batch in join(iter(pa.RecordBatch.from_pandas(rows.assign(**more)).slice(i, 7) for i in range(0, len(rows), 7))) for pair in zip(*batch.to_pydict().values())]
+    assert sorted(tuple(sorted(k[0] for k in pair)) for pair in links) == [(i, i + 20) for i in range(20)]
+
+
 def test_dropping_keeps_one_document_a_group(spark, texts):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "one", 1)], "doc_id long, text string, doc int")
     out = minhash.drop_near_duplicates(docs, shingle_words=3, percent=85)
