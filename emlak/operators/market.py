@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,8 +28,8 @@ DAY = 86_400_000_000  # in microseconds
 PAIRS_AT_ONCE = 2_000_000
 
 COMPARABLES = 5
-#: Pairs of a group's points and listings that are compared without putting them in order.
-COMPARED_AT_ONCE = 100_000
+#: Listings of whole groups that a task takes together, and points whose neighbours it looks for at a time.
+LISTINGS_AT_ONCE = COMPARED_AT_ONCE = 100_000
 
 #: A listing not seen for so many days before the newest capture counts as gone.
 GONE_DAYS = 60
@@ -70,36 +70,43 @@ def reposted_groups(home: np.ndarray, posted: np.ndarray, seen: np.ndarray, pric
     return first
 
 
-def _reposted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each listing to the first one of its group, in a partition sorted by HOME and time of posting."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], by: Sequence[str], least: int = 1) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Whole groups, about `least` rows or more at a time, with each row's group numbered in order. Rows come sorted by `by`."""
 
-    def kinds(rows: pa.Table) -> np.ndarray:
-        """Each row's kind of home, numbered in order."""
+    def numbered(rows: pa.Table) -> np.ndarray:
         new = np.zeros(len(rows), dtype=np.int64)
-        for c in HOME:
+        for c in by:
             values = rows.column(c).combine_chunks()
             new[1:] |= pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
         return np.cumsum(new)
 
-    def links(rows: pa.Table, home: np.ndarray) -> pa.RecordBatch:
-        item, *values = (rows.column(c).to_numpy() for c in ("item", "posted", "seen", "fiyat"))
-        first = reposted_groups(home, *(v.astype(np.int64) for v in values))
-        later = np.flatnonzero(first != np.arange(len(first)))
-        return pa.RecordBatch.from_arrays([pa.array(item[later]), pa.array(item[first[later]])], names=["a", "b"])
-
     held: list[pa.RecordBatch] = []
+    n, enough = 0, least
     for batch in batches:
         held.append(batch)
+        n += len(batch)
+        if n < enough:
+            continue
         rows = pa.Table.from_batches(held)
-        home = kinds(rows)
-        # The last kind may go on in the next batch.
-        whole = int(np.searchsorted(home, home[-1])) if len(home) else 0
+        group = numbered(rows)
+        # The last group may go on in the next batch.
+        whole = int(np.searchsorted(group, group[-1]))
         if whole:
-            yield links(rows.slice(0, whole), home[:whole])
-            held = rows.slice(whole).to_batches()
-    if held:
+            yield rows.slice(0, whole), group[:whole]
+            held, n = rows.slice(whole).to_batches(), n - whole
+        enough = max(least, 2 * n)
+    if n:
         rows = pa.Table.from_batches(held)
-        yield links(rows, kinds(rows))
+        yield rows, numbered(rows)
+
+
+def _reposted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each listing to the first one of its group, in a partition sorted by HOME and time of posting."""
+    for rows, home in _whole_groups(batches, HOME):
+        item, *values = (rows.column(c).to_numpy() for c in ("item", "posted", "seen", "fiyat"))
+        first = reposted_groups(home, *(v.astype(np.int64) for v in values))
+        later = np.flatnonzero(first != np.arange(len(first)))
+        yield pa.RecordBatch.from_arrays([pa.array(item[later]), pa.array(item[first[later]])], names=["a", "b"])
 
 
 def relisted_homes(captures: DataFrame, work_dir: str, config: CleaningConfig = DEFAULT_CLEANING) -> DataFrame:
@@ -127,50 +134,65 @@ def relisted_homes(captures: DataFrame, work_dir: str, config: CleaningConfig =
     )
 
 
-_POINT = "m2 int, binaYasi int, nearest array<struct<place: int, difference: bigint, _id: string, fiyat: int>>"
+#: What comparable listings have in common.
+ALIKE = ("il", "ilce", "oda")
+_POINT = "il string, ilce string, oda string, m2 int, binaYasi int, nearest array<struct<place: int, difference: bigint, _id: string, fiyat: int>>"
 
 
 def nearest_in_group(points: pd.DataFrame, k: int) -> pd.DataFrame:
     """For each (m2, binaYasi) of a group, the k + 1 nearest listings, those at the point itself included.
 
     `points` has up to k + 1 listings per point, in the columns m2, binaYasi, scraped_at, _id and
-    fiyat. In a small group all are compared. In a larger one, the nearest listings on each age's line are
-    next to the point's area in order, and only lines near enough are looked at.
+    fiyat, and for several groups each one's number in `group`. Listings of a group and age are a line, in order of
+    area. The nearest ones on a line are next to a point's area. All points look at their own line first, then at
+    the next older and younger ones, until a line is further away than the last listing that they have.
     """
-    points = points.sort_values(["scraped_at", "_id"], ascending=[False, True], ignore_index=True)  # an earlier row wins a tie
-    m2, age, rank = points["m2"].to_numpy(np.int64), points["binaYasi"].to_numpy(np.int64), np.arange(len(points))
-    targets = points[["m2", "binaYasi"]].drop_duplicates(ignore_index=True)
-    at, years = targets["m2"].to_numpy(np.int64), targets["binaYasi"].to_numpy(np.int64)
-    far = np.iinfo(np.int64).max
-    n = len(points)
-    best = np.full((len(targets), k + 1), far)  # difference * n + rank
-
-    def look(line: int, on: np.ndarray, asking: np.ndarray) -> None:
-        """Compare the points `asking` with those at the places `on` of an age's line."""
-        for side in (1, -1):
-            order = on[np.lexsort((side * rank[on], m2[on]))]
-            start = np.searchsorted(m2[order], at[asking], side="left")
-            index = start[:, None] + (np.arange(k + 1) if side == 1 else -1 - np.arange(k + 1))
-            inside = (index >= 0) & (index < len(order))
-            row = order[np.clip(index, 0, len(order) - 1)]
-            found = (np.abs(m2[row] - at[asking, None]) + np.abs(line - years[asking])[:, None]) * n + rank[row]
-            best[asking] = np.sort(np.concatenate([best[asking], np.where(inside, found, far)], axis=1), axis=1)[:, : k + 1]
-
-    if n * len(targets) <= COMPARED_AT_ONCE:
-        every = (np.abs(m2 - at[:, None]) + np.abs(age - years[:, None])) * n + rank
-        best = np.sort(np.partition(every, k, axis=1)[:, : k + 1] if n > k else every, axis=1)
-    else:
-        lines = [(line, np.flatnonzero(age == line)) for line in np.unique(age)]
-        for line, on in lines:
-            look(line, on, np.flatnonzero(years == line))
-        for line, on in lines:
-            # A line further away than a point's last one so far has nothing for it.
-            look(line, on, np.flatnonzero((years != line) & (np.abs(line - years) <= best[:, k] // n)))
-    ids, prices = points["_id"].to_numpy(), points["fiyat"].to_numpy()
-    targets["nearest"] = [
-        [{"place": i, "difference": x // n, "_id": ids[x % n], "fiyat": int(prices[x % n])} for i, x in enumerate(row) if x != far] for row in best.tolist()
-    ]
-    return targets
+    keys = [("scraped_at", "descending"), ("_id", "ascending")]
+    points = points.iloc[pc.sort_indices(pa.Table.from_pandas(points[[c for c, _ in keys]], preserve_index=False), sort_keys=keys).to_numpy()]
+    n, far, low, bits = len(points), np.iinfo(np.int64).max, 2**31, 33  # an earlier row wins a tie
+    m2, age = points["m2"].to_numpy(np.int64), points["binaYasi"].to_numpy(np.int64)
+    group = points["group"].to_numpy(np.int64) if "group" in points else np.zeros(n, np.int64)
+
+    lines, line = np.unique((group << bits) + age + low, return_inverse=True)
+    group_of, age_of = lines >> bits, (lines & ((1 << bits) - 1)) - low
+    place = (line << bits) + m2 + low
+    # Rows of equal places, from the first to the last and the other way round.
+    up, down = np.argsort(place, kind="stable"), n - 1 - np.argsort(place[::-1], kind="stable")
+    places = place[up]
+    ends = np.searchsorted(places, np.arange(len(lines) + 1) << bits)
+    targets = np.unique(places)
+    own, at = targets >> bits, (targets & ((1 << bits) - 1)) - low
+    best = np.full((len(targets), k + 1), far)  # difference * n + row
+
+    def look(asking: np.ndarray, on: np.ndarray) -> None:
+        """Compare each of these points with the listings next to its area on a line."""
+        start = np.searchsorted(places, (on << bits) + at[asking] + low)[:, None]
+        after, before = start + np.arange(k + 1), start - 1 - np.arange(k + 1)
+        row = np.concatenate([up[np.minimum(after, n - 1)], down[np.maximum(before, 0)]], axis=1)
+        inside = np.concatenate([after < ends[on + 1][:, None], before >= ends[on][:, None]], axis=1)
+        found = (np.abs(m2[row] - at[asking, None]) + np.abs(age_of[on] - age_of[own[asking]])[:, None]) * n + row
+        best[asking] = np.sort(np.concatenate([best[asking], np.where(inside, found, far)], axis=1), axis=1)[:, : k + 1]
+
+    asking = {0: np.arange(len(targets))}
+    away = 0
+    while any(len(a) for a in asking.values()):
+        for side, a in asking.items():
+            for i in range(0, len(a), max(1, COMPARED_AT_ONCE)):
+                part = a[i : i + max(1, COMPARED_AT_ONCE)]
+                look(part, own[part] + side * away)
+        away += 1
+        asking = {side: asking.get(side, np.arange(len(targets))) for side in (1, -1)}
+        for side, a in asking.items():
+            a = a[(own[a] + side * away >= 0) & (own[a] + side * away < len(lines))]
+            on = own[a] + side * away
+            asking[side] = a[(group_of[on] == group_of[own[a]]) & (np.abs(age_of[on] - age_of[own[a]]) <= best[a, k] // n)]
+
+    target, i = np.nonzero(best != far)
+    difference, row = np.divmod(best[target, i], n)
+    listings = [pa.array(i, pa.int32()), pa.array(difference), pa.array(points["_id"].to_numpy()[row], pa.string()), pa.array(points["fiyat"].to_numpy()[row], pa.int32())]
+    starts = pa.array(np.searchsorted(target, np.arange(len(targets) + 1)), pa.int32())
+    nearest = pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(listings, names=["place", "difference", "_id", "fiyat"]))
+    return pd.DataFrame({"group": group_of[own], "m2": at, "binaYasi": age_of[own], "nearest": pd.Series(nearest, dtype=pd.ArrowDtype(nearest.type))})
 
 
 def comparable_listings(captures: DataFrame, k: int = COMPARABLES, config: CleaningConfig = DEFAULT_CLEANING) -> DataFrame:
@@ -180,9 +202,10 @@ def comparable_listings(captures: DataFrame, k: int = COMPARABLES, config: Clean
     Ties go to the listing seen last, then to the lower id. `captures` holds each listing's latest capture.
 
     Of the listings with the same area and age, k + 1 can be anyone's nearest. Only these are
-    compared, so a district's task holds its areas and ages, not its listings.
+    compared, so a district's task holds its areas and ages, not its listings. A task
+    compares many districts at once, as most are small.
     """
-    group, point = ["il", "ilce", "oda"], ["il", "ilce", "oda", "m2", "binaYasi"]
+    point = [*ALIKE, "m2", "binaYasi"]
     listings = valid_listings(captures, config, keep=("_id", "binaYasi", "scraped_at"))
     order = F.struct((-F.unix_micros("scraped_at")).alias("last"), "_id", "fiyat")
     # Grouped twice: a common point is first cut down in parts.
@@ -195,11 +218,14 @@ def comparable_listings(captures: DataFrame, k: int = COMPARABLES, config: Clean
         .withColumn("scraped_at", -F.col("last"))
     )
 
-    def nearest(rows: pd.DataFrame) -> pd.DataFrame:
-        found = nearest_in_group(rows, k)
-        return found.assign(**{c: rows[c].iat[0] for c in group})[[*group, "m2", "binaYasi", "nearest"]]
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, number in _whole_groups(batches, ALIKE, LISTINGS_AT_ONCE):
+            found = nearest_in_group(rows.drop_columns(ALIKE).to_pandas().assign(group=number), k)
+            names = rows.select(ALIKE).take(np.searchsorted(number, found["group"]))
+            values = [pa.array(found[c], pa.int32()) for c in ("m2", "binaYasi")] + [pa.array(found["nearest"])]
+            yield from pa.table([*names.columns, *values], names=[*ALIKE, "m2", "binaYasi", "nearest"]).to_batches(10_000)
 
-    found = points.groupBy(*group).applyInPandas(nearest, f"il string, ilce string, oda string, {_POINT}")
+    found = points.repartition(*ALIKE).sortWithinPartitions(*ALIKE).mapInArrow(nearest, _POINT)
     others = F.slice(F.filter("nearest", lambda x: x["_id"] != F.col("_id")), 1, k)
     return (
         listings.select("_id", *point).join(found, point)

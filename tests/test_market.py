@@ -145,3 +145,14 @@ def test_nearest_listings_match_a_full_comparison(monkeypatch, at_once):
             difference = (points["m2"] - r.m2).abs() + (points["binaYasi"] - r.binaYasi).abs()
             want = sorted(zip(difference, -points["scraped_at"], points["_id"], strict=True))[:6]
             assert [(x["difference"], x["_id"]) for x in r.nearest] == [(d, i) for d, _, i in want]
+
+
+def test_nearest_listings_of_many_groups_keep_apart():
+    rng = np.random.default_rng(5)
+    sizes = [1, 3, 40, 7, 2]
+    n = sum(sizes)
+    points = pd.DataFrame({"group": np.repeat(range(5), sizes), "m2": rng.integers(40, 60, n), "binaYasi": rng.integers(0, 9, n), "scraped_at": rng.integers(0, 4, n), "_id": [f"{i:03d}" for i in range(n)], "fiyat": 5})
+    named = lambda found: [(r.m2, r.binaYasi, [(x["difference"], x["_id"]) for x in r.nearest]) for r in found.itertuples()]
+    got = market.nearest_in_group(points, 5)
+    for group, rows in points.groupby("group"):
+        assert sorted(named(got[got["group"] == group])) == sorted(named(market.nearest_in_group(rows.drop(columns="group"), 5)))
