@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emlak.config import CATEGORY_COLUMNS
+from emlak.functions.vectors import sparse_parts
 from emlak.operators.model import ASSEMBLED, ENCODED_COLUMNS, FEATURES, SCALED, fit_features
 
 
@@ -38,18 +39,6 @@ def category_index(train: DataFrame, cols: Iterable[str] = CATEGORY_COLUMNS) ->
     return counts.withColumn("index", (F.row_number().over(w) - 1).cast("double"))
 
 
-def sparse_parts(vector: Column) -> Column:
-    """A vector as struct(size, indices, values), listing only non-zero slots in ascending order."""
-    v = F.unwrap_udt(vector)  # struct(type, size, indices, values); a dense vector has values only
-    slot = lambda i, x: F.struct(i.cast("int").alias("index"), x.alias("value"))
-    slots = F.when(v["indices"].isNull(), F.transform(v["values"], lambda x, i: slot(i, x))).otherwise(
-        F.zip_with(v["indices"], v["values"], slot)
-    )
-    used = F.filter(slots, lambda s: s["value"] != F.lit(0.0))
-    size = F.coalesce(v["size"], F.size(v["values"])).cast("int")
-    return F.struct(size.alias("size"), used["index"].alias("indices"), used["value"].alias("values"))
-
-
 def _transformed(train: DataFrame, extra: Iterable[str] = ("_id",)) -> DataFrame:
     features = fit_features(train)
     return features.transform(train.select(*extra, "m2", *CATEGORY_COLUMNS))

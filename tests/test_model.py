@@ -12,7 +12,18 @@ from emlak.config import CLEAN_COLUMNS, ModelConfig
 from emlak.operators import cleaning as C
 from emlak.operators.features import assembled_vectors, normalized_vectors, scaled_vectors
 from emlak.operators.metrics import regression_metrics
-from emlak.operators.model import build_pipeline, equal_inputs, fit_price_model, known_categories, score, tree_summary
+from emlak.operators.model import (
+    FEATURES,
+    SPLIT_ROWS,
+    binned,
+    build_pipeline,
+    equal_inputs,
+    fit_features,
+    fit_price_model,
+    known_categories,
+    score,
+    tree_summary,
+)
 from emlak.operators.splits import with_keyed_side
 from emlak.sources.models import load_model, save_model
 
@@ -109,3 +120,26 @@ def test_repeated_listings_grow_the_same_trees_from_fewer_rows(spark):
     both = score(single, train).withColumnRenamed("prediction", "single")
     for r in score(fit_price_model(train, config), both).collect():
         assert r.prediction == pytest.approx(r.single, rel=1e-9)
+
+
+def test_many_areas_grow_trees_on_few_rows(spark):
+    areas, homes = F.col("id") % 1000 + 20, F.floor(F.col("id") / 1000)
+    train = spark.range(12_000).select(
+        areas.cast("int").alias("m2"),
+        F.concat((homes % 3 + 1).cast("string"), F.lit("+1")).alias("oda"),
+        F.concat(F.lit("p"), homes % 2).alias("il"),
+        F.concat(F.lit("d"), homes % 4).alias("ilce"),
+        (areas * (1000 + 300 * (homes % 4)) + 20_000 * (homes % 3)).cast("double").alias("label"),
+    )
+    inputs = equal_inputs(train)
+    assert inputs.count() == 12_000 > SPLIT_ROWS
+    config = ModelConfig(max_iter=30, step_size=0.3)
+    rows = binned(fit_features(train).transform(inputs), config.max_bins).persist()
+    assert rows.count() <= 12 * (1 + 4 * config.max_bins)  # a home's four values change with its area only
+    assert len({r[FEATURES][0] for r in rows.collect()}) <= config.max_bins
+    sums = rows.agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("label")).first()
+    assert sums.n == 12_000 and sums.label == pytest.approx(train.agg(F.sum("label")).first()[0])
+    single, merged = (
+        regression_metrics(score(model, train)).first().r2 for model in (build_pipeline(config).fit(train), fit_price_model(train, config))
+    )
+    assert merged > 0.85 and merged == pytest.approx(single, abs=0.005)
